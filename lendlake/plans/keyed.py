@@ -73,15 +73,17 @@ def integer_key(column: str) -> Column:
     return cast_nullable_int(F.col(column), column)
 
 
-def load_clean(raw: DataFrame, key: str, key_value: Column | None = None) -> KeyedLoad:
+def load_clean(raw: DataFrame, key: str, key_value: Column | None = None, null_tokens: bool = True) -> KeyedLoad:
     """Null missing-value tokens, normalise headers, drop rows without ``key``.
 
     Repeated keys stay in the table; ``duplicates`` lists every row whose key
     occurs more than once.  ``key`` names the column after normalisation;
     ``key_value`` is the expression keys are compared by (the column itself
-    by default).
+    by default).  With ``null_tokens=False`` values stay as stored and only
+    the key's missing test sees the tokens.
     """
-    table = drop_null_keys(normalize_headers(null_missing_values(raw)), key)
+    cleaned = null_missing_values(raw) if null_tokens else raw
+    table = drop_null_keys(normalize_headers(cleaned), key)
     value = key_value if key_value is not None else F.col(key)
     return KeyedLoad(table, duplicate_key_rows(table, value))
 
@@ -95,8 +97,8 @@ def load_clean_customers(raw: DataFrame) -> KeyedLoad:
 
 
 def load_clean_extract(raw: DataFrame) -> KeyedLoad:
-    """The loans extract keeps its types; rows whose id is null or NaN are dropped."""
-    return load_clean(raw, "id")
+    """The loans extract keeps its types and values; rows whose id is null or NaN are dropped."""
+    return load_clean(raw, "id", null_tokens=False)
 
 
 # ---------------------------------------------------------------- typing and enrichment
