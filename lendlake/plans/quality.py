@@ -188,3 +188,9 @@ NORMALIZE_HEADERS_SQL = (
     f"replace(lower({q.strip_ws('column_name')}), ' ', '_') AS normalized_name FROM information_schema.columns "
     "WHERE table_name IN ('loan_export', 'customer_export', 'loan_extract')"
 )
+FLAGGED_COUNT_SQL = (
+    "WITH "
+    + q.keyed_ctes()
+    + "SELECT 'returned_before_checkout' AS flag_name, "
+    + "CAST(count(*) FILTER (WHERE returned_before_checkout) AS BIGINT) AS flagged_rows FROM loans_enriched"
+)

@@ -39,3 +39,11 @@ def table_sink_fail_if_exists_job(spark: SparkSession, data_dir: str, table_name
     except Exception:
         return read_table(spark, name)
     raise RuntimeError(f"saving {name} a second time in fail-if-exists mode did not fail")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+TABLE_SINK_APPEND_SQL = keyed.BOOKS_PER_CUSTOMER_SQL.replace(
+    "SELECT * FROM books_per_customer", "SELECT * FROM books_per_customer UNION ALL SELECT * FROM books_per_customer"
+)
+TABLE_SINK_FAIL_IF_EXISTS_SQL = keyed.BOOKS_PER_CUSTOMER_SQL
