@@ -74,7 +74,10 @@ def integer_key(column: str) -> Column:
 
 
 def load_clean(raw: DataFrame, key: str, key_value: Column | None = None, null_tokens: bool = True) -> KeyedLoad:
-    """Null missing-value tokens, normalise headers, drop rows without ``key``.
+    """Normalise headers, drop rows without ``key``, null missing-value tokens.
+
+    The key test runs on the stored values, so ``IS NOT NULL`` and ``NOT IN``
+    (the tokens) reach the Parquet scan as pushed filters.
 
     Repeated keys stay in the table; ``duplicates`` lists every row whose key
     occurs more than once.  ``key`` names the column after normalisation;
@@ -82,8 +85,8 @@ def load_clean(raw: DataFrame, key: str, key_value: Column | None = None, null_t
     by default).  With ``null_tokens=False`` values stay as stored and only
     the key's missing test sees the tokens.
     """
-    cleaned = null_missing_values(raw) if null_tokens else raw
-    table = drop_null_keys(normalize_headers(cleaned), key)
+    keyed_rows = drop_null_keys(normalize_headers(raw), key)
+    table = null_missing_values(keyed_rows) if null_tokens else keyed_rows
     value = key_value if key_value is not None else F.col(key)
     return KeyedLoad(table, duplicate_key_rows(table, value))
 
