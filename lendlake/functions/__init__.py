@@ -1,6 +1,6 @@
 """Column expressions (``Column -> Column``) used by the operators and jobs."""
 
-from lendlake.functions.dates import parse_day_month_year
+from lendlake.functions.dates import parse_day_month_year, parse_padded_day_month_year
 from lendlake.functions.loans import (
     date_order_flag,
     loan_duration,
@@ -41,6 +41,7 @@ __all__ = [
     "overdue_flag",
     "overdue_label",
     "parse_day_month_year",
+    "parse_padded_day_month_year",
     "period_parse_error",
     "quote_count",
     "strip_quotes",

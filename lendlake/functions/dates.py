@@ -12,13 +12,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lendlake.functions.text import col_of
+from lendlake.functions.text import WHITESPACE_CLASS, col_of
 
 DAY_MONTH_YEAR_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 DAY_MONTH_YEAR_FORMAT = "d/M/yyyy"
+_DATE_TEXT = DAY_MONTH_YEAR_PATTERN.strip("^$")
 
 
 def parse_day_month_year(c: Column | str) -> Column:
     """A ``date`` from day/month/four-digit-year text; null if it is not a real date."""
-    c = col_of(c)
-    return F.when(c.rlike(DAY_MONTH_YEAR_PATTERN), F.try_to_date(c, DAY_MONTH_YEAR_FORMAT))
+    return _parse(F.regexp_extract(col_of(c), f"^({_DATE_TEXT})\\z", 1))
+
+
+def parse_padded_day_month_year(c: Column | str) -> Column:
+    """As ``parse_day_month_year``, ignoring white space of any kind around the date.
+
+    Equal to parsing the stripped text, with one regular expression instead of two.
+    """
+    return _parse(F.regexp_extract(col_of(c), f"^{WHITESPACE_CLASS}*({_DATE_TEXT}){WHITESPACE_CLASS}*\\z", 1))
+
+
+def _parse(date_text: Column) -> Column:
+    # The extracted text is '' when the shape does not match; try_to_date gives null for it
+    # and for dates that do not exist.
+    return F.try_to_date(date_text, DAY_MONTH_YEAR_FORMAT)

@@ -5,16 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lendlake.functions.text import col_of, first_token, strip_whitespace
+from lendlake.functions.text import WHITESPACE_CLASS, col_of
 
 SIGNED_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# The first white-space-separated token, when it is an optionally signed run of digits.
+_LEADING_INTEGER = f"^{WHITESPACE_CLASS}*([+-]?[0-9]+)(?:{WHITESPACE_CLASS}|$)"
 
 
-def _period_parts(c: Column) -> tuple[Column, Column, Column]:
-    text = strip_whitespace(F.lower(c))
-    token = first_token(text)
-    is_integer = token.rlike(SIGNED_INTEGER_PATTERN)
-    return text, token, is_integer
+def _period_parts(c: Column) -> tuple[Column, Column]:
+    """Lower-cased text and its leading integer token ('' when the first token is not one).
+
+    Stripping surrounding white space first would change neither which unit
+    the text names nor its first token, so the text is matched as it is.
+    """
+    text = F.lower(c)
+    return text, F.regexp_extract(text, _LEADING_INTEGER, 1)
 
 
 def loan_period_days(c: Column | str) -> Column:
@@ -26,12 +31,10 @@ def loan_period_days(c: Column | str) -> Column:
     is not an integer (``two weeks``) also gives null; ``period_parse_error``
     tells those apart.
     """
-    c = col_of(c)
-    text, token, is_integer = _period_parts(c)
-    number = F.when(is_integer, token.try_cast("long"))
+    text, token = _period_parts(col_of(c))
+    number = token.try_cast("long")
     return (
-        F.when(c.isNull(), F.lit(None).cast("long"))
-        .when(text.contains("week"), F.try_multiply(number, F.lit(7).cast("long")))
+        F.when(text.contains("week"), F.try_multiply(number, F.lit(7).cast("long")))
         .when(text.contains("day"), number)
         .cast("long")
     )
@@ -39,10 +42,9 @@ def loan_period_days(c: Column | str) -> Column:
 
 def period_parse_error(c: Column | str) -> Column:
     """True when the text names weeks or days but its first token is not an integer."""
-    c = col_of(c)
-    text, _, is_integer = _period_parts(c)
+    text, token = _period_parts(col_of(c))
     names_unit = text.contains("week") | text.contains("day")
-    return F.coalesce(names_unit & ~is_integer, F.lit(False))
+    return F.coalesce(names_unit & (token == ""), F.lit(False))
 
 
 def loan_duration(checkout: Column | str, returned: Column | str) -> Column:

@@ -14,21 +14,21 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.text import col_of
 
-# An optional minus sign, decimal digits, and optionally a point followed only by zeros.
-WHOLE_NUMBER_PATTERN = r"^-?[0-9]+(\.0+)?$"
-# An optional minus sign, decimal digits, and optionally a point and any decimal digits.
-DECIMAL_NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-_INTEGER_PART = r"^(-?[0-9]+)"
+# Digits of a whole number: an optional minus sign and decimal digits, optionally
+# followed by a point and only zeros.  ``\z`` anchors at the very end of the text.
+_WHOLE_DIGITS = r"^(-?[0-9]+)(?:\.0+)?\z"
+# Integer part of a decimal number: an optional minus sign, digits, optionally a point and digits.
+_DECIMAL_INTEGER_PART = r"^(-?[0-9]+)(?:\.[0-9]+)?\z"
 
 
 def whole_number_value(c: Column | str) -> Column:
     """The bigint value of a whole-number text, or null when it is not one.
 
-    Null also for values outside the signed 64-bit range.
+    Null also for values outside the signed 64-bit range.  One regular
+    expression extracts the digits ('' when the text does not match, which
+    ``try_cast`` turns into null).
     """
-    c = col_of(c)
-    digits = F.regexp_extract(c, _INTEGER_PART, 1)
-    return F.when(c.rlike(WHOLE_NUMBER_PATTERN), digits.try_cast("long"))
+    return F.regexp_extract(col_of(c), _WHOLE_DIGITS, 1).try_cast("long")
 
 
 def is_whole_number_text(c: Column | str) -> Column:
@@ -36,13 +36,14 @@ def is_whole_number_text(c: Column | str) -> Column:
     return F.when(col_of(c).isNotNull(), whole_number_value(c).isNotNull())
 
 
+def _value_or_fail(c: Column, value: Column, message: str) -> Column:
+    return F.coalesce(value, F.when(c.isNotNull(), F.raise_error(F.concat(F.lit(message), c))).cast("long"))
+
+
 def cast_nullable_int(c: Column | str, name: str = "value") -> Column:
     """Whole-number text to bigint, keeping nulls; any other text fails the job."""
     c = col_of(c)
-    value = whole_number_value(c)
-    return F.when(c.isNull(), F.lit(None).cast("long")).when(value.isNotNull(), value).otherwise(
-        F.raise_error(F.concat(F.lit(f"{name} is not a whole number: "), c))
-    ).cast("long")
+    return _value_or_fail(c, whole_number_value(c), f"{name} is not a whole number: ")
 
 
 def cast_strict_int(c: Column | str, name: str = "value") -> Column:
@@ -52,7 +53,5 @@ def cast_strict_int(c: Column | str, name: str = "value") -> Column:
     requires every value to be present.
     """
     c = col_of(c)
-    value = F.when(c.rlike(DECIMAL_NUMBER_PATTERN), F.regexp_extract(c, _INTEGER_PART, 1).try_cast("long"))
-    return F.when(value.isNotNull(), value).otherwise(
-        F.raise_error(F.concat(F.lit(f"{name} is not a number: "), F.coalesce(c, F.lit("null"))))
-    ).cast("long")
+    value = F.regexp_extract(c, _DECIMAL_INTEGER_PART, 1).try_cast("long")
+    return F.coalesce(value, F.raise_error(F.concat(F.lit(f"{name} is not a number: "), F.coalesce(c, F.lit("null")))).cast("long"))

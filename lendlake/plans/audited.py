@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lendlake.functions.dates import parse_day_month_year
+from lendlake.functions.dates import parse_day_month_year, parse_padded_day_month_year
 from lendlake.functions.loans import date_order_flag
-from lendlake.functions.text import quote_count, strip_quotes, strip_whitespace
+from lendlake.functions.text import quote_count, strip_quotes
 from lendlake.operators.audit import AUDIT_SCHEMA, AuditEntry, audit_entries, audit_log, literal_entries
 from lendlake.operators.cleaning import normalize_headers, null_missing_values
 from lendlake.plans import duckdb_sql as q
@@ -72,7 +72,7 @@ def loan_audit(loans_raw: DataFrame, name: str) -> DataFrame:
     """Entries 1-4, 9 and 10 from one aggregate over the loans."""
     loans = normalize_headers(null_missing_values(loans_raw))
     kept = F.col("id").isNotNull()
-    checkout = parse_day_month_year(strip_whitespace(strip_quotes("book_checkout")))
+    checkout = parse_padded_day_month_year(strip_quotes("book_checkout"))
     returned = parse_day_month_year("book_returned")
     metrics = loans.agg(
         *_load_aggregates(loans, "id"),

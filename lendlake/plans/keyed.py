@@ -23,10 +23,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lendlake.functions.dates import parse_day_month_year
+from lendlake.functions.dates import parse_day_month_year, parse_padded_day_month_year
 from lendlake.functions.loans import date_order_flag, loan_duration, loan_period_days, overdue_flag
 from lendlake.functions.numbers import cast_nullable_int
-from lendlake.functions.text import strip_quotes, strip_whitespace
+from lendlake.functions.text import strip_quotes
 from lendlake.operators.cleaning import drop_null_keys, normalize_headers, null_missing_values
 from lendlake.operators.joins import left_join_fk
 from lendlake.operators.quality import duplicate_key_rows
@@ -112,7 +112,7 @@ def type_loans(clean: DataFrame) -> DataFrame:
     return clean.select(
         integer_key("id").alias("book_pk"),
         F.col("books").alias("book_name"),
-        parse_day_month_year(strip_whitespace(strip_quotes("book_checkout"))).alias("book_checkout_date"),
+        parse_padded_day_month_year(strip_quotes("book_checkout")).alias("book_checkout_date"),
         parse_day_month_year("book_returned").alias("book_returned_date"),
         F.col("days_allowed_to_borrow").alias("maximum_days_to_borrow"),
         integer_key("customer_id").alias("book_customer_fk"),
@@ -211,14 +211,15 @@ def run_keyed_job(
     detail_table: str = DETAIL_TABLE,
     summary_table: str = SUMMARY_TABLE,
     threshold: int = FREQUENT_THRESHOLD,
-    report_tables: tuple[str, str] | None = ("duplicate_loan_ids", "duplicate_customer_ids"),
+    report_tables: tuple[str, str] | None = None,
 ) -> KeyedRun:
     """Load, type, enrich and join; replace the detail and summary tables; read back.
 
     The summary is computed from the saved detail table, which is already
-    materialised, so the typing and join run once.  Duplicate-key reports are
-    saved as tables unless ``report_tables`` is None.  A rerun replaces every
-    table, never appends.
+    materialised, so the typing and join run once.  The duplicate-key reports
+    are returned lazily; with ``report_tables`` (loan and customer table
+    names) they are also saved, at the cost of one more pass per input.  A
+    rerun replaces every table, never appends.
     """
     spark = loans_raw.sparkSession
     loans = load_clean_loans(loans_raw)

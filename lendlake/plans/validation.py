@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.functions.dates import parse_day_month_year
+from lendlake.functions.dates import parse_day_month_year, parse_padded_day_month_year
 from lendlake.functions.loans import loan_period_days, period_parse_error
 from lendlake.functions.numbers import whole_number_value
-from lendlake.functions.text import strip_quotes, strip_whitespace
+from lendlake.functions.text import strip_quotes
 from lendlake.operators.cleaning import null_missing_values
 from lendlake.plans import duckdb_sql as q
 from lendlake.plans import keyed
@@ -44,7 +44,7 @@ def checkout_text_parse(nulled_loans: DataFrame) -> DataFrame:
     unquoted = strip_quotes("checkout_text")
     return counted.select(
         "checkout_text",
-        parse_day_month_year(strip_whitespace(unquoted)).alias("keyed_date"),
+        parse_padded_day_month_year(unquoted).alias("keyed_date"),
         parse_day_month_year(unquoted).alias("strict_date"),
         F.col("rows").cast("long"),
     )
@@ -52,7 +52,7 @@ def checkout_text_parse(nulled_loans: DataFrame) -> DataFrame:
 
 def invalid_checkouts(clean_loans: DataFrame) -> DataFrame:
     """Keyed loan rows whose checkout text is present but not a real day/month/year date."""
-    parsed = parse_day_month_year(strip_whitespace(strip_quotes("book_checkout")))
+    parsed = parse_padded_day_month_year(strip_quotes("book_checkout"))
     return clean_loans.where(F.col("book_checkout").isNotNull() & parsed.isNull())
 
 
