@@ -22,17 +22,24 @@ def _period_parts(c: Column) -> tuple[Column, Column]:
     return text, F.regexp_extract(text, _LEADING_INTEGER, 1)
 
 
-def loan_period_days(c: Column | str) -> Column:
+def loan_period_days(c: Column | str, on_error: str = "null") -> Column:
     """Days of a period text such as ``2 weeks`` or ``10 days``.
 
     Lower-cased and stripped; a text containing ``week`` gives its first
     token times 7, else one containing ``day`` gives the token itself, and
     anything else (``1 month``, a bare ``14``) gives null.  A first token that
-    is not an integer (``two weeks``) also gives null; ``period_parse_error``
-    tells those apart.
+    is not an integer (``two weeks``) gives null with ``on_error='null'`` (the
+    default; ``period_parse_error`` tells those apart) and fails the job with
+    ``on_error='raise'``.
     """
-    text, token = _period_parts(col_of(c))
+    if on_error not in ("null", "raise"):
+        raise ValueError("on_error must be 'null' or 'raise'")
+    c = col_of(c)
+    text, token = _period_parts(c)
     number = token.try_cast("long")
+    if on_error == "raise":
+        bad = F.raise_error(F.concat(F.lit("loan period has no integer first token: "), c)).cast("long")
+        number = F.when(token == "", bad).otherwise(number)
     return (
         F.when(text.contains("week"), F.try_multiply(number, F.lit(7).cast("long")))
         .when(text.contains("day"), number)

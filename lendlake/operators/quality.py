@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lendlake.functions.text import quote_count as quote_count_expr
 from lendlake.operators.cleaning import is_missing
@@ -42,16 +43,20 @@ def duplicate_key_count(df: DataFrame, key: Column, table_name: str) -> DataFram
     )
 
 
-def approx_distinct_keys(df: DataFrame, key: Column, table_name: str, rsd: float = 0.005) -> DataFrame:
-    """One row: exact rows with a key, and a HyperLogLog++ estimate of distinct keys.
+def approx_distinct_keys(df: DataFrame, key: Column, table_name: str, lg_config_k: int = 16) -> DataFrame:
+    """One row: exact rows with a key, and a HyperLogLog estimate of distinct keys.
 
-    The default relative standard deviation of 0.5% keeps the estimate well
-    within 2% of the exact count; it is capped at the row count, which the
-    number of distinct keys can never exceed.
+    The estimate comes from a DataSketches HLL sketch with ``2**lg_config_k``
+    buckets (relative error about 0.4% at the default 16, so well within 2%);
+    sketches merge across partitions, so this is one pass with no shuffle of
+    keys.  It is capped at the row count, which the number of distinct keys
+    can never exceed.  Integer and text keys are sketched as they are, other
+    types by their text.
     """
+    sketched = key if isinstance(df.select(key).schema.fields[0].dataType, (T.LongType, T.IntegerType, T.StringType)) else key.cast("string")
     agg = df.where(key.isNotNull()).agg(
         F.count(F.lit(1)).alias("rows_kept"),
-        F.approx_count_distinct(key, rsd).alias("estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(sketched, lg_config_k)).alias("estimate"),
     )
     return agg.select(
         F.lit(table_name).alias("table_name"),

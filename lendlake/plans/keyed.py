@@ -119,11 +119,15 @@ def type_loans(clean: DataFrame) -> DataFrame:
     )
 
 
-def enrich_loans(typed: DataFrame) -> DataFrame:
-    """Add allowed days, loan duration and the two flags (never null)."""
+def enrich_loans(typed: DataFrame, on_period_error: str = "null") -> DataFrame:
+    """Add allowed days, loan duration and the two flags (never null).
+
+    ``on_period_error='raise'`` stops the job on a period text whose first
+    token is not an integer instead of giving null allowed days.
+    """
     return typed.withColumns(
         {
-            "max_borrow_days": loan_period_days("maximum_days_to_borrow"),
+            "max_borrow_days": loan_period_days("maximum_days_to_borrow", on_period_error),
             "borrow_duration": loan_duration("book_checkout_date", "book_returned_date"),
         }
     ).withColumns(

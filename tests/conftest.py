@@ -96,3 +96,12 @@ def plan_text(df) -> str:
     with contextlib.redirect_stdout(buf):
         df.explain(mode="formatted")
     return buf.getvalue()
+
+
+PYTHON_UDF_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
+
+
+def runs_python(df) -> bool:
+    """True when the physical plan of ``df`` evaluates Python functions."""
+    plan = plan_text(df)
+    return any(node in plan for node in PYTHON_UDF_NODES)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lendlake import functions as lf
 from lendlake.functions.text import MISSING_TOKENS
 
-from conftest import plan_text
+from conftest import runs_python
 
 
 def one_col(spark, values, dtype="string"):
@@ -139,4 +139,11 @@ def test_fill_missing_text(spark):
 
 def test_expressions_stay_in_the_jvm(spark):
     df = one_col(spark, ["2 weeks"]).select(lf.loan_period_days("v"), lf.parse_day_month_year(F.lit("1/1/2020")))
-    assert "Python" not in plan_text(df)
+    assert not runs_python(df)
+
+
+def test_loan_period_days_can_fail_on_bad_tokens(spark):
+    ok = one_col(spark, ["2 weeks", "1 month", None])
+    assert values_of(ok, lf.loan_period_days("v", on_error="raise")) == [14, None, None]
+    with pytest.raises(PySparkException):
+        one_col(spark, ["two weeks"]).select(lf.loan_period_days("v", on_error="raise")).collect()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendlake.plans import audited, keyed, quality, reconciliation, storage, strict, validation
 
-from conftest import assert_same, data_dir, plan_text, rows_of
+from conftest import assert_same, data_dir, plan_text, rows_of, runs_python
 
 # (job, reference SQL) pairs; each job takes (spark, data_dir).
 JOBS = {
@@ -134,8 +134,9 @@ def test_table_sink_fail_if_exists_leaves_table_unchanged(spark, sf001):
 
 
 def test_keyed_scan_prunes_columns_and_pushes_filters(spark, sf001):
-    plan = plan_text(keyed.books_per_customer(spark, sf001))
-    assert "Python" not in plan
+    summary = keyed.books_per_customer(spark, sf001)
+    assert not runs_python(summary)
+    plan = plan_text(summary)
     assert "ReadSchema: struct<id:string,book_checkout:string,book_returned:string,customer_id:string>" in plan
     assert "PushedFilters" in plan
 
