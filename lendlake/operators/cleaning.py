@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,6 +94,23 @@ def any_missing(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
     return result
 
 
+def project_columns(
+    df: DataFrame,
+    columns: Mapping[str, Column | str],
+    constants: Mapping[str, object] | None = None,
+    drop: Sequence[str] = (),
+) -> DataFrame:
+    """Select an ordered set of output columns, each a source column name or an expression.
+
+    ``constants`` adds literal columns after them (for instance a fixed
+    allowance of 14 days); ``drop`` removes output columns by name.
+    """
+    out = [(F.col(f"`{v}`") if isinstance(v, str) else v).alias(k) for k, v in columns.items()]
+    out += [F.lit(v).alias(k) for k, v in (constants or {}).items()]
+    projected = df.select(*out)
+    return projected.drop(*drop) if drop else projected
+
+
 def preview_rows(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) -> DataFrame:
     """The first ``n`` rows under a total order (every column by default), for a quick look."""
     keys = list(order_by) if order_by is not None else list(df.columns)

@@ -27,7 +27,7 @@ from lendlake.functions.dates import parse_day_month_year, parse_padded_day_mont
 from lendlake.functions.loans import date_order_flag, loan_duration, loan_period_days, overdue_flag
 from lendlake.functions.numbers import cast_nullable_int
 from lendlake.functions.text import strip_quotes
-from lendlake.operators.cleaning import drop_null_keys, normalize_headers, null_missing_values
+from lendlake.operators.cleaning import drop_null_keys, normalize_headers, null_missing_values, project_columns
 from lendlake.operators.joins import left_join_fk
 from lendlake.operators.quality import duplicate_key_rows
 from lendlake.plans import duckdb_sql as q
@@ -91,6 +91,16 @@ def load_clean(raw: DataFrame, key: str, key_value: Column | None = None, null_t
     return KeyedLoad(table, duplicate_key_rows(table, value))
 
 
+def load_clean_csv(spark: SparkSession, path: str, key: str, integer_keys: bool = True) -> KeyedLoad:
+    """Read a headed CSV export as text and run the keyed load step on it.
+
+    With ``integer_keys`` (the default) keys compare as whole numbers, so
+    ``12`` and ``12.0`` are the same key.
+    """
+    raw = csv_scan(spark, path, mode="FAILFAST", null_tokens=False)
+    return load_clean(raw, key, integer_key(key) if integer_keys else None)
+
+
 def load_clean_loans(raw: DataFrame) -> KeyedLoad:
     return load_clean(raw, "id", integer_key("id"))
 
@@ -109,13 +119,16 @@ def load_clean_extract(raw: DataFrame) -> KeyedLoad:
 
 def type_loans(clean: DataFrame) -> DataFrame:
     """Cleaned loan text to the six typed columns of the keyed job."""
-    return clean.select(
-        integer_key("id").alias("book_pk"),
-        F.col("books").alias("book_name"),
-        parse_padded_day_month_year(strip_quotes("book_checkout")).alias("book_checkout_date"),
-        parse_day_month_year("book_returned").alias("book_returned_date"),
-        F.col("days_allowed_to_borrow").alias("maximum_days_to_borrow"),
-        integer_key("customer_id").alias("book_customer_fk"),
+    return project_columns(
+        clean,
+        {
+            "book_pk": integer_key("id"),
+            "book_name": "books",
+            "book_checkout_date": parse_padded_day_month_year(strip_quotes("book_checkout")),
+            "book_returned_date": parse_day_month_year("book_returned"),
+            "maximum_days_to_borrow": "days_allowed_to_borrow",
+            "book_customer_fk": integer_key("customer_id"),
+        },
     )
 
 
@@ -140,7 +153,7 @@ def enrich_loans(typed: DataFrame, on_period_error: str = "null") -> DataFrame:
 
 def type_customers(clean: DataFrame) -> DataFrame:
     """Cleaned customer text to (customer_pk, customer_name)."""
-    return clean.select(integer_key("customer_id").alias("customer_pk"), F.col("customer_name"))
+    return project_columns(clean, {"customer_pk": integer_key("customer_id"), "customer_name": "customer_name"})
 
 
 def join_customers(enriched: DataFrame, customers: DataFrame) -> DataFrame:

@@ -42,23 +42,48 @@ def load_balance(raw: DataFrame, key: str, table_name: str) -> DataFrame:
     )
 
 
-def summary_balance(detail: DataFrame, summary: DataFrame) -> DataFrame:
-    """One row checking that the summary counts exactly the matched, named detail rows."""
-    pk, name = F.col("customer_pk"), F.col("customer_name")
+def detail_counts(loans: DataFrame, customers: DataFrame) -> DataFrame:
+    """Row counts of the joined detail, computed without the row-level join.
+
+    A loan whose card is listed ``L`` times, ``N`` of them with a name, gives
+    ``L`` joined rows (``N`` named, ``L - N`` unnamed), or one unmatched row
+    when ``L`` is 0.  Loans are counted per card and customers per card
+    number, so the join sees one row per card on each side.
+    """
+    per_card = loans.groupBy("book_customer_fk").agg(F.count(F.lit(1)).alias("n"))
+    listings = (
+        customers.where(F.col("customer_pk").isNotNull())
+        .groupBy("customer_pk")
+        .agg(F.count(F.lit(1)).alias("listed"), F.count("customer_name").alias("named"))
+    )
+    joined = per_card.join(listings, per_card["book_customer_fk"] == listings["customer_pk"], "left")
+    n = F.col("n")
+    listed = F.coalesce(F.col("listed"), F.lit(0))
+    named = F.coalesce(F.col("named"), F.lit(0))
+    return joined.agg(
+        F.sum(n * F.greatest(listed, F.lit(1))).cast("long").alias("joined_rows"),
+        F.sum(F.when(listed == 0, n).otherwise(0)).cast("long").alias("unmatched_rows"),
+        F.sum(n * (listed - named)).cast("long").alias("unnamed_rows"),
+        F.sum(n * named).cast("long").alias("summarised_rows"),
+    )
+
+
+def summary_balance(counts: DataFrame, summary: DataFrame) -> DataFrame:
+    """One row checking that the summary counts exactly the matched, named detail rows.
+
+    ``counts`` holds the detail's row counts (``detail_counts``), ``summary``
+    the per-customer summary.
+    """
     zero = F.lit(0).cast("long")
-    from_detail = detail.agg(
-        F.count(F.lit(1)).cast("long").alias("joined_rows"),
-        F.count_if(pk.isNull()).cast("long").alias("unmatched_rows"),
-        F.count_if(pk.isNotNull() & name.isNull()).cast("long").alias("unnamed_rows"),
-        F.count_if(pk.isNotNull() & name.isNotNull()).cast("long").alias("summarised_rows"),
-    ).withColumns({"summary_total": zero, "summary_rows": zero})
+    names = ["joined_rows", "unmatched_rows", "unnamed_rows", "summarised_rows", "summary_total", "summary_rows"]
+    from_detail = counts.select(
+        *[F.coalesce(F.col(c), zero).alias(c) for c in names[:4]], zero.alias("summary_total"), zero.alias("summary_rows")
+    )
     from_summary = summary.agg(
         F.coalesce(F.sum("total_books_borrowed"), zero).cast("long").alias("summary_total"),
         F.count(F.lit(1)).cast("long").alias("summary_rows"),
-    ).withColumns({"joined_rows": zero, "unmatched_rows": zero, "unnamed_rows": zero, "summarised_rows": zero})
-    names = ["joined_rows", "unmatched_rows", "unnamed_rows", "summarised_rows", "summary_total", "summary_rows"]
-    both = from_detail.select(*names).unionByName(from_summary.select(*names))
-    totals = both.agg(*[F.sum(c).cast("long").alias(c) for c in names])
+    ).select(*[zero.alias(c) for c in names[:4]], "summary_total", "summary_rows")
+    totals = from_detail.unionByName(from_summary).agg(*[F.sum(c).cast("long").alias(c) for c in names])
     return totals.withColumn(
         "consistent",
         (F.col("summary_total") == F.col("summarised_rows"))
@@ -99,10 +124,9 @@ def load_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    loans = keyed.enriched_loans(spark, data_dir)
+    loans = keyed.typed_loans(spark, data_dir)
     customers = keyed.typed_customers(spark, data_dir)
-    detail = keyed.join_customers(loans, customers).select("customer_pk", "customer_name")
-    return summary_balance(detail, keyed.summarise_per_customer(loans, customers))
+    return summary_balance(detail_counts(loans, customers), keyed.summarise_per_customer(loans, customers))
 
 
 def customer_key_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ from lendlake.operators.cleaning import (
     missing_columns,
     null_missing_values,
     preview_rows,
+    project_columns,
 )
 from lendlake.operators.joins import left_join_default
 from lendlake.plans import duckdb_sql as q
@@ -51,13 +52,16 @@ def strict_loans(raw: DataFrame, allowed_days: int = ALLOWED_DAYS) -> DataFrame:
     ``allowed_days`` for every loan.
     """
     complete = drop_incomplete_rows(raw, list(LOAN_COLUMNS))
-    typed = complete.select(
-        cast_strict_int("id", "id").alias("id"),
-        F.col("books"),
-        parse_day_month_year(strip_quotes("book_checkout")).alias("book_checkout"),
-        parse_day_month_year("book_returned").alias("book_returned"),
-        F.lit(allowed_days).cast("long").alias("days_allowed_to_borrow"),
-        cast_strict_int("customer_id", "customer_id").alias("customer_id"),
+    typed = project_columns(
+        complete,
+        {
+            "id": cast_strict_int("id", "id"),
+            "books": "books",
+            "book_checkout": parse_day_month_year(strip_quotes("book_checkout")),
+            "book_returned": parse_day_month_year("book_returned"),
+            "days_allowed_to_borrow": F.lit(allowed_days).cast("long"),
+            "customer_id": cast_strict_int("customer_id", "customer_id"),
+        },
     )
     return typed.withColumn(DURATION, loan_duration("book_checkout", "book_returned")).withColumns(
         {
@@ -91,7 +95,7 @@ def run_strict_job(
     table ``table_name`` is replaced there.
     """
     records = library_records(strict_loans(loans_raw), strict_customers(customers_raw))
-    shown = preview_rows(records, preview, ["id", "book_checkout", "books", "customer_id"]) if preview else None
+    shown = preview_rows(records, preview) if preview else None
     if jdbc:
         save_jdbc(records, str(jdbc["url"]), table_name, properties=dict(jdbc.get("properties") or {}))
     return records, shown
@@ -121,6 +125,14 @@ def library_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return records
 
 
+def library_records_preview_job(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The first ``n`` library records under a total order of all their columns."""
+    _, shown = run_strict_job(
+        read_text_export(spark, data_dir, "loan_export"), read_text_export(spark, data_dir, "customer_export"), preview=n
+    )
+    return shown
+
+
 def drop_incomplete_rows_job(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Loan export rows with a value in every listed column (all six by default), as text."""
     raw = read_text_export(spark, data_dir, "loan_export")
@@ -153,6 +165,12 @@ _WITH = "WITH " + q.strict_ctes()
 STRICT_LOANS_SQL = _WITH + "SELECT * FROM strict_loans"
 STRICT_CUSTOMERS_SQL = _WITH + "SELECT * FROM strict_customers"
 LIBRARY_RECORDS_SQL = _WITH + "SELECT * FROM library_records"
+LIBRARY_RECORDS_PREVIEW_SQL = (
+    _WITH
+    + "SELECT * FROM library_records ORDER BY "
+    + ", ".join(f'"{c}" ASC NULLS FIRST' for c in (*LOAN_COLUMNS, DURATION, OVERDUE, DATE_ERROR, "customer_name"))
+    + " LIMIT 10"
+)
 DROP_INCOMPLETE_ROWS_SQL = "SELECT * FROM loan_export WHERE " + " AND ".join(
     f"NOT {q.missing(c)}" for c in LOAN_COLUMNS
 )

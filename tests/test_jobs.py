@@ -53,6 +53,7 @@ JOBS = {
     "strict_loans": (strict.strict_loans_job, strict.STRICT_LOANS_SQL),
     "strict_customers": (strict.strict_customers_job, strict.STRICT_CUSTOMERS_SQL),
     "library_records": (strict.library_records_job, strict.LIBRARY_RECORDS_SQL),
+    "library_records_preview": (strict.library_records_preview_job, strict.LIBRARY_RECORDS_PREVIEW_SQL),
     "audited_run": (audited.audited_run_job, audited.AUDITED_RUN_SQL),
     "audit_log": (audited.audit_log_job, audited.AUDIT_LOG_SQL),
     "table_sink_append": (storage.table_sink_append_job, storage.TABLE_SINK_APPEND_SQL),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendlake.operators import audit, cleaning, joins, quality
-from lendlake.plans import keyed
+from lendlake.plans import keyed, reconciliation
 
 from conftest import plan_text
 
@@ -126,3 +126,23 @@ def test_approx_distinct_keys_is_close_and_capped(spark):
     row = quality.approx_distinct_keys(df, F.col("k"), "t").collect()[0]
     assert row.rows_kept == 20000
     assert abs(row.distinct_keys_estimate - 7000) <= 0.02 * 7000
+
+
+def test_detail_counts_equal_counting_the_joined_rows(spark):
+    loans = spark.createDataFrame([(1, 10), (2, 10), (3, 11), (4, 12), (5, None), (6, 13)], "book_pk long, book_customer_fk long")
+    customers = spark.createDataFrame(
+        [(10, "Ann"), (10, None), (10, "Ann"), (11, None), (13, "Cy"), (None, "Nobody")], "customer_pk long, customer_name string"
+    )
+    got = reconciliation.detail_counts(loans, customers).collect()[0]
+    detail = keyed.join_customers(loans, customers)
+    assert got.joined_rows == detail.count() == 10
+    assert got.unmatched_rows == detail.where("customer_pk is null").count() == 2
+    assert got.unnamed_rows == detail.where("customer_pk is not null and customer_name is null").count() == 3
+    assert got.summarised_rows == detail.where("customer_pk is not null and customer_name is not null").count() == 5
+
+
+def test_project_columns_renames_computes_adds_and_drops(spark):
+    df = spark.createDataFrame([(1, "a", "x")], "k long, v string, w string")
+    out = cleaning.project_columns(df, {"key": "k", "twice": F.col("k") * 2, "v": "v"}, {"allowed": 14}, drop=["v"])
+    assert out.columns == ["key", "twice", "allowed"]
+    assert tuple(out.collect()[0]) == (1, 2, 14)

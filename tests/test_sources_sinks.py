@@ -102,3 +102,14 @@ def test_multi_sink_tries_every_target_then_fails(spark, scratch):
 
 def test_work_dir_reads_the_checkpoint_setting(spark, scratch):
     assert tables.work_dir(spark) == os.path.join(scratch, "checkpoints")
+
+
+def test_load_clean_csv_reads_and_keeps_repeated_keys(spark, scratch):
+    from lendlake.plans import keyed
+
+    folder = fresh_dir(scratch)
+    write_text(os.path.join(folder, "c.csv"), " Customer ID ,Customer Name\n12,Ann\n12.0,Ann \nNaN,NaN\n,Bo\n13,Cy\n")
+    load = keyed.load_clean_csv(spark, folder, "customer_id")
+    assert load.table.columns == ["customer_id", "customer_name"]
+    assert load.table.count() == 3
+    assert sorted(r.customer_name for r in load.duplicates.collect()) == ["Ann", "Ann "]
