@@ -32,9 +32,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendlake.operators.cleaning import any_missing, is_missing, missing_columns
-from lendlake.plans import keyed
+from lendlake.plans import keyed, strict
 from lendlake.plans.strict import LOAN_COLUMNS
-from lendlake.sources.tables import export_path, work_dir
+from lendlake.sources.tables import export_path, read_text_export, work_dir
 
 LOAN_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in LOAN_COLUMNS])
 
@@ -181,6 +181,23 @@ def incomplete_loan_rows_stream(
     return append_to_folder(quarantined, stream_dir(spark, "incomplete_loan_rows", source, base))
 
 
+def library_records_stream(
+    spark: SparkSession,
+    source: StreamSource,
+    customers_raw: DataFrame,
+    base: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """The strict job over arriving lines: complete lines typed and joined to the strict customers.
+
+    Incomplete lines are left to ``incomplete_loan_rows_stream``; between them
+    the two outputs account for every line.
+    """
+    lines = read_loan_stream(spark, source, max_files_per_trigger)
+    records = strict.library_records(strict.strict_loans(lines), strict.strict_customers(customers_raw))
+    return append_to_folder(records, stream_dir(spark, "library_records", source, base))
+
+
 def load_metrics_stream(
     spark: SparkSession, source: StreamSource, base: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -234,6 +251,10 @@ def incomplete_loan_rows_stream_job(spark: SparkSession, data_dir: str) -> DataF
     return incomplete_loan_rows_stream(spark, export_source(data_dir))
 
 
+def library_records_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return library_records_stream(spark, export_source(data_dir), read_text_export(spark, data_dir, keyed.CUSTOMERS))
+
+
 def load_metrics_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_metrics_stream(spark, export_source(data_dir))
 

@@ -87,3 +87,15 @@ def test_export_source_of_a_single_file(sf001):
 
 def test_duplicate_stream_sql_lists_repeated_ids(sf001):
     assert sum(duck_rows(jobs.DUPLICATE_LOAN_IDS_STREAM_SQL, sf001).values()) > 0
+
+
+def test_strict_stream_and_quarantine_account_for_every_line(spark, sf001, scratch, loan_parts):
+    source = new_source(scratch)
+    base = tempfile.mkdtemp(dir=scratch)
+    feed(loan_parts, source.folder)
+    customers_raw = spark.read.parquet(f"{sf001}/customer_export.parquet")
+    records = jobs.library_records_stream(spark, source, customers_raw, base=base, max_files_per_trigger=2)
+    assert_same(records, strict.LIBRARY_RECORDS_SQL, sf001)
+    quarantined = jobs.incomplete_loan_rows_stream(spark, source, base=base).count()
+    complete = strict.strict_loans_job(spark, sf001).count()
+    assert complete + quarantined == spark.read.parquet(f"{sf001}/loan_export.parquet").count()
