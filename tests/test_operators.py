@@ -146,3 +146,30 @@ def test_project_columns_renames_computes_adds_and_drops(spark):
     out = cleaning.project_columns(df, {"key": "k", "twice": F.col("k") * 2, "v": "v"}, {"allowed": 14}, drop=["v"])
     assert out.columns == ["key", "twice", "allowed"]
     assert tuple(out.collect()[0]) == (1, 2, 14)
+
+
+def test_strict_loans_drop_before_parsing_and_fix_the_allowance(spark):
+    from lendlake.plans import strict
+
+    cols = "id string, books string, book_checkout string, book_returned string, days_allowed_to_borrow string, customer_id string"
+    raw = spark.createDataFrame(
+        [
+            ("1", "A", '"32/01/2020"', "01/02/2020", "2 weeks", "7"),
+            ("2", "B", '"01/01/2020"', "20/01/2020", "1 month", "7.0"),
+            ("3", "C", '"01/01/2020"', "02/01/2020", None, "7"),
+            ("4", "D", '" 01/01/2020"', "02/01/2020", "2 weeks", "8"),
+            ("5.7", "E", '"05/01/2020"', "01/01/2020", "2 weeks", "9"),
+        ],
+        cols,
+    )
+    rows = {r.id: r for r in strict.strict_loans(raw).collect()}
+    assert sorted(rows) == [1, 2, 4, 5]
+    assert rows[1]["book_checkout"] is None and rows[1]["Overdue"] == "No" and rows[1]["Date error"] is False
+    assert rows[2]["days_allowed_to_borrow"] == 14 and rows[2]["Overdue"] == "Yes" and rows[2]["customer_id"] == 7
+    assert rows[4]["book_checkout"] is None
+    assert rows[5]["Date error"] is True and rows[5]["Loan duration (days)"] == -4
+    customers = spark.createDataFrame([("7", "Ann")], "customer_id string, customer_name string")
+    records = strict.library_records(strict.strict_loans(raw), strict.strict_customers(customers))
+    assert records.columns[-1] == "customer_name" and records.columns[5] == "customer_id"
+    named = {r.id: r.customer_name for r in records.collect()}
+    assert named == {1: "Ann", 2: "Ann", 4: "Unknown Customer", 5: "Unknown Customer"}
