@@ -185,7 +185,7 @@ def audit_log_job(
     return run.log
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB statements of the same rules
 
 
 def audit_log_sql(loans: str = "loan_export", customers: str = "customer_export", loans_name: str | None = None,

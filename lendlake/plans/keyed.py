@@ -388,7 +388,7 @@ def books_with_customers_from_csv(
     return run_keyed_job(loans, customers, detail_table, summary_table).detail
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB statements of the same rules
 
 _WITH = "WITH " + q.keyed_ctes()
 

@@ -114,7 +114,7 @@ def normalize_headers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(header_table(tables), HEADER_SCHEMA)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB statements of the same rules
 
 
 def _kept(table: str) -> str:

@@ -133,7 +133,7 @@ def customer_key_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_fanout(keyed.typed_customers(spark, data_dir), keyed.typed_loans(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB statements of the same rules
 
 
 def _balance_sql(table: str) -> str:

@@ -41,7 +41,7 @@ def table_sink_fail_if_exists_job(spark: SparkSession, data_dir: str, table_name
     raise RuntimeError(f"saving {name} a second time in fail-if-exists mode did not fail")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB statements of the same rules
 
 TABLE_SINK_APPEND_SQL = keyed.BOOKS_PER_CUSTOMER_SQL.replace(
     "SELECT * FROM books_per_customer", "SELECT * FROM books_per_customer UNION ALL SELECT * FROM books_per_customer"

@@ -159,7 +159,7 @@ def nulled_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_missing_values(read_text_export(spark, data_dir, "loan_export"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB statements of the same rules
 
 _WITH = "WITH " + q.strict_ctes()
 STRICT_LOANS_SQL = _WITH + "SELECT * FROM strict_loans"

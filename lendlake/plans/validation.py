@@ -143,7 +143,7 @@ def invalid_id_texts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return invalid_id_table(spark, data_dir)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB statements of the same rules
 
 _WITH = "WITH " + q.keyed_ctes()
 

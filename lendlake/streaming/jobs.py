@@ -263,7 +263,7 @@ def duplicate_loan_ids_stream_job(spark: SparkSession, data_dir: str) -> DataFra
     return duplicate_loan_ids_stream(spark, export_source(data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB statements of the same rules
 
 LOAD_METRICS_STREAM_SQL = (
     "SELECT 'loan_export' AS table_name, CAST(count(*) AS BIGINT) AS rows_loaded, CAST(6 AS BIGINT) AS columns_renamed, "

@@ -1,4 +1,4 @@
-"""Jobs over the Parquet exports, compared with their DuckDB reference SQL, plus invariants."""
+"""Jobs over the Parquet exports, compared with their DuckDB statements of the same rules, plus invariants."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from lendlake.plans import audited, keyed, quality, reconciliation, storage, str
 
 from conftest import assert_same, data_dir, plan_text, rows_of, runs_python
 
-# (job, reference SQL) pairs; each job takes (spark, data_dir).
+# (job, DuckDB statement) pairs; each job takes (spark, data_dir).
 JOBS = {
     "loans_typed": (keyed.loans_typed_job, keyed.LOANS_TYPED_SQL),
     "loans_enriched": (keyed.loans_enriched_job, keyed.LOANS_ENRICHED_SQL),
@@ -62,7 +62,7 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql_on_smallest_tables(spark, sf001, name):
+def test_job_matches_duckdb_sql_on_smallest_tables(spark, sf001, name):
     job, sql = JOBS[name]
     assert_same(job(spark, sf001), sql, sf001)
 
@@ -71,7 +71,7 @@ def test_job_matches_reference_sql_on_smallest_tables(spark, sf001, name):
     "name",
     ["books_with_customers", "books_per_customer", "audit_log", "library_records", "duplicate_loan_ids", "missing_value_counts"],
 )
-def test_job_matches_reference_sql_on_odd_tables(spark, odd, name):
+def test_job_matches_duckdb_sql_on_odd_tables(spark, odd, name):
     job, sql = JOBS[name]
     assert_same(job(spark, odd), sql, odd)
 
