@@ -60,8 +60,17 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def table_location(spark: SparkSession, name: str) -> str:
-    """Folder that holds the data of table ``name``: ``<warehouse>/<name>``."""
-    return posixpath.join(spark.conf.get("spark.sql.warehouse.dir").rstrip("/"), name)
+    """Folder that holds the data of table ``name``.
+
+    ``<warehouse>/<table>`` for the default database and
+    ``<warehouse>/<database>.db/<table>`` for ``database.table``, the layout
+    Spark uses for managed tables.
+    """
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    parts = [p.strip("`") for p in name.split(".")]
+    if len(parts) == 2 and parts[0] != "default":
+        return posixpath.join(warehouse, f"{parts[0]}.db", parts[1])
+    return posixpath.join(warehouse, parts[-1])
 
 
 def save_table(df: DataFrame, name: str, mode: str = "replace") -> int:

@@ -102,7 +102,7 @@ def update_changelog(df: DataFrame, folder: str, keys: Sequence[str]) -> DataFra
     spark = df.sparkSession
     changelog = posixpath.join(folder, "changelog")
     # An empty seed batch gives the folder its schema before any data arrives.
-    spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(posixpath.join(changelog, "batch_id=-1"))
+    spark.createDataFrame([], df.schema).write.mode("ignore").parquet(posixpath.join(changelog, "batch_id=-1"))
     _run(df.writeStream.outputMode("update").foreachBatch(_changelog_writer(changelog)), posixpath.join(folder, "checkpoint"))
     logged = spark.read.schema(T.StructType(df.schema.fields + [T.StructField("batch_id", T.LongType())])).parquet(changelog)
     values = [c for c in df.columns if c not in keys]

@@ -113,3 +113,10 @@ def test_load_clean_csv_reads_and_keeps_repeated_keys(spark, scratch):
     assert load.table.columns == ["customer_id", "customer_name"]
     assert load.table.count() == 3
     assert sorted(r.customer_name for r in load.duplicates.collect()) == ["Ann", "Ann "]
+
+
+def test_table_location_follows_the_warehouse_layout(spark):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    assert tables.table_location(spark, "t") == f"{warehouse}/t"
+    assert tables.table_location(spark, "default.t") == f"{warehouse}/t"
+    assert tables.table_location(spark, "lib.t") == f"{warehouse}/lib.db/t"
