@@ -28,7 +28,7 @@ from lendlake.functions.loans import date_order_flag, loan_duration, loan_period
 from lendlake.functions.numbers import cast_nullable_int
 from lendlake.functions.text import strip_quotes
 from lendlake.operators.cleaning import drop_null_keys, normalize_headers, null_missing_values, project_columns
-from lendlake.operators.joins import left_join_fk
+from lendlake.operators.joins import hot_keys, left_join_fk, left_join_fk_salted
 from lendlake.operators.quality import duplicate_key_rows
 from lendlake.plans import duckdb_sql as q
 from lendlake.sources.csv import csv_scan, read_csv_copy
@@ -156,9 +156,19 @@ def type_customers(clean: DataFrame) -> DataFrame:
     return project_columns(clean, {"customer_pk": integer_key("customer_id"), "customer_name": "customer_name"})
 
 
-def join_customers(enriched: DataFrame, customers: DataFrame) -> DataFrame:
-    """The joined detail: every loan, with its customer or nulls, card number dropped."""
-    return left_join_fk(enriched, customers, "book_customer_fk", "customer_pk")
+def join_customers(
+    enriched: DataFrame, customers: DataFrame, hot_card_rows: int | None = None, salt_buckets: int = 32
+) -> DataFrame:
+    """The joined detail: every loan, with its customer or nulls, card number dropped.
+
+    With ``hot_card_rows``, cards holding at least that many loans (and the
+    loans without a card) are spread over ``salt_buckets`` join tasks;
+    otherwise skew is left to adaptive execution.
+    """
+    if hot_card_rows is None:
+        return left_join_fk(enriched, customers, "book_customer_fk", "customer_pk")
+    hot = hot_keys(enriched, "book_customer_fk", hot_card_rows)
+    return left_join_fk_salted(enriched, customers, "book_customer_fk", "customer_pk", hot, salt_buckets)
 
 
 def named_customers(customers: DataFrame) -> DataFrame:
@@ -229,14 +239,16 @@ def run_keyed_job(
     summary_table: str = SUMMARY_TABLE,
     threshold: int = FREQUENT_THRESHOLD,
     report_tables: tuple[str, str] | None = None,
+    hot_card_rows: int | None = None,
 ) -> KeyedRun:
     """Load, type, enrich and join; replace the detail and summary tables; read back.
 
     The summary is computed from the saved detail table, which is already
     materialised, so the typing and join run once.  The duplicate-key reports
     are returned lazily; with ``report_tables`` (loan and customer table
-    names) they are also saved, at the cost of one more pass per input.  A
-    rerun replaces every table, never appends.
+    names) they are also saved, at the cost of one more pass per input.
+    ``hot_card_rows`` salts the join for cards with at least that many loans
+    (see ``join_customers``).  A rerun replaces every table, never appends.
     """
     spark = loans_raw.sparkSession
     loans = load_clean_loans(loans_raw)
@@ -244,7 +256,7 @@ def run_keyed_job(
     if report_tables is not None:
         save_table(loans.duplicates, report_tables[0])
         save_table(customers.duplicates, report_tables[1])
-    detail = join_customers(enrich_loans(type_loans(loans.table)), type_customers(customers.table))
+    detail = join_customers(enrich_loans(type_loans(loans.table)), type_customers(customers.table), hot_card_rows)
     save_table(detail, detail_table)
     saved_detail = read_table(spark, detail_table)
     save_table(summarise_detail(saved_detail), summary_table)

@@ -144,3 +144,11 @@ def test_keyed_scan_prunes_columns_and_pushes_filters(spark, sf001):
 
 def test_data_dir_helper_points_at_test_tables():
     assert data_dir("sf0.001").endswith("sf0.001")
+
+
+def test_keyed_job_with_salted_hot_cards_gives_the_same_detail(spark, sf001):
+    loans = spark.read.parquet(f"{sf001}/loan_export.parquet")
+    customers = spark.read.parquet(f"{sf001}/customer_export.parquet")
+    run = keyed.run_keyed_job(loans, customers, "salted_detail", "salted_summary", hot_card_rows=100)
+    assert_same(run.detail, keyed.BOOKS_WITH_CUSTOMERS_SQL, sf001)
+    assert_same(run.summary, keyed.BOOKS_PER_CUSTOMER_SQL, sf001)
