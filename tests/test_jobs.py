@@ -152,3 +152,16 @@ def test_keyed_job_with_salted_hot_cards_gives_the_same_detail(spark, sf001):
     run = keyed.run_keyed_job(loans, customers, "salted_detail", "salted_summary", hot_card_rows=100)
     assert_same(run.detail, keyed.BOOKS_WITH_CUSTOMERS_SQL, sf001)
     assert_same(run.summary, keyed.BOOKS_PER_CUSTOMER_SQL, sf001)
+
+
+def test_csv_only_exports_return_the_csv_copy(spark, sf001, scratch):
+    summary = keyed.customer_summary_export_job(spark, sf001, to_csv=True, csv_path=f"{scratch}/summary_csv_only")
+    assert_same(summary, keyed.BOOKS_PER_CUSTOMER_SQL, sf001)
+    detail = audited.audited_run_job(spark, sf001, to_csv=True, output_dir=f"{scratch}/audited_csv_copy")
+    assert_same(detail, audited.AUDITED_RUN_SQL, sf001)
+
+
+def test_sql_only_export_saves_the_table(spark, sf001):
+    got = keyed.customer_summary_export_job(spark, sf001, to_sql=True)
+    assert_same(got, keyed.BOOKS_PER_CUSTOMER_SQL, sf001)
+    assert_same(spark.table(keyed.SUMMARY_TABLE), keyed.BOOKS_PER_CUSTOMER_SQL, sf001)
