@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.text import WHITESPACE_CLASS, col_of
 
-SIGNED_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # The first white-space-separated token, when it is an optionally signed run of digits.
 _LEADING_INTEGER = f"^{WHITESPACE_CLASS}*([+-]?[0-9]+)(?:{WHITESPACE_CLASS}|$)"
 

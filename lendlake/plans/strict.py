@@ -25,7 +25,6 @@ from lendlake.operators.cleaning import (
     drop_incomplete_rows,
     is_missing,
     missing_columns,
-    null_missing_values,
     preview_rows,
     project_columns,
 )
@@ -155,10 +154,6 @@ def keyed_strict_difference_job(spark: SparkSession, data_dir: str) -> DataFrame
     return kept.where(any_missing(kept, others)).withColumn("missing_columns", missing_columns(kept, others))
 
 
-def nulled_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return null_missing_values(read_text_export(spark, data_dir, "loan_export"))
-
-
 # ---------------------------------------------------------------- DuckDB statements of the same rules
 
 _WITH = "WITH " + q.strict_ctes()
