@@ -188,24 +188,24 @@ def summarise_detail(detail: DataFrame) -> DataFrame:
     )
 
 
-def summarise_per_customer(loans: DataFrame, customers: DataFrame) -> DataFrame:
-    """The per-customer summary from typed loans and customers, aggregating before the join.
+def loans_per_card(loans: DataFrame) -> DataFrame:
+    """Typed loans reduced to one row per card number (null included): loans, first checkout, last return.
 
-    Equals ``summarise_detail(join_customers(...))``: loans are first reduced to
-    one row per card number, joined to the named customers, and the per-card
-    partial results are combined per (customer_pk, customer_name).
+    The partial aggregate runs inside each map task, so a card holding a
+    large share of all loans is collapsed before the shuffle.
     """
-    per_card = (
-        loans.where(F.col("book_customer_fk").isNotNull())
-        .groupBy("book_customer_fk")
-        .agg(
-            F.count("book_pk").alias("loans"),
-            F.min("book_checkout_date").alias("first_checkout"),
-            F.max("book_returned_date").alias("last_return"),
-        )
+    return loans.groupBy("book_customer_fk").agg(
+        F.count("book_pk").alias("loans"),
+        F.min("book_checkout_date").alias("first_checkout"),
+        F.max("book_returned_date").alias("last_return"),
     )
+
+
+def summarise_cards(per_card: DataFrame, customers: DataFrame) -> DataFrame:
+    """The per-customer summary from ``loans_per_card`` rows and the customers."""
     named = named_customers(customers)
-    joined = per_card.join(named, per_card["book_customer_fk"] == named["customer_pk"], "inner")
+    cards = per_card.where(F.col("book_customer_fk").isNotNull())
+    joined = cards.join(named, cards["book_customer_fk"] == named["customer_pk"], "inner")
     return joined.groupBy("customer_pk", "customer_name").agg(
         F.sum("loans").cast("long").alias("total_books_borrowed"),
         F.min("first_checkout").alias("first_checkout_date"),
@@ -213,6 +213,18 @@ def summarise_per_customer(loans: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def summarise_per_customer(loans: DataFrame, customers: DataFrame) -> DataFrame:
+    """The per-customer summary from typed loans and customers, aggregating before the join.
+
+    Equals ``summarise_detail(join_customers(...))``: loans are first reduced to
+    one row per card number, joined to the named customers, and the per-card
+    partial results are combined per (customer_pk, customer_name).  The final
+    grouping reuses the join's partitioning on the card number, so there is no
+    further shuffle.
+    """
+    return summarise_cards(loans_per_card(loans), customers)
+
+
 def frequent_borrowers_sql(table: str = SUMMARY_TABLE, n: int = FREQUENT_THRESHOLD) -> str:
     """The stored query over the saved summary: customers with more than ``n`` loans."""
     return f"SELECT * FROM {table} WHERE total_books_borrowed > {int(n)}"

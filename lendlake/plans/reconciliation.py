@@ -42,15 +42,16 @@ def load_balance(raw: DataFrame, key: str, table_name: str) -> DataFrame:
     )
 
 
-def detail_counts(loans: DataFrame, customers: DataFrame) -> DataFrame:
+def detail_counts(per_card: DataFrame, customers: DataFrame) -> DataFrame:
     """Row counts of the joined detail, computed without the row-level join.
 
-    A loan whose card is listed ``L`` times, ``N`` of them with a name, gives
+    ``per_card`` holds loans per card number (``keyed.loans_per_card``).  A
+    loan whose card is listed ``L`` times, ``N`` of them with a name, gives
     ``L`` joined rows (``N`` named, ``L - N`` unnamed), or one unmatched row
-    when ``L`` is 0.  Loans are counted per card and customers per card
-    number, so the join sees one row per card on each side.
+    when ``L`` is 0.  Customers are counted per card number, so the join sees
+    one row per card on each side.
     """
-    per_card = loans.groupBy("book_customer_fk").agg(F.count(F.lit(1)).alias("n"))
+    per_card = per_card.select("book_customer_fk", F.col("loans").alias("n"))
     listings = (
         customers.where(F.col("customer_pk").isNotNull())
         .groupBy("customer_pk")
@@ -124,9 +125,9 @@ def load_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    loans = keyed.typed_loans(spark, data_dir)
+    per_card = keyed.loans_per_card(keyed.typed_loans(spark, data_dir))
     customers = keyed.typed_customers(spark, data_dir)
-    return summary_balance(detail_counts(loans, customers), keyed.summarise_per_customer(loans, customers))
+    return summary_balance(detail_counts(per_card, customers), keyed.summarise_cards(per_card, customers))
 
 
 def customer_key_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:

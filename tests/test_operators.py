@@ -129,11 +129,13 @@ def test_approx_distinct_keys_is_close_and_capped(spark):
 
 
 def test_detail_counts_equal_counting_the_joined_rows(spark):
-    loans = spark.createDataFrame([(1, 10), (2, 10), (3, 11), (4, 12), (5, None), (6, 13)], "book_pk long, book_customer_fk long")
+    loans = spark.createDataFrame(
+        [(1, 10), (2, 10), (3, 11), (4, 12), (5, None), (6, 13)], "book_pk long, book_customer_fk long"
+    ).withColumns({"book_checkout_date": F.lit(None).cast("date"), "book_returned_date": F.lit(None).cast("date")})
     customers = spark.createDataFrame(
         [(10, "Ann"), (10, None), (10, "Ann"), (11, None), (13, "Cy"), (None, "Nobody")], "customer_pk long, customer_name string"
     )
-    got = reconciliation.detail_counts(loans, customers).collect()[0]
+    got = reconciliation.detail_counts(keyed.loans_per_card(loans), customers).collect()[0]
     detail = keyed.join_customers(loans, customers)
     assert got.joined_rows == detail.count() == 10
     assert got.unmatched_rows == detail.where("customer_pk is null").count() == 2
