@@ -120,3 +120,21 @@ def test_table_location_follows_the_warehouse_layout(spark):
     assert tables.table_location(spark, "t") == f"{warehouse}/t"
     assert tables.table_location(spark, "default.t") == f"{warehouse}/t"
     assert tables.table_location(spark, "lib.t") == f"{warehouse}/lib.db/t"
+
+
+def test_multi_sink_still_writes_csv_when_the_database_write_fails(spark, scratch):
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    path = os.path.join(fresh_dir(scratch), "csv_after_failed_jdbc")
+    # A made-up URL with no driver behind it: the write fails before any connection is made.
+    target = {"url": "jdbc:lendlake-none://nowhere/library", "properties": {"user": "test"}}
+    result = sinks.multi_sink(df, "library_records", path, to_sql=True, to_csv=True, jdbc=target, raise_on_error=False)
+    assert "sql" in result.errors and result.written == {"csv": 2}
+    with pytest.raises(RuntimeError, match="sql"):
+        result.raise_if_failed()
+
+
+def test_csv_scan_reads_quoted_line_breaks_when_asked(spark, scratch):
+    folder = fresh_dir(scratch)
+    write_text(os.path.join(folder, "m.csv"), 'id,books\n1,"Two\nlines"\n2,One\n')
+    rows = sorted(csvio.csv_scan(spark, folder, multi_line=True).collect())
+    assert [tuple(r) for r in rows] == [("1", "Two\nlines"), ("2", "One")]
