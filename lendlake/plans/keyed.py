@@ -16,6 +16,7 @@ by adaptive execution.
 
 from __future__ import annotations
 
+import logging
 import posixpath
 from dataclasses import dataclass
 
@@ -35,6 +36,8 @@ from lendlake.sources.csv import csv_scan, read_csv_copy
 from lendlake.sources.sinks import multi_sink
 from lendlake.sources.tables import read_export, read_table, read_text_export, save_table, sql_read_back, work_dir
 
+log = logging.getLogger(__name__)
+
 LOANS = "loan_export"
 CUSTOMERS = "customer_export"
 EXTRACT = "loan_extract"
@@ -240,6 +243,7 @@ class KeyedRun:
     detail: DataFrame
     summary: DataFrame
     frequent: DataFrame
+    frequent_count: int
     loan_duplicates: DataFrame
     customer_duplicates: DataFrame
 
@@ -255,6 +259,10 @@ def run_keyed_job(
 ) -> KeyedRun:
     """Load, type, enrich and join; replace the detail and summary tables; read back.
 
+    The read-back queries the stored summary for customers with more than
+    ``threshold`` loans, as the library's stored query does, and logs how many
+    there are.
+
     The summary is computed from the saved detail table, which is already
     materialised, so the typing and join run once.  The duplicate-key reports
     are returned lazily; with ``report_tables`` (loan and customer table
@@ -272,10 +280,14 @@ def run_keyed_job(
     save_table(detail, detail_table)
     saved_detail = read_table(spark, detail_table)
     save_table(summarise_detail(saved_detail), summary_table)
+    frequent = sql_read_back(spark, frequent_borrowers_sql(summary_table, threshold))
+    frequent_count = frequent.count()
+    log.info("%s: %d customers with more than %d loans", summary_table, frequent_count, threshold)
     return KeyedRun(
         detail=saved_detail,
         summary=read_table(spark, summary_table),
-        frequent=sql_read_back(spark, frequent_borrowers_sql(summary_table, threshold)),
+        frequent=frequent,
+        frequent_count=frequent_count,
         loan_duplicates=loans.duplicates,
         customer_duplicates=customers.duplicates,
     )
