@@ -3,14 +3,14 @@
 Sources.  Loan exports are read as a file stream with an explicit all-text
 schema; new files in the folder are picked up as they land.  Row-level jobs
 append to a Parquet file sink, whose commit log makes each line appear
-exactly once even when a batch is retried.  Running aggregates (per-customer
-summary, load counts, repeated ids) keep their state in the checkpoint and
-emit the changed rows of every micro-batch to a changelog folder, one
-sub-folder per batch id, overwritten when a batch is replayed; the current
-state is the latest row per key.
+exactly once even when a batch is retried.  Running aggregates (per-card
+loan counts behind the customer summary, load counts, repeated ids) keep
+their state in the checkpoint and emit the changed rows of every micro-batch
+to a changelog folder, one sub-folder per batch id, overwritten when a batch
+is replayed; the current state is the latest row per key.
 
 No watermark is set: late lines are never dropped and no state expires.
-State is one row per customer, per loan id or per table, held by the state
+State is one row per card, per loan id or per table, held by the state
 store of the session (set ``spark.sql.streaming.stateStore.providerClass``
 to the RocksDB provider for large key counts).
 
@@ -145,17 +145,18 @@ def books_per_customer_stream(
     base: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Running per-customer summary: the latest state, one row per (customer_pk, customer_name)."""
+    """Running per-customer summary: the latest state, one row per (customer_pk, customer_name).
+
+    The stream keeps one state row per card number (loans, first checkout,
+    last return), so a micro-batch touches only the cards it carries and never
+    the customer table; the named customers are joined when the state is
+    read, exactly as the batch summary combines its per-card aggregate.
+    """
     lines = read_loan_stream(spark, source, max_files_per_trigger)
-    loans = _typed_stream(lines)
-    named = keyed.named_customers(customers)
-    joined = loans.join(named, loans["book_customer_fk"] == named["customer_pk"], "inner")
-    summary = joined.groupBy("customer_pk", "customer_name").agg(
-        F.count("book_pk").cast("long").alias("total_books_borrowed"),
-        F.min("book_checkout_date").alias("first_checkout_date"),
-        F.max("book_returned_date").alias("last_return_date"),
-    )
-    return update_changelog(summary, stream_dir(spark, "books_per_customer", source, base), ["customer_pk", "customer_name"])
+    loans = _typed_stream(lines).where(F.col("book_customer_fk").isNotNull())
+    per_card = keyed.loans_per_card(loans)
+    latest = update_changelog(per_card, stream_dir(spark, "loans_per_card", source, base), ["book_customer_fk"])
+    return keyed.summarise_cards(latest, customers)
 
 
 def frequent_borrowers_stream(
