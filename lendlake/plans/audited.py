@@ -124,18 +124,20 @@ def run_audited_job(
     to_sql: bool = False,
     to_csv: bool = False,
     detail_table: str = DETAIL_TABLE,
+    hot_card_rows: int | None = None,
 ) -> AuditedRun:
     """Build the joined detail, save it to the selected sinks and write the audit log.
 
     Selecting neither sink means both.  The CSV copy goes to
     ``<output_dir>/<detail_table>`` and the log to ``<output_dir>/audit_log``;
-    both are overwritten, so a rerun replaces its outputs.
+    both are overwritten, so a rerun replaces its outputs.  ``hot_card_rows``
+    salts the join for cards with at least that many loans.
     """
     spark = loans_raw.sparkSession
     loans = keyed.load_clean_loans(loans_raw)
     customers = keyed.load_clean_customers(customers_raw)
     detail = keyed.join_customers(
-        keyed.enrich_loans(keyed.type_loans(loans.table)), keyed.type_customers(customers.table)
+        keyed.enrich_loans(keyed.type_loans(loans.table)), keyed.type_customers(customers.table), hot_card_rows
     )
     csv_path = posixpath.join(output_dir, detail_table)
     result = multi_sink(detail, detail_table, csv_path, to_sql=to_sql, to_csv=to_csv, raise_on_error=False)
