@@ -73,9 +73,19 @@ def read_loan_stream(spark: SparkSession, source: StreamSource, max_files_per_tr
     return reader.load(source.folder)
 
 
-def stream_dir(spark: SparkSession, job: str, source: StreamSource, base: str | None = None) -> str:
-    """Stable folder of one job over one source: ``checkpoint/`` and ``output/`` live there."""
-    return posixpath.join(base or posixpath.join(work_dir(spark), "streams"), job, source.identity)
+def stream_dir(
+    spark: SparkSession, job: str, source: StreamSource, base: str | None = None, schema: T.StructType | None = None
+) -> str:
+    """Stable folder of one job over one source: ``checkpoint/`` and ``output/`` live there.
+
+    The folder is named after the source and, when given, the schema of the
+    rows the stream writes, so a changed job starts a fresh checkpoint instead
+    of resuming state it cannot read.
+    """
+    identity = source.identity
+    if schema is not None:
+        identity += "-" + hashlib.sha1(schema.json().encode()).hexdigest()[:8]
+    return posixpath.join(base or posixpath.join(work_dir(spark), "streams"), job, identity)
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -122,7 +132,8 @@ def loans_enriched_stream(
 ) -> DataFrame:
     """Typed, enriched loans appended as lines arrive; returns the output table."""
     lines = read_loan_stream(spark, source, max_files_per_trigger)
-    return append_to_folder(keyed.enrich_loans(_typed_stream(lines)), stream_dir(spark, "loans_enriched", source, base))
+    enriched = keyed.enrich_loans(_typed_stream(lines))
+    return append_to_folder(enriched, stream_dir(spark, "loans_enriched", source, base, enriched.schema))
 
 
 def books_with_customers_stream(
@@ -135,7 +146,7 @@ def books_with_customers_stream(
     """Arriving loans enriched and left-joined to the fixed customer table ``customers``."""
     lines = read_loan_stream(spark, source, max_files_per_trigger)
     detail = keyed.join_customers(keyed.enrich_loans(_typed_stream(lines)), customers)
-    return append_to_folder(detail, stream_dir(spark, "books_with_customers", source, base))
+    return append_to_folder(detail, stream_dir(spark, "books_with_customers", source, base, detail.schema))
 
 
 def books_per_customer_stream(
@@ -155,7 +166,8 @@ def books_per_customer_stream(
     lines = read_loan_stream(spark, source, max_files_per_trigger)
     loans = _typed_stream(lines).where(F.col("book_customer_fk").isNotNull())
     per_card = keyed.loans_per_card(loans)
-    latest = update_changelog(per_card, stream_dir(spark, "loans_per_card", source, base), ["book_customer_fk"])
+    folder = stream_dir(spark, "loans_per_card", source, base, per_card.schema)
+    latest = update_changelog(per_card, folder, ["book_customer_fk"])
     return keyed.summarise_cards(latest, customers)
 
 
@@ -179,7 +191,7 @@ def incomplete_loan_rows_stream(
     lines = read_loan_stream(spark, source, max_files_per_trigger)
     cols = list(LOAN_COLUMNS)
     quarantined = lines.where(any_missing(lines, cols)).withColumn("missing_columns", missing_columns(lines, cols))
-    return append_to_folder(quarantined, stream_dir(spark, "incomplete_loan_rows", source, base))
+    return append_to_folder(quarantined, stream_dir(spark, "incomplete_loan_rows", source, base, quarantined.schema))
 
 
 def library_records_stream(
@@ -196,7 +208,7 @@ def library_records_stream(
     """
     lines = read_loan_stream(spark, source, max_files_per_trigger)
     records = strict.library_records(strict.strict_loans(lines), strict.strict_customers(customers_raw))
-    return append_to_folder(records, stream_dir(spark, "library_records", source, base))
+    return append_to_folder(records, stream_dir(spark, "library_records", source, base, records.schema))
 
 
 def load_metrics_stream(
@@ -208,7 +220,7 @@ def load_metrics_stream(
         F.count(F.lit(1)).cast("long").alias("rows_loaded"),
         F.count_if(is_missing(lines, "id")).cast("long").alias("rows_removed"),
     )
-    latest = update_changelog(counts, stream_dir(spark, "load_metrics", source, base), ["table_name"])
+    latest = update_changelog(counts, stream_dir(spark, "load_metrics", source, base, counts.schema), ["table_name"])
     return latest.select(
         "table_name",
         "rows_loaded",
@@ -225,7 +237,8 @@ def duplicate_loan_ids_stream(
     lines = read_loan_stream(spark, source, max_files_per_trigger)
     clean = keyed.load_clean_loans(lines).table
     counts = clean.groupBy(keyed.integer_key("id").alias("loan_id")).agg(F.count(F.lit(1)).cast("long").alias("occurrences"))
-    latest = update_changelog(counts, stream_dir(spark, "duplicate_loan_ids", source, base), ["loan_id"])
+    folder = stream_dir(spark, "duplicate_loan_ids", source, base, counts.schema)
+    latest = update_changelog(counts, folder, ["loan_id"])
     return latest.where(F.col("occurrences") >= 2)
 
 
