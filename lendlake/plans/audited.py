@@ -110,6 +110,7 @@ def sink_entries(spark: SparkSession, result: SinkResult, table_name: str, first
 
 @dataclass
 class AuditedRun:
+    """Outputs of one audited run: the saved detail, the audit log read back, and what each sink did."""
     detail: DataFrame
     log: DataFrame
     sinks: SinkResult

@@ -24,6 +24,7 @@ def nulled(x: str) -> str:
 
 
 def strip_ws(x: str) -> str:
+    """SQL text with leading and trailing white space of any kind removed."""
     return f"regexp_replace({x}, '^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$', '', 'g')"
 
 
@@ -67,6 +68,7 @@ def _period_token(x: str) -> str:
 
 
 def period_days(x: str) -> str:
+    """SQL days of a loan-period text (null when it names no unit or has no integer first token)."""
     t, tok = _period_text(x), _period_token(x)
     number = f"(CASE WHEN regexp_full_match({tok}, '[+-]?[0-9]+') THEN TRY_CAST({tok} AS BIGINT) END)"
     return (
@@ -76,6 +78,7 @@ def period_days(x: str) -> str:
 
 
 def period_error(x: str) -> str:
+    """SQL test: the period text names weeks or days but its first token is not an integer."""
     t, tok = _period_text(x), _period_token(x)
     return (
         f"coalesce((contains({t}, 'week') OR contains({t}, 'day')) "
@@ -88,6 +91,7 @@ CUSTOMER_COLUMNS = ["customer_id", "customer_name"]
 
 
 def nulled_select(table: str, columns: list[str]) -> str:
+    """SELECT of ``columns`` from ``table`` with missing-value tokens as null."""
     return "SELECT " + ", ".join(f"{nulled(c)} AS {c}" for c in columns) + f" FROM {table}"
 
 

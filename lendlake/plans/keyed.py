@@ -105,10 +105,12 @@ def load_clean_csv(spark: SparkSession, path: str, key: str, integer_keys: bool
 
 
 def load_clean_loans(raw: DataFrame) -> KeyedLoad:
+    """The keyed load of the loans export, keyed on ``id`` compared as whole numbers."""
     return load_clean(raw, "id", integer_key("id"))
 
 
 def load_clean_customers(raw: DataFrame) -> KeyedLoad:
+    """The keyed load of the customer export, keyed on ``customer_id`` compared as whole numbers."""
     return load_clean(raw, "customer_id", integer_key("customer_id"))
 
 
@@ -175,6 +177,7 @@ def join_customers(
 
 
 def named_customers(customers: DataFrame) -> DataFrame:
+    """Typed customers with both a card number and a name: the ones a summary can name."""
     return customers.where(F.col("customer_pk").isNotNull() & F.col("customer_name").isNotNull())
 
 
@@ -305,14 +308,17 @@ def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six typed columns of the loans export in ``data_dir``."""
     return type_loans(load_clean_loans(_loans(spark, data_dir)).table)
 
 
 def enriched_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed loans of ``data_dir`` with allowed days, duration and flags."""
     return enrich_loans(typed_loans(spark, data_dir))
 
 
 def typed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed customers of ``data_dir``."""
     return type_customers(load_clean_customers(_customers(spark, data_dir)).table)
 
 

@@ -53,18 +53,22 @@ def flagged_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_loan_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan rows whose id (as a whole number) occurs more than once, every occurrence."""
     return keyed.load_clean_loans(read_text_export(spark, data_dir, keyed.LOANS)).duplicates
 
 
 def duplicate_customer_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer rows whose card number occurs more than once: the cards that multiply loans in the join."""
     return keyed.load_clean_customers(read_text_export(spark, data_dir, keyed.CUSTOMERS)).duplicates
 
 
 def duplicate_extract_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the loans extract whose id value occurs more than once."""
     return keyed.load_clean_extract(read_export(spark, data_dir, keyed.EXTRACT)).duplicates
 
 
 def surplus_keys(raw: DataFrame, key: str, table_name: str) -> DataFrame:
+    """One row: rows with a key minus distinct keys, for a raw export and its key column."""
     clean = drop_null_keys(null_missing_values(raw), key)
     return ops.duplicate_key_count(clean, _key_value(clean, key), table_name)
 

@@ -120,17 +120,20 @@ def key_fanout(customers: DataFrame, loans: DataFrame) -> DataFrame:
 
 
 def load_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows loaded, kept and removed per export under the keyed and the strict rules."""
     parts = [load_balance(read_text_export(spark, data_dir, t), key, t) for t, (key, _) in _EXPORTS.items()]
     return parts[0].unionByName(parts[1])
 
 
 def summary_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the per-customer summary counts exactly the matched, named rows of the joined detail."""
     per_card = keyed.loans_per_card(keyed.typed_loans(spark, data_dir))
     customers = keyed.typed_customers(spark, data_dir)
     return summary_balance(detail_counts(per_card, customers), keyed.summarise_cards(per_card, customers))
 
 
 def customer_key_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card numbers listed more than once and the extra joined rows they cause."""
     return key_fanout(keyed.typed_customers(spark, data_dir), keyed.typed_loans(spark, data_dir))
 
 

@@ -110,14 +110,17 @@ def quarantine_rows(raw: DataFrame, columns: Sequence[str] | None = None) -> Dat
 
 
 def strict_loans_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strict job's typed loans from the loans export in ``data_dir``."""
     return strict_loans(read_text_export(spark, data_dir, "loan_export"))
 
 
 def strict_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strict job's complete, typed customers."""
     return strict_customers(read_text_export(spark, data_dir, "customer_export"))
 
 
 def library_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strict job's output: strict loans with their customer's name or 'Unknown Customer'."""
     records, _ = run_strict_job(
         read_text_export(spark, data_dir, "loan_export"), read_text_export(spark, data_dir, "customer_export")
     )

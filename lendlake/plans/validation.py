@@ -108,38 +108,47 @@ def invalid_id_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loan_period_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct loan-period text with its days, its row count and whether it fails to parse."""
     return period_days_table(keyed.typed_loans(spark, data_dir))
 
 
 def period_parse_errors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Period texts whose first token is not an integer; none means the raise mode would not fail."""
     return loan_period_days_job(spark, data_dir).where("parse_error").select("period_text", "rows")
 
 
 def date_text_parse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct checkout text parsed by the keyed and by the strict rule, to show where they differ."""
     return checkout_text_parse(null_missing_values(read_text_export(spark, data_dir, keyed.LOANS)))
 
 
 def invalid_checkout_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed loan rows whose checkout text is present but not a real date."""
     return invalid_checkouts(keyed.load_clean_loans(read_text_export(spark, data_dir, keyed.LOANS)).table)
 
 
 def orphan_loans_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched loans whose card number is missing or names no customer."""
     return orphans(keyed.enriched_loans(spark, data_dir), keyed.typed_customers(spark, data_dir))
 
 
 def returned_before_checkout_loans_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched loans returned before their checkout date, for correction."""
     return keyed.enriched_loans(spark, data_dir).where("returned_before_checkout")
 
 
 def overdue_loans_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched loans returned later than their allowed period."""
     return keyed.enriched_loans(spark, data_dir).where("returned_overdue")
 
 
 def overdue_per_customer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per named customer: loans, overdue loans and loans returned before checkout."""
     return flag_counts_per_customer(keyed.enriched_loans(spark, data_dir), keyed.typed_customers(spark, data_dir))
 
 
 def invalid_id_texts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Present id and card texts that are not whole numbers, which would stop the typing steps."""
     return invalid_id_table(spark, data_dir)
 
 

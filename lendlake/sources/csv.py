@@ -33,6 +33,7 @@ def header_names(spark: SparkSession, path: str, multi_line: bool = False) -> li
 
 
 def text_schema(columns: list[str]) -> T.StructType:
+    """A schema of nullable text columns with the given names."""
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
 
 

@@ -246,34 +246,42 @@ def duplicate_loan_ids_stream(
 
 
 def loans_enriched_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``loans_enriched_stream`` over the loans export of ``data_dir``."""
     return loans_enriched_stream(spark, export_source(data_dir))
 
 
 def books_with_customers_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``books_with_customers_stream`` with the typed customers of ``data_dir``."""
     return books_with_customers_stream(spark, export_source(data_dir), keyed.typed_customers(spark, data_dir))
 
 
 def books_per_customer_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``books_per_customer_stream`` with the typed customers of ``data_dir``."""
     return books_per_customer_stream(spark, export_source(data_dir), keyed.typed_customers(spark, data_dir))
 
 
 def frequent_borrowers_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``frequent_borrowers_stream`` (more than two loans) over ``data_dir``."""
     return frequent_borrowers_stream(spark, export_source(data_dir), keyed.typed_customers(spark, data_dir))
 
 
 def incomplete_loan_rows_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``incomplete_loan_rows_stream`` over the loans export of ``data_dir``."""
     return incomplete_loan_rows_stream(spark, export_source(data_dir))
 
 
 def library_records_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``library_records_stream`` with the customer export of ``data_dir``."""
     return library_records_stream(spark, export_source(data_dir), read_text_export(spark, data_dir, keyed.CUSTOMERS))
 
 
 def load_metrics_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``load_metrics_stream`` over the loans export of ``data_dir``."""
     return load_metrics_stream(spark, export_source(data_dir))
 
 
 def duplicate_loan_ids_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``duplicate_loan_ids_stream`` over the loans export of ``data_dir``."""
     return duplicate_loan_ids_stream(spark, export_source(data_dir))
 
 
