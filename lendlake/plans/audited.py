@@ -26,7 +26,7 @@ from lendlake.plans import duckdb_sql as q
 from lendlake.plans import keyed
 from lendlake.sources.csv import read_csv_copy, write_csv
 from lendlake.sources.sinks import SinkResult, multi_sink
-from lendlake.sources.tables import read_table, read_text_export, work_dir
+from lendlake.sources.tables import job_dir, read_table, read_text_export
 
 DETAIL_TABLE = "books_with_customer"
 LOAD = "load_and_clean_csv"
@@ -156,8 +156,8 @@ def run_audited_job(
     return AuditedRun(saved, read_csv_copy(spark, log_path, AUDIT_SCHEMA), result)
 
 
-def _output_dir(spark: SparkSession, output_dir: str | None) -> str:
-    return output_dir or posixpath.join(work_dir(spark), "audited_run")
+def _output_dir(spark: SparkSession, output_dir: str | None, data_dir: str) -> str:
+    return output_dir or job_dir(spark, "audited_run", data_dir)
 
 
 def audited_run_job(
@@ -167,7 +167,7 @@ def audited_run_job(
     run = run_audited_job(
         read_text_export(spark, data_dir, keyed.LOANS),
         read_text_export(spark, data_dir, keyed.CUSTOMERS),
-        _output_dir(spark, output_dir),
+        _output_dir(spark, output_dir, data_dir),
         to_sql=to_sql,
         to_csv=to_csv,
     )
@@ -181,7 +181,7 @@ def audit_log_job(
     run = run_audited_job(
         read_text_export(spark, data_dir, keyed.LOANS),
         read_text_export(spark, data_dir, keyed.CUSTOMERS),
-        _output_dir(spark, output_dir),
+        _output_dir(spark, output_dir, data_dir),
         to_sql=to_sql,
         to_csv=to_csv,
     )

@@ -34,7 +34,7 @@ from lendlake.operators.quality import duplicate_key_rows
 from lendlake.plans import duckdb_sql as q
 from lendlake.sources.csv import csv_scan, read_csv_copy
 from lendlake.sources.sinks import multi_sink
-from lendlake.sources.tables import read_export, read_table, read_text_export, save_table, sql_read_back, work_dir
+from lendlake.sources.tables import job_dir, read_export, read_table, read_text_export, save_table, sql_read_back
 
 log = logging.getLogger(__name__)
 
@@ -383,7 +383,7 @@ def customer_summary_export_job(
     job fails if any failed.  Returns the table read back, or the CSV copy
     when only CSV is chosen.
     """
-    path = csv_path or posixpath.join(work_dir(spark), "exports", "books_per_customer_csv")
+    path = csv_path or posixpath.join(job_dir(spark, "exports", data_dir), "books_per_customer_csv")
     result = multi_sink(books_per_customer(spark, data_dir), SUMMARY_TABLE, path, to_sql=to_sql, to_csv=to_csv)
     if "sql" in result.written:
         return read_table(spark, SUMMARY_TABLE)

@@ -31,7 +31,7 @@ from lendlake.operators.cleaning import (
 from lendlake.operators.joins import left_join_default
 from lendlake.plans import duckdb_sql as q
 from lendlake.sources.sinks import save_jdbc
-from lendlake.sources.tables import read_text_export, work_dir
+from lendlake.sources.tables import job_dir, read_text_export
 
 LOAN_COLUMNS = ("id", "books", "book_checkout", "book_returned", "days_allowed_to_borrow", "customer_id")
 CUSTOMER_COLUMNS = ("customer_id", "customer_name")
@@ -144,7 +144,7 @@ def drop_incomplete_rows_job(spark: SparkSession, data_dir: str, columns: Sequen
 def incomplete_loan_rows_job(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Write the loan rows the strict job drops to a quarantine folder and read them back."""
     raw = read_text_export(spark, data_dir, "loan_export")
-    path = quarantine_dir or posixpath.join(work_dir(spark), "quarantine", "loan_export")
+    path = quarantine_dir or posixpath.join(job_dir(spark, "quarantine", data_dir), "loan_export")
     quarantine_rows(raw, list(LOAN_COLUMNS)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -59,6 +60,16 @@ def work_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Output folder of ``job`` run over the inputs in ``data_dir``, under the work folder.
+
+    Keyed by the input folder, so runs over different inputs never share or
+    overwrite each other's outputs.
+    """
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return posixpath.join(work_dir(spark), job, tag)
+
+
 def table_location(spark: SparkSession, name: str) -> str:
     """Folder that holds the data of table ``name``.
 
