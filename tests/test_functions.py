@@ -13,6 +13,8 @@ from lendlake.functions.text import MISSING_TOKENS
 
 from conftest import runs_python
 
+# Names, titles, card numbers and dates in these tests are made up for the tests.
+
 
 def one_col(spark, values, dtype="string"):
     return spark.createDataFrame([(v,) for v in values], f"v {dtype}")

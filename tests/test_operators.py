@@ -12,6 +12,8 @@ from lendlake.plans import keyed, reconciliation
 
 from conftest import plan_text
 
+# Names, titles, card numbers and dates in these tests are made up for the tests.
+
 
 def test_normalize_headers_like_the_keyed_load(spark):
     df = spark.createDataFrame([(1, "a", 2)], ["  ID ", " Book  Title", "Customer ID"])

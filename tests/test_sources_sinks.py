@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 from lendlake.sources import csv as csvio
 from lendlake.sources import sinks, tables
 
+# Names, titles, card numbers and dates in these tests are made up for the tests.
+
 
 def fresh_dir(scratch: str) -> str:
     return tempfile.mkdtemp(dir=scratch)
