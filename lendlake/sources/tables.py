@@ -109,3 +109,32 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 def sql_read_back(spark: SparkSession, sql: str) -> DataFrame:
     """Run SQL over stored tables; filters and projections reach the table scan."""
     return spark.sql(sql)
+
+
+def read_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict[str, str] | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """A table (or a parenthesised query) of a JDBC database as a DataFrame.
+
+    Filters and column selections on the result are pushed to the database.
+    With ``partition_column`` and its bounds the read is split into
+    ``num_partitions`` range queries, so a large table is not read by one task.
+    """
+    if partition_column is not None:
+        return spark.read.jdbc(
+            url,
+            table,
+            column=partition_column,
+            lowerBound=lower_bound,
+            upperBound=upper_bound,
+            numPartitions=num_partitions,
+            properties=dict(properties or {}),
+        )
+    return spark.read.jdbc(url, table, properties=dict(properties or {}))
