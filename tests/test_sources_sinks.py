@@ -140,3 +140,12 @@ def test_csv_scan_reads_quoted_line_breaks_when_asked(spark, scratch):
     write_text(os.path.join(folder, "m.csv"), 'id,books\n1,"Two\nlines"\n2,One\n')
     rows = sorted(csvio.csv_scan(spark, folder, multi_line=True).collect())
     assert [tuple(r) for r in rows] == [("1", "Two\nlines"), ("2", "One")]
+
+
+def test_jdbc_errors_propagate(spark):
+    df = spark.createDataFrame([(1,)], "k long")
+    # A made-up URL with no driver behind it: both calls fail before any connection is made.
+    with pytest.raises(Exception):
+        sinks.save_jdbc(df, "jdbc:lendlake-none://nowhere/library", "records", {"user": "test"})
+    with pytest.raises(Exception):
+        tables.read_jdbc(spark, "jdbc:lendlake-none://nowhere/library", "records").collect()
