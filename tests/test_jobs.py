@@ -166,3 +166,14 @@ def test_sql_only_export_saves_the_table(spark, sf001):
     got = keyed.customer_summary_export_job(spark, sf001, to_sql=True)
     assert_same(got, keyed.BOOKS_PER_CUSTOMER_SQL, sf001)
     assert_same(spark.table(keyed.SUMMARY_TABLE), keyed.BOOKS_PER_CUSTOMER_SQL, sf001)
+
+
+def test_distinct_key_estimate_is_within_two_percent_of_exact(spark, sf001, odd):
+    for folder in (sf001, odd):
+        exact = {r.table_name: r for r in quality.duplicate_key_count_job(spark, folder).collect()}
+        metrics = {r.table_name: r for r in quality.load_metrics_job(spark, folder).collect()}
+        for r in quality.approx_duplicate_key_count_job(spark, folder).collect():
+            assert r.rows_kept == metrics[r.table_name].rows_kept
+            distinct = r.rows_kept - exact[r.table_name].surplus_rows
+            assert abs(r.distinct_keys_estimate - distinct) <= 0.02 * distinct
+            assert r.distinct_keys_estimate <= r.rows_kept
