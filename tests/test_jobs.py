@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from lendlake.plans import audited, keyed, quality, reconciliation, storage, strict, validation
+from lendlake.plans import audited, keyed, quality, reconciliation, reports, storage, strict, validation
 
 from conftest import assert_same, data_dir, duck_rows, plan_text, rows_of, runs_python
 
@@ -47,6 +47,8 @@ JOBS = {
     ),
     "overdue_loans": (validation.overdue_loans_job, validation.OVERDUE_LOANS_SQL),
     "overdue_per_customer": (validation.overdue_per_customer_job, validation.OVERDUE_PER_CUSTOMER_SQL),
+    "loans_per_month": (reports.loans_per_month_job, reports.LOANS_PER_MONTH_SQL),
+    "customer_name_variants": (reports.customer_name_variants_job, reports.CUSTOMER_NAME_VARIANTS_SQL),
     "drop_incomplete_rows": (strict.drop_incomplete_rows_job, strict.DROP_INCOMPLETE_ROWS_SQL),
     "incomplete_loan_rows": (strict.incomplete_loan_rows_job, strict.INCOMPLETE_LOAN_ROWS_SQL),
     "keyed_strict_difference": (strict.keyed_strict_difference_job, strict.KEYED_STRICT_DIFFERENCE_SQL),
@@ -69,7 +71,16 @@ def test_job_matches_duckdb_sql_on_smallest_tables(spark, sf001, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["books_with_customers", "books_per_customer", "audit_log", "library_records", "duplicate_loan_ids", "missing_value_counts"],
+    [
+        "books_with_customers",
+        "books_per_customer",
+        "audit_log",
+        "library_records",
+        "duplicate_loan_ids",
+        "missing_value_counts",
+        "loans_per_month",
+        "customer_name_variants",
+    ],
 )
 def test_job_matches_duckdb_sql_on_odd_tables(spark, odd, name):
     job, sql = JOBS[name]

@@ -193,3 +193,14 @@ def test_salted_join_equals_the_plain_join_on_a_hot_card(spark):
     plain = joins.left_join_fk(loans, customers, "book_customer_fk", "customer_pk")
     assert salted.columns == plain.columns
     assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+
+
+def test_name_variants_ignore_case_and_spaces_only(spark):
+    from lendlake.plans import reports
+
+    customers = spark.createDataFrame(
+        [(1, "Ann Lee"), (1, "ann  lee "), (2, "Bo"), (2, "Cy"), (3, "\tDee\u00a0"), (3, "Dee"), (4, None), (4, "Eve")],
+        "customer_pk long, customer_name string",
+    )
+    got = {r.customer_pk: (r.listings, r.distinct_names, r.distinct_comparable_names) for r in reports.name_variants(customers).collect()}
+    assert got == {1: (2, 2, 1), 3: (2, 2, 1)}
