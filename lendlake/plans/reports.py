@@ -37,19 +37,21 @@ def comparable_name(c: str) -> F.Column:
 
 
 def name_variants(customers: DataFrame) -> DataFrame:
-    """Card numbers whose names differ only in case or white space.
+    """Names written in more than one way, compared case- and space-insensitively.
 
-    Per card with a name: the distinct names as written, and the distinct
-    names once compared case- and space-insensitively; a card is listed when
-    the first is larger, meaning some of its spellings are the same name.
+    One row per comparable name (lower-cased, white space trimmed and inner
+    runs made one space) that appears under two or more spellings among the
+    named customers: the spellings, the distinct card numbers using them and
+    the listings.  Spellings that are the same name usually mean one person
+    entered twice, or a card whose rows should be merged before the join.
     """
     named = customers.where(F.col("customer_pk").isNotNull() & F.col("customer_name").isNotNull())
-    per_card = named.groupBy("customer_pk").agg(
+    per_name = named.groupBy(comparable_name("customer_name").alias("comparable_name")).agg(
+        F.count_distinct("customer_name").cast("long").alias("spellings"),
+        F.count_distinct("customer_pk").cast("long").alias("cards"),
         F.count(F.lit(1)).cast("long").alias("listings"),
-        F.count_distinct("customer_name").cast("long").alias("distinct_names"),
-        F.count_distinct(comparable_name("customer_name")).cast("long").alias("distinct_comparable_names"),
     )
-    return per_card.where(F.col("distinct_names") > F.col("distinct_comparable_names"))
+    return per_name.where(F.col("spellings") > 1)
 
 
 def loans_per_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,7 @@ def loans_per_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_name_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cards of the customer export in ``data_dir`` listed under spellings of one name."""
+    """Names of the customer export in ``data_dir`` written in more than one way."""
     return name_variants(keyed.typed_customers(spark, data_dir))
 
 
@@ -82,9 +84,10 @@ CUSTOMER_NAME_VARIANTS_SQL = (
     _WITH
     + f"""
 SELECT * FROM (
-  SELECT customer_pk, CAST(count(*) AS BIGINT) AS listings,
-         CAST(count(DISTINCT customer_name) AS BIGINT) AS distinct_names,
-         CAST(count(DISTINCT {_COMPARABLE}) AS BIGINT) AS distinct_comparable_names
-  FROM customers_typed WHERE customer_pk IS NOT NULL AND customer_name IS NOT NULL GROUP BY customer_pk)
-WHERE distinct_names > distinct_comparable_names"""
+  SELECT {_COMPARABLE} AS comparable_name,
+         CAST(count(DISTINCT customer_name) AS BIGINT) AS spellings,
+         CAST(count(DISTINCT customer_pk) AS BIGINT) AS cards,
+         CAST(count(*) AS BIGINT) AS listings
+  FROM customers_typed WHERE customer_pk IS NOT NULL AND customer_name IS NOT NULL GROUP BY 1)
+WHERE spellings > 1"""
 )

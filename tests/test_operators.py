@@ -199,8 +199,8 @@ def test_name_variants_ignore_case_and_spaces_only(spark):
     from lendlake.plans import reports
 
     customers = spark.createDataFrame(
-        [(1, "Ann Lee"), (1, "ann  lee "), (2, "Bo"), (2, "Cy"), (3, "\tDee\u00a0"), (3, "Dee"), (4, None), (4, "Eve")],
+        [(1, "Ann Lee"), (2, "ann  lee "), (2, "Ann Lee"), (3, "Bo"), (4, "\tDee\u00a0"), (4, "Dee"), (5, None), (6, "Cy")],
         "customer_pk long, customer_name string",
     )
-    got = {r.customer_pk: (r.listings, r.distinct_names, r.distinct_comparable_names) for r in reports.name_variants(customers).collect()}
-    assert got == {1: (2, 2, 1), 3: (2, 2, 1)}
+    got = {r.comparable_name: (r.spellings, r.cards, r.listings) for r in reports.name_variants(customers).collect()}
+    assert got == {"ann lee": (2, 2, 3), "dee": (2, 1, 2)}
