@@ -84,12 +84,15 @@ def table_location(spark: SparkSession, name: str) -> str:
     return posixpath.join(warehouse, parts[-1])
 
 
-def save_table(df: DataFrame, name: str, mode: str = "replace") -> int:
+def save_table(df: DataFrame, name: str, mode: str = "replace", partition_by: list[str] | None = None) -> int:
     """Save ``df`` as the catalog table ``name`` and return the rows written.
 
     ``mode`` is ``replace`` (default), ``append`` or ``fail``; ``fail`` raises
     if the table exists, leaving it untouched.  Errors propagate.  The row
     count is observed during the write, so it costs no second pass.
+    ``partition_by`` lays the table out in folders by those columns (for
+    instance a checkout month), so later reads that filter on them skip the
+    other folders.
     """
     spark = df.sparkSession
     write_mode = SAVE_MODES[mode]
@@ -97,7 +100,10 @@ def save_table(df: DataFrame, name: str, mode: str = "replace") -> int:
         raise FileExistsError(f"table {name} already exists")
     observed = Observation(f"save_{name}_{uuid.uuid4().hex}")
     counted = df.observe(observed, F.count(F.lit(1)).alias("rows"))
-    counted.write.mode(write_mode).format("parquet").option("path", table_location(spark, name)).saveAsTable(name)
+    writer = counted.write.mode(write_mode).format("parquet").option("path", table_location(spark, name))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(name)
     return int(observed.get.get("rows", 0))
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 from lendlake.sources import csv as csvio
 from lendlake.sources import sinks, tables
 
+from conftest import plan_text
+
 # Names, titles, card numbers and dates in these tests are made up for the tests.
 
 
@@ -149,3 +151,11 @@ def test_jdbc_errors_propagate(spark):
         sinks.save_jdbc(df, "jdbc:lendlake-none://nowhere/library", "records", {"user": "test"})
     with pytest.raises(Exception):
         tables.read_jdbc(spark, "jdbc:lendlake-none://nowhere/library", "records").collect()
+
+
+def test_partitioned_table_prunes_folders_on_read(spark):
+    df = spark.createDataFrame([(1, "2021-01"), (2, "2021-02"), (3, "2021-02")], "k long, month string")
+    assert tables.save_table(df, "partitioned_t", partition_by=["month"]) == 3
+    back = spark.table("partitioned_t").where("month = '2021-02'")
+    assert sorted(r.k for r in back.collect()) == [2, 3]
+    assert "PartitionFilters: [isnotnull(month" in plan_text(back)
