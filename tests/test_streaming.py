@@ -99,3 +99,14 @@ def test_strict_stream_and_quarantine_account_for_every_line(spark, sf001, scrat
     quarantined = jobs.incomplete_loan_rows_stream(spark, source, base=base).count()
     complete = strict.strict_loans_job(spark, sf001).count()
     assert complete + quarantined == spark.read.parquet(f"{sf001}/loan_export.parquet").count()
+
+
+def test_streams_read_csv_exports(spark, sf001, scratch):
+    from lendlake.sources.csv import write_csv
+
+    folder = tempfile.mkdtemp(dir=scratch, prefix="csv-arrivals-")
+    write_csv(spark.read.parquet(f"{sf001}/loan_export.parquet").repartition(3), folder, quote_all=True)
+    source = jobs.StreamSource(folder, pattern="*.csv", file_format="csv")
+    base = tempfile.mkdtemp(dir=scratch)
+    out = jobs.loans_enriched_stream(spark, source, base=base, max_files_per_trigger=1)
+    assert_same(out, keyed.LOANS_ENRICHED_SQL, sf001)
