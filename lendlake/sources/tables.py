@@ -84,7 +84,13 @@ def table_location(spark: SparkSession, name: str) -> str:
     return posixpath.join(warehouse, parts[-1])
 
 
-def save_table(df: DataFrame, name: str, mode: str = "replace", partition_by: list[str] | None = None) -> int:
+def save_table(
+    df: DataFrame,
+    name: str,
+    mode: str = "replace",
+    partition_by: list[str] | None = None,
+    bucket_by: tuple[int, str] | None = None,
+) -> int:
     """Save ``df`` as the catalog table ``name`` and return the rows written.
 
     ``mode`` is ``replace`` (default), ``append`` or ``fail``; ``fail`` raises
@@ -92,7 +98,9 @@ def save_table(df: DataFrame, name: str, mode: str = "replace", partition_by: li
     count is observed during the write, so it costs no second pass.
     ``partition_by`` lays the table out in folders by those columns (for
     instance a checkout month), so later reads that filter on them skip the
-    other folders.
+    other folders.  ``bucket_by=(n, column)`` hashes rows into ``n`` buckets
+    by ``column``, so later joins and groupings on it need no shuffle of
+    this table.
     """
     spark = df.sparkSession
     write_mode = SAVE_MODES[mode]
@@ -103,6 +111,8 @@ def save_table(df: DataFrame, name: str, mode: str = "replace", partition_by: li
     writer = counted.write.mode(write_mode).format("parquet").option("path", table_location(spark, name))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if bucket_by:
+        writer = writer.bucketBy(bucket_by[0], bucket_by[1]).sortBy(bucket_by[1])
     writer.saveAsTable(name)
     return int(observed.get.get("rows", 0))
 

@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 from lendlake.operators.cleaning import any_missing, is_missing, missing_columns
 from lendlake.plans import keyed, strict
 from lendlake.plans.strict import LOAN_COLUMNS
-from lendlake.sources.tables import export_path, read_text_export, work_dir
+from lendlake.sources.tables import export_path, read_text_export, save_table, work_dir
 
 LOAN_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in LOAN_COLUMNS])
 
@@ -250,9 +250,24 @@ def loans_enriched_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return loans_enriched_stream(spark, export_source(data_dir))
 
 
+def customers_by_card(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
+    """The typed customers of ``data_dir`` saved once as a table bucketed by card number.
+
+    A stream-static join reads its static side in every micro-batch; reading
+    this table skips the typing, and when the join is not broadcast the
+    customer side arrives already partitioned by card, so only the batch's
+    loans are shuffled.  ``buckets`` defaults to the session's shuffle
+    partitions, the number the batch side is shuffled into.
+    """
+    name = "customers_by_card_" + export_source(data_dir, keyed.CUSTOMERS).identity
+    count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    save_table(keyed.typed_customers(spark, data_dir), name, bucket_by=(count, "customer_pk"))
+    return spark.table(name)
+
+
 def books_with_customers_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``books_with_customers_stream`` with the typed customers of ``data_dir``."""
-    return books_with_customers_stream(spark, export_source(data_dir), keyed.typed_customers(spark, data_dir))
+    return books_with_customers_stream(spark, export_source(data_dir), customers_by_card(spark, data_dir))
 
 
 def books_per_customer_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:

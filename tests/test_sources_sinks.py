@@ -159,3 +159,14 @@ def test_partitioned_table_prunes_folders_on_read(spark):
     back = spark.table("partitioned_t").where("month = '2021-02'")
     assert sorted(r.k for r in back.collect()) == [2, 3]
     assert "PartitionFilters: [isnotnull(month" in plan_text(back)
+
+
+def test_bucketed_table_joins_without_shuffling_it(spark):
+    df = spark.range(200).selectExpr("id AS k", "CAST(id AS STRING) AS v")
+    tables.save_table(df, "bucketed_t", bucket_by=(4, "k"))
+    other = spark.range(50).selectExpr("id * 2 AS k")
+    joined = other.hint("shuffle_merge").join(spark.table("bucketed_t"), "k")
+    plan = plan_text(joined)
+    assert "Bucketed: true" in plan
+    assert plan.count("Arguments: hashpartitioning(") == 1
+    assert joined.count() == 50
