@@ -188,3 +188,21 @@ def test_distinct_key_estimate_is_within_two_percent_of_exact(spark, sf001, odd)
             distinct = r.rows_kept - exact[r.table_name].surplus_rows
             assert abs(r.distinct_keys_estimate - distinct) <= 0.02 * distinct
             assert r.distinct_keys_estimate <= r.rows_kept
+
+
+def test_audited_run_logs_only_successful_sinks_then_fails(spark, sf001, scratch):
+    import os
+
+    import pytest
+
+    from lendlake.operators.audit import AUDIT_SCHEMA
+    from lendlake.sources.csv import read_csv_copy
+
+    loans = spark.read.parquet(f"{sf001}/loan_export.parquet")
+    customers = spark.read.parquet(f"{sf001}/customer_export.parquet")
+    out = f"{scratch}/audited_failing_sql"
+    with pytest.raises(RuntimeError, match="sql"):
+        audited.run_audited_job(loans, customers, out, to_sql=True, to_csv=True, detail_table="not a valid name")
+    log = read_csv_copy(spark, os.path.join(out, "audit_log"), AUDIT_SCHEMA).orderBy("step").collect()
+    assert [r.step for r in log] == list(range(1, 12))
+    assert (log[-1].function_name, log[-1].records_effected) == ("_save_to_csv", keyed.books_with_customers_job(spark, sf001).count())
