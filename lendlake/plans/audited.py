@@ -57,27 +57,41 @@ def _load_entries(first_step: int, name: str) -> list[AuditEntry]:
     ]
 
 
-def _load_aggregates(normalized: DataFrame, key: str) -> list:
+def _load_metrics(normalized: DataFrame, key: str, **per_key_sums) -> DataFrame:
+    """One row of load counts from a single grouping by key value.
+
+    Rows are first counted per key (a missing key forms the null group), with
+    ``per_key_sums`` (name -> expression) summed alongside; the global totals
+    follow from those partial rows: loaded rows, rows without a key, and rows
+    kept minus distinct keys.  This avoids mixing a distinct count with other
+    aggregates, which Spark evaluates by doubling every input row.
+    """
     kept = F.col(key).isNotNull()
-    key_value = F.when(kept, keyed.integer_key(key))
-    return [
-        F.count(F.lit(1)).alias("rows_loaded"),
+    grouped = normalized.groupBy(F.when(kept, keyed.integer_key(key)).alias("__key")).agg(
+        F.count(F.lit(1)).alias("__rows"), *[F.sum(e).alias(n) for n, e in per_key_sums.items()]
+    )
+    with_key = F.col("__key").isNotNull()
+    zero = F.lit(0).cast("long")
+    return grouped.agg(
+        F.coalesce(F.sum("__rows"), zero).alias("rows_loaded"),
         F.lit(len(normalized.columns)).alias("columns_renamed"),
-        F.count_if(~kept).alias("rows_removed"),
-        (F.count(key_value) - F.count_distinct(key_value)).alias("pk_violations"),
-    ]
+        F.coalesce(F.sum(F.when(~with_key, F.col("__rows"))), zero).alias("rows_removed"),
+        (F.coalesce(F.sum(F.when(with_key, F.col("__rows"))), zero) - F.count("__key")).alias("pk_violations"),
+        *[F.coalesce(F.sum(n), zero).alias(n) for n in per_key_sums],
+    )
 
 
 def loan_audit(loans_raw: DataFrame, name: str) -> DataFrame:
-    """Entries 1-4, 9 and 10 from one aggregate over the loans."""
+    """Entries 1-4, 9 and 10 from one grouping of the loans by id."""
     loans = normalize_headers(null_missing_values(loans_raw))
     kept = F.col("id").isNotNull()
     checkout = parse_padded_day_month_year(strip_quotes("book_checkout"))
     returned = parse_day_month_year("book_returned")
-    metrics = loans.agg(
-        *_load_aggregates(loans, "id"),
-        F.sum(F.when(kept, quote_count("book_checkout"))).alias("quotes"),
-        F.count_if(kept & date_order_flag(checkout, returned)).alias("flagged"),
+    metrics = _load_metrics(
+        loans,
+        "id",
+        quotes=F.when(kept, quote_count("book_checkout")),
+        flagged=F.when(kept & date_order_flag(checkout, returned), 1).otherwise(0),
     )
     entries = _load_entries(1, name) + [
         AuditEntry(9, "remove_quotes_from_field", "column book_checkout bad data cleaned", "quotes"),
@@ -92,9 +106,9 @@ def loan_audit(loans_raw: DataFrame, name: str) -> DataFrame:
 
 
 def customer_audit(customers_raw: DataFrame, name: str) -> DataFrame:
-    """Entries 5-8 from one aggregate over the customers."""
+    """Entries 5-8 from one grouping of the customers by card number."""
     customers = normalize_headers(null_missing_values(customers_raw))
-    return audit_entries(customers.agg(*_load_aggregates(customers, "customer_id")), _load_entries(5, name))
+    return audit_entries(_load_metrics(customers, "customer_id"), _load_entries(5, name))
 
 
 def sink_entries(spark: SparkSession, result: SinkResult, table_name: str, first_step: int = 11) -> DataFrame:

@@ -206,3 +206,11 @@ def test_audited_run_logs_only_successful_sinks_then_fails(spark, sf001, scratch
     log = read_csv_copy(spark, os.path.join(out, "audit_log"), AUDIT_SCHEMA).orderBy("step").collect()
     assert [r.step for r in log] == list(range(1, 12))
     assert (log[-1].function_name, log[-1].records_effected) == ("_save_to_csv", keyed.books_with_customers_job(spark, sf001).count())
+
+
+def test_audit_entries_on_empty_inputs_are_zero(spark):
+    cols = "id string, books string, book_checkout string, book_returned string, days_allowed_to_borrow string, customer_id string"
+    loans = spark.createDataFrame([], cols)
+    customers = spark.createDataFrame([], "customer_id string, customer_name string")
+    counts = {r.step: r.records_effected for r in audited.loan_audit(loans, "L").union(audited.customer_audit(customers, "C")).collect()}
+    assert counts == {1: 0, 2: 6, 3: 0, 4: 0, 5: 0, 6: 2, 7: 0, 8: 0, 9: 0, 10: 0}
