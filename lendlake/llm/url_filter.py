@@ -87,9 +87,10 @@ def letter_runs(text: F.Column) -> F.Column:
 
 
 def word_counts(texts: DataFrame, hosts: DataFrame) -> DataFrame:
-    """``word`` and ``n`` over all of ``texts`` (column ``text``), host names split at their own marks, and the unwanted words."""
+    """``word`` and ``n`` over all of ``texts`` (column ``text``), the parts of hyphenated host names, and the unwanted words."""
     words = texts.select(F.explode(letter_runs(F.col("text"))).alias("word"))
-    names = hosts.select(F.explode(letter_runs(F.col("host"))).alias("word"))
+    hyphenated = F.regexp_extract_all("host", F.lit("[a-z]+(?=-)|(?<=-)[a-z]+"), F.lit(0))
+    names = hosts.select(F.explode(hyphenated).alias("word"))
     seeds = hosts.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, UNWANTED_WORDS))).alias("word"))
     all_words = words.unionAll(names).unionAll(seeds)
     return all_words.where(F.length("word").between(2, LONGEST_WORD)).groupBy("word").agg(F.count("word").alias("n"))
@@ -110,7 +111,7 @@ def segment_names(hosts: DataFrame, counts: DataFrame) -> DataFrame:
     total = max(2, counts.agg(F.sum("n")).first()[0] or 0)
 
     @F.udf("array<string>")
-    def split(name: str, lexicon: dict[str, int]) -> list[str]:
+    def split(name, lexicon):
         costs = {word: math.log(total / n) for word, n in lexicon.items()}
         return best_split(name, costs, math.log(total) / 2)
 
