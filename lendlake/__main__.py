@@ -1,6 +1,6 @@
 """Run a library job over CSV export folders.
 
-    python -m lendlake keyed    LOANS_CSV CUSTOMERS_CSV [--threshold 2]
+    python -m lendlake keyed    LOANS_CSV CUSTOMERS_CSV [--threshold 2] [--raise-on-period]
     python -m lendlake strict   LOANS_CSV CUSTOMERS_CSV [--preview 10] [--jdbc-url URL --table NAME]
     python -m lendlake audited  LOANS_CSV CUSTOMERS_CSV --output DIR [--sql | --csv]
 
@@ -35,6 +35,10 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     jobs.choices["strict"].add_argument("--preview", type=int, default=0, help="show the first N records")
     jobs.choices["strict"].add_argument("--jdbc-url", help="database to replace the records table in")
     jobs.choices["strict"].add_argument("--table", default=strict.RECORDS_TABLE)
+    for name in ("keyed", "audited"):
+        jobs.choices[name].add_argument(
+            "--raise-on-period", action="store_true", help="stop if a loan period cannot be read, before anything is saved"
+        )
     audit = jobs.choices["audited"]
     audit.add_argument("--output", required=True, help="folder for the CSV copy and the audit log")
     sinks = audit.add_mutually_exclusive_group()
@@ -48,8 +52,9 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session()
     loans = csv_scan(spark, args.loans, mode="FAILFAST")
     customers = csv_scan(spark, args.customers, mode="FAILFAST")
+    on_period_error = "raise" if getattr(args, "raise_on_period", False) else "null"
     if args.job == "keyed":
-        run = keyed.run_keyed_job(loans, customers, threshold=args.threshold)
+        run = keyed.run_keyed_job(loans, customers, threshold=args.threshold, on_period_error=on_period_error)
         print(f"{run.frequent_count} customers with more than {args.threshold} loans")
     elif args.job == "strict":
         jdbc = None
@@ -63,7 +68,7 @@ def main(argv: list[str] | None = None) -> None:
         loan_name = posixpath.basename(args.loans.rstrip("/"))
         customer_name = posixpath.basename(args.customers.rstrip("/"))
         run = audited.run_audited_job(
-            loans, customers, args.output, loan_name, customer_name, to_sql=args.sql, to_csv=args.csv
+            loans, customers, args.output, loan_name, customer_name, to_sql=args.sql, to_csv=args.csv, on_period_error=on_period_error
         )
         run.log.orderBy("step").show(truncate=False)
 

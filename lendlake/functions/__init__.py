@@ -12,18 +12,15 @@ from lendlake.functions.loans import (
 from lendlake.functions.numbers import (
     cast_nullable_int,
     cast_strict_int,
-    is_whole_number_text,
     whole_number_value,
 )
 from lendlake.functions.text import (
     MISSING_TOKENS,
     fill_missing_text,
-    first_token,
     is_missing_text,
     null_missing_text,
     quote_count,
     strip_quotes,
-    strip_whitespace,
 )
 
 __all__ = [
@@ -32,9 +29,7 @@ __all__ = [
     "cast_strict_int",
     "date_order_flag",
     "fill_missing_text",
-    "first_token",
     "is_missing_text",
-    "is_whole_number_text",
     "loan_duration",
     "loan_period_days",
     "null_missing_text",
@@ -45,6 +40,5 @@ __all__ = [
     "period_parse_error",
     "quote_count",
     "strip_quotes",
-    "strip_whitespace",
     "whole_number_value",
 ]

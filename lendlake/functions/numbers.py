@@ -31,11 +31,6 @@ def whole_number_value(c: Column | str) -> Column:
     return F.regexp_extract(col_of(c), _WHOLE_DIGITS, 1).try_cast("long")
 
 
-def is_whole_number_text(c: Column | str) -> Column:
-    """True when the text is a whole number that fits in 64 bits; null for null."""
-    return F.when(col_of(c).isNotNull(), whole_number_value(c).isNotNull())
-
-
 def _value_or_fail(c: Column, value: Column, message: str) -> Column:
     return F.coalesce(value, F.when(c.isNotNull(), F.raise_error(F.concat(F.lit(message), c))).cast("long"))
 

@@ -4,15 +4,14 @@ Spark picks the strategy: a broadcast hash join when the customer side is
 below ``spark.sql.autoBroadcastJoinThreshold`` (a size check made by the
 planner, and again at run time by adaptive execution), otherwise a sort-merge
 join whose skewed partitions adaptive execution splits.  No broadcast is
-forced, since the customer table grows with the data.  Where adaptive
-execution is not available, ``left_join_fk_salted`` spreads hot keys over
-several tasks explicitly.
+forced, since the customer table grows with the data.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from lendlake.functions.text import fill_missing_text
 
 
 def left_join_fk(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
@@ -26,56 +25,6 @@ def left_join_fk(left: DataFrame, right: DataFrame, left_key: str, right_key: st
     return joined.select(*[left[c] for c in left.columns if c != left_key], *[right[c] for c in right.columns])
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int) -> DataFrame:
-    """Keys holding at least ``min_rows`` rows of ``df``, as a one-column frame ``key``.
-
-    Counted with a partial aggregate.  There are at most ``rows / min_rows``
-    such keys, which bounds the size of the result.
-    """
-    return df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") >= min_rows).select(key)
-
-
-def left_join_fk_salted(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: str,
-    right_key: str,
-    hot: DataFrame,
-    buckets: int = 32,
-) -> DataFrame:
-    """``left_join_fk`` with each hot key, and the null keys, spread over ``buckets`` tasks.
-
-    ``hot`` lists the hot key values (one column, for instance from
-    ``hot_keys``).  Left rows of a hot key, or with a null key, get a salt in
-    ``[0, buckets)`` from a hash of the row, so retries assign the same salt;
-    right rows of a hot key are repeated once per salt, other rows keep salt
-    0.  Each left row therefore meets each of its right rows exactly once,
-    and the result equals ``left_join_fk``.
-    """
-    flag = "__hot_key"
-    salt = "__salt"
-    keys = hot.select(F.col(hot.columns[0]).alias(flag)).distinct()
-    tagged = left.join(keys, left[left_key] == keys[flag], "left")
-    spread = F.pmod(F.xxhash64(*[left[c] for c in left.columns]), F.lit(buckets))
-    tagged = tagged.select(
-        *[left[c] for c in left.columns],
-        F.when(F.col(flag).isNotNull() | left[left_key].isNull(), spread).otherwise(F.lit(0).cast("long")).alias(salt),
-    )
-    replicated = right.join(keys, right[right_key] == keys[flag], "left")
-    salts = F.when(F.col(flag).isNotNull(), F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long")))
-    replicated = replicated.select(
-        *[right[c] for c in right.columns], F.explode(F.coalesce(salts, F.array(F.lit(0).cast("long")))).alias(salt)
-    )
-    joined = tagged.join(
-        replicated,
-        (tagged[left_key] == replicated[right_key]) & (tagged[salt] == replicated[salt]),
-        "left",
-    )
-    return joined.select(
-        *[tagged[c] for c in left.columns if c != left_key], *[replicated[c] for c in right.columns]
-    )
-
-
 def left_join_default(left: DataFrame, right: DataFrame, key: str, defaults: dict[str, str] | None = None) -> DataFrame:
     """Left join on a shared key, keeping the left column order, then fill right-side nulls.
 
@@ -89,6 +38,6 @@ def left_join_default(left: DataFrame, right: DataFrame, key: str, defaults: dic
     for c in right_cols:
         col = right[c]
         if c in defaults:
-            col = F.coalesce(col, F.lit(defaults[c]))
+            col = fill_missing_text(col, defaults[c])
         out.append(col.alias(c))
     return joined.select(*out)

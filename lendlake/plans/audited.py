@@ -26,7 +26,7 @@ from lendlake.plans import duckdb_sql as q
 from lendlake.plans import keyed
 from lendlake.sources.csv import read_csv_copy, write_csv
 from lendlake.sources.sinks import SinkResult, multi_sink
-from lendlake.sources.tables import job_dir, read_table, read_text_export
+from lendlake.sources.tables import job_dir, read_text_export
 
 DETAIL_TABLE = "books_with_customer"
 LOAD = "load_and_clean_csv"
@@ -139,20 +139,22 @@ def run_audited_job(
     to_sql: bool = False,
     to_csv: bool = False,
     detail_table: str = DETAIL_TABLE,
-    hot_card_rows: int | None = None,
+    detail_name: str | None = None,
+    on_period_error: str = "null",
 ) -> AuditedRun:
     """Build the joined detail, save it to the selected sinks and write the audit log.
 
+    The log calls the detail ``detail_name``, by default the table's name.
     Selecting neither sink means both.  The CSV copy goes to
     ``<output_dir>/<detail_table>`` and the log to ``<output_dir>/audit_log``;
-    both are overwritten, so a rerun replaces its outputs.  ``hot_card_rows``
-    salts the join for cards with at least that many loans.
+    both are overwritten, so a rerun replaces its outputs.  With
+    ``on_period_error='raise'`` an unreadable loan period stops every save.
     """
     spark = loans_raw.sparkSession
     loans = keyed.load_clean_loans(loans_raw)
     customers = keyed.load_clean_customers(customers_raw)
     detail = keyed.join_customers(
-        keyed.enrich_loans(keyed.type_loans(loans.table)), keyed.type_customers(customers.table), hot_card_rows
+        keyed.enrich_loans(keyed.type_loans(loans.table), on_period_error), keyed.type_customers(customers.table)
     )
     csv_path = posixpath.join(output_dir, detail_table)
     result = multi_sink(detail, detail_table, csv_path, to_sql=to_sql, to_csv=to_csv, raise_on_error=False)
@@ -160,13 +162,13 @@ def run_audited_job(
         [
             loan_audit(loans_raw, loans_name),
             customer_audit(customers_raw, customers_name),
-            sink_entries(spark, result, detail_table),
+            sink_entries(spark, result, detail_name or detail_table),
         ]
     )
     log_path = posixpath.join(output_dir, "audit_log")
     write_csv(log.coalesce(1).sortWithinPartitions("step"), log_path)
     result.raise_if_failed()
-    saved = read_table(spark, detail_table) if "sql" in result.written else read_csv_copy(spark, csv_path, DETAIL_SCHEMA)
+    saved = result.table if result.table is not None else read_csv_copy(spark, csv_path, DETAIL_SCHEMA)
     return AuditedRun(saved, read_csv_copy(spark, log_path, AUDIT_SCHEMA), result)
 
 

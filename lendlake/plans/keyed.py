@@ -29,12 +29,12 @@ from lendlake.functions.loans import date_order_flag, loan_duration, loan_period
 from lendlake.functions.numbers import cast_nullable_int
 from lendlake.functions.text import strip_quotes
 from lendlake.operators.cleaning import drop_null_keys, normalize_headers, null_missing_values, project_columns
-from lendlake.operators.joins import hot_keys, left_join_fk, left_join_fk_salted
+from lendlake.operators.joins import left_join_fk
 from lendlake.operators.quality import duplicate_key_rows
 from lendlake.plans import duckdb_sql as q
 from lendlake.sources.csv import csv_scan, read_csv_copy
 from lendlake.sources.sinks import multi_sink
-from lendlake.sources.tables import job_dir, read_export, read_table, read_text_export, save_table, sql_read_back
+from lendlake.sources.tables import job_dir, read_export, read_text_export, save_table, sql_read_back
 
 log = logging.getLogger(__name__)
 
@@ -161,19 +161,12 @@ def type_customers(clean: DataFrame) -> DataFrame:
     return project_columns(clean, {"customer_pk": integer_key("customer_id"), "customer_name": "customer_name"})
 
 
-def join_customers(
-    enriched: DataFrame, customers: DataFrame, hot_card_rows: int | None = None, salt_buckets: int = 32
-) -> DataFrame:
+def join_customers(enriched: DataFrame, customers: DataFrame) -> DataFrame:
     """The joined detail: every loan, with its customer or nulls, card number dropped.
 
-    With ``hot_card_rows``, cards holding at least that many loans (and the
-    loans without a card) are spread over ``salt_buckets`` join tasks;
-    otherwise skew is left to adaptive execution.
+    Adaptive execution splits the partition of a card with very many loans.
     """
-    if hot_card_rows is None:
-        return left_join_fk(enriched, customers, "book_customer_fk", "customer_pk")
-    hot = hot_keys(enriched, "book_customer_fk", hot_card_rows)
-    return left_join_fk_salted(enriched, customers, "book_customer_fk", "customer_pk", hot, salt_buckets)
+    return left_join_fk(enriched, customers, "book_customer_fk", "customer_pk")
 
 
 def named_customers(customers: DataFrame) -> DataFrame:
@@ -258,7 +251,7 @@ def run_keyed_job(
     summary_table: str = SUMMARY_TABLE,
     threshold: int = FREQUENT_THRESHOLD,
     report_tables: tuple[str, str] | None = None,
-    hot_card_rows: int | None = None,
+    on_period_error: str = "null",
 ) -> KeyedRun:
     """Load, type, enrich and join; replace the detail and summary tables; read back.
 
@@ -270,8 +263,9 @@ def run_keyed_job(
     materialised, so the typing and join run once.  The duplicate-key reports
     are returned lazily; with ``report_tables`` (loan and customer table
     names) they are also saved, at the cost of one more pass per input.
-    ``hot_card_rows`` salts the join for cards with at least that many loans
-    (see ``join_customers``).  A rerun replaces every table, never appends.
+    With ``on_period_error='raise'`` an unreadable loan period stops the job
+    before the detail or the summary is replaced; by default such a loan has
+    no allowed days.  A rerun replaces every table, never appends.
     """
     spark = loans_raw.sparkSession
     loans = load_clean_loans(loans_raw)
@@ -279,16 +273,15 @@ def run_keyed_job(
     if report_tables is not None:
         save_table(loans.duplicates, report_tables[0])
         save_table(customers.duplicates, report_tables[1])
-    detail = join_customers(enrich_loans(type_loans(loans.table)), type_customers(customers.table), hot_card_rows)
-    save_table(detail, detail_table)
-    saved_detail = read_table(spark, detail_table)
-    save_table(summarise_detail(saved_detail), summary_table)
-    frequent = sql_read_back(spark, frequent_borrowers_sql(summary_table, threshold))
+    enriched = enrich_loans(type_loans(loans.table), on_period_error)
+    saved_detail = save_table(join_customers(enriched, type_customers(customers.table)), detail_table).frame
+    summary = save_table(summarise_detail(saved_detail), summary_table).frame
+    frequent = sql_read_back(spark, frequent_borrowers_sql("{saved}", threshold), saved=summary)
     frequent_count = frequent.count()
     log.info("%s: %d customers with more than %d loans", summary_table, frequent_count, threshold)
     return KeyedRun(
         detail=saved_detail,
-        summary=read_table(spark, summary_table),
+        summary=summary,
         frequent=frequent,
         frequent_count=frequent_count,
         loan_duplicates=loans.duplicates,
@@ -331,8 +324,7 @@ def loans_typed_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loans_enriched_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed loans with allowed days, duration and flags, saved as a table and read back."""
-    save_table(enriched_loans(spark, data_dir), ENRICHED_TABLE)
-    return read_table(spark, ENRICHED_TABLE)
+    return save_table(enriched_loans(spark, data_dir), ENRICHED_TABLE).frame
 
 
 def customers_typed_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,20 +346,18 @@ def books_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def books_per_customer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the table books_per_customer with the summary and return it."""
-    save_table(books_per_customer(spark, data_dir), SUMMARY_TABLE)
-    return read_table(spark, SUMMARY_TABLE)
+    return save_table(books_per_customer(spark, data_dir), SUMMARY_TABLE).frame
 
 
 def frequent_borrowers_job(spark: SparkSession, data_dir: str, n: int = FREQUENT_THRESHOLD) -> DataFrame:
     """Save the summary, then query the stored table for customers with more than ``n`` loans."""
-    save_table(books_per_customer(spark, data_dir), SUMMARY_TABLE)
-    return sql_read_back(spark, frequent_borrowers_sql(SUMMARY_TABLE, n))
+    saved = save_table(books_per_customer(spark, data_dir), SUMMARY_TABLE).frame
+    return sql_read_back(spark, frequent_borrowers_sql("{saved}", n), saved=saved)
 
 
 def loans_typed_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the table books_ideal with the typed loans and read it back."""
-    save_table(typed_loans(spark, data_dir), TYPED_TABLE)
-    return read_table(spark, TYPED_TABLE)
+    return save_table(typed_loans(spark, data_dir), TYPED_TABLE).frame
 
 
 def customer_summary_export_job(
@@ -384,16 +374,26 @@ def customer_summary_export_job(
     when only CSV is chosen.
     """
     path = csv_path or posixpath.join(job_dir(spark, "exports", data_dir), "books_per_customer_csv")
-    result = multi_sink(books_per_customer(spark, data_dir), SUMMARY_TABLE, path, to_sql=to_sql, to_csv=to_csv)
-    if "sql" in result.written:
-        return read_table(spark, SUMMARY_TABLE)
-    return read_csv_copy(spark, path, SUMMARY_SCHEMA)
+    return _save_summary(books_per_customer(spark, data_dir), path, to_sql, to_csv)
+
+
+def _save_summary(summary: DataFrame, csv_path: str, to_sql: bool, to_csv: bool) -> DataFrame:
+    result = multi_sink(summary, SUMMARY_TABLE, csv_path, to_sql=to_sql, to_csv=to_csv)
+    return result.table if result.table is not None else read_csv_copy(summary.sparkSession, csv_path, SUMMARY_SCHEMA)
+
+
+def customer_summary_export_from_csv(
+    spark: SparkSession, loans_path: str, customers_path: str, csv_path: str, to_sql: bool = False, to_csv: bool = False
+) -> DataFrame:
+    """``customer_summary_export_job`` from two CSV exports; the CSV copy goes to ``csv_path``."""
+    loans = type_loans(load_clean_loans(csv_scan(spark, loans_path, mode="FAILFAST")).table)
+    customers = type_customers(load_clean_customers(csv_scan(spark, customers_path, mode="FAILFAST")).table)
+    return _save_summary(summarise_per_customer(loans, customers), csv_path, to_sql, to_csv)
 
 
 def saved_table_read_back_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the keyed job, then scan the stored table books_with_customers in full."""
-    books_with_customers_job(spark, data_dir)
-    return sql_read_back(spark, f"SELECT * FROM {DETAIL_TABLE}")
+    return sql_read_back(spark, "SELECT * FROM {saved}", saved=books_with_customers_job(spark, data_dir))
 
 
 def load_clean_loans_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def table_sink_fail_if_exists_job(spark: SparkSession, data_dir: str, table_name
     save_table(summary, name, "fail")
     try:
         save_table(summary, name, "fail")
-    except Exception:
+    except FileExistsError:
         return read_table(spark, name)
     raise RuntimeError(f"saving {name} a second time in fail-if-exists mode did not fail")
 

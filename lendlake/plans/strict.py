@@ -25,6 +25,8 @@ from lendlake.operators.cleaning import (
     drop_incomplete_rows,
     is_missing,
     missing_columns,
+    normalize_headers,
+    normalized_names,
     preview_rows,
     project_columns,
 )
@@ -43,14 +45,20 @@ DATE_ERROR = "Date error"
 RECORDS_TABLE = "library_records"
 
 
+def written_names(df: DataFrame) -> dict[str, str]:
+    """The column names of ``df`` as written, by their normalised names."""
+    return dict(zip(normalized_names(df.columns), df.columns, strict=True))
+
+
 def strict_loans(raw: DataFrame, allowed_days: int = ALLOWED_DAYS) -> DataFrame:
     """Complete loan rows, typed in place, with duration, overdue label and date error.
 
-    Incomplete rows go first, so an unparseable date survives as null while a
+    Columns are found by their normalised names (``Book checkout`` is
+    ``book_checkout``) and keep the names they have in the export.  Incomplete rows go first, so an unparseable date survives as null while a
     blank period still removes its row; the allowance is then set to
     ``allowed_days`` for every loan.
     """
-    complete = drop_incomplete_rows(raw, list(LOAN_COLUMNS))
+    complete = drop_incomplete_rows(normalize_headers(raw), list(LOAN_COLUMNS))
     typed = project_columns(
         complete,
         {
@@ -62,23 +70,27 @@ def strict_loans(raw: DataFrame, allowed_days: int = ALLOWED_DAYS) -> DataFrame:
             "customer_id": cast_strict_int("customer_id", "customer_id"),
         },
     )
-    return typed.withColumn(DURATION, loan_duration("book_checkout", "book_returned")).withColumns(
+    labelled = typed.withColumn(DURATION, loan_duration("book_checkout", "book_returned")).withColumns(
         {
             OVERDUE: overdue_label(DURATION, "days_allowed_to_borrow"),
             DATE_ERROR: date_order_flag("book_checkout", "book_returned"),
         }
     )
+    return labelled.withColumnsRenamed(written_names(raw))
 
 
 def strict_customers(raw: DataFrame) -> DataFrame:
-    """Complete customer rows with the card number typed."""
-    complete = drop_incomplete_rows(raw, list(CUSTOMER_COLUMNS))
-    return complete.select(cast_strict_int("customer_id", "customer_id").alias("customer_id"), F.col("customer_name"))
+    """Complete customer rows with the card number typed; columns are found and named as in ``strict_loans``."""
+    complete = drop_incomplete_rows(normalize_headers(raw), list(CUSTOMER_COLUMNS))
+    typed = complete.select(cast_strict_int("customer_id", "customer_id").alias("customer_id"), F.col("customer_name"))
+    return typed.withColumnsRenamed(written_names(raw))
 
 
 def library_records(loans: DataFrame, customers: DataFrame) -> DataFrame:
-    """Strict loans joined to strict customers; an unmatched card keeps its number."""
-    return left_join_default(loans, customers, "customer_id", {"customer_name": UNKNOWN_CUSTOMER})
+    """Strict loans joined to strict customers; an unmatched card keeps its number and its column the loans' name."""
+    card, written = written_names(loans)["customer_id"], written_names(customers)
+    named = customers.withColumnRenamed(written["customer_id"], card)
+    return left_join_default(loans, named, card, {written["customer_name"]: UNKNOWN_CUSTOMER})
 
 
 def run_strict_job(

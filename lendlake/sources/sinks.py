@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lendlake.sources.csv import write_csv
-from lendlake.sources.tables import SAVE_MODES, read_table, save_table
+from lendlake.sources.tables import SAVE_MODES, save_table
 
 
 def _observed_count(observed: Observation) -> int:
@@ -59,9 +59,10 @@ def save_jdbc(
 
 @dataclass
 class SinkResult:
-    """What ``multi_sink`` did: rows written per target, and errors per target."""
+    """What ``multi_sink`` did: rows written and errors per target, and the saved table as a frame."""
 
     written: dict[str, int] = field(default_factory=dict)
+    table: DataFrame | None = None
     errors: dict[str, Exception] = field(default_factory=dict)
 
     def raise_if_failed(self) -> None:
@@ -97,8 +98,9 @@ def multi_sink(
                 props = dict(jdbc.get("properties") or {})
                 result.written["sql"] = save_jdbc(df, str(jdbc["url"]), table_name, properties=props)
             else:
-                result.written["sql"] = save_table(df, table_name, "replace")
-                source = read_table(df.sparkSession, table_name)
+                saved = save_table(df, table_name, "replace")
+                result.written["sql"] = saved.rows
+                result.table = source = saved.frame
         except Exception as exc:
             result.errors["sql"] = exc
     if to_csv:

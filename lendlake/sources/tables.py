@@ -1,22 +1,25 @@
 """Catalog tables, Parquet exports and the shared working folder.
 
-Tables are saved with ``saveAsTable`` at an explicit location under the
-warehouse folder.  Replacing a table then works whether or not the current
-catalog already knows it, which matters with a session-scoped catalog whose
-table folders outlive the session.
+Every save of a table goes to a folder of its own under the table's location in
+the warehouse, and the catalog name is then pointed at it.  Nothing that is
+being read is overwritten, and a table outlives a session whose catalog does
+not.
 """
 
 from __future__ import annotations
 
-import uuid
-
 import hashlib
 import posixpath
+import time
+import uuid
+from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.operators.cleaning import as_text
+from lendlake.sources import files
 
 SAVE_MODES = {
     "replace": "overwrite",
@@ -61,13 +64,12 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """Output folder of ``job`` run over the inputs in ``data_dir``, under the work folder.
+    """A new output folder for one run of ``job`` over the inputs in ``data_dir``, under the work folder.
 
-    Keyed by the input folder, so runs over different inputs never share or
-    overwrite each other's outputs.
+    No two runs share one, so none overwrites what another still reads.
     """
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return posixpath.join(work_dir(spark), job, tag)
+    return posixpath.join(work_dir(spark), job, tag, uuid.uuid4().hex)
 
 
 def table_location(spark: SparkSession, name: str) -> str:
@@ -84,37 +86,97 @@ def table_location(spark: SparkSession, name: str) -> str:
     return posixpath.join(warehouse, parts[-1])
 
 
-def save_table(
-    df: DataFrame,
-    name: str,
-    mode: str = "replace",
-    partition_by: list[str] | None = None,
-    bucket_by: tuple[int, str] | None = None,
-) -> int:
-    """Save ``df`` as the catalog table ``name`` and return the rows written.
+@dataclass(frozen=True)
+class SavedTable:
+    """What a save wrote: the number of rows, and a frame that reads the table as it was saved.
+
+    The frame reads the saved files themselves, so it stays valid when another
+    job replaces the table.
+    """
+
+    rows: int
+    frame: DataFrame
+
+
+def _columns(df: DataFrame) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+
+
+def versions(spark: SparkSession, name: str) -> list[str]:
+    """Folders of all complete saves of table ``name``, oldest first."""
+    home = table_location(spark, name)
+    folders = [posixpath.join(home, child) for child, _, _ in files.listing(spark, home) if child.startswith("version-")]
+    return [f for f in folders if files.exists(spark, posixpath.join(f, "_SUCCESS"))]
+
+
+def _point_name_at(spark: SparkSession, name: str, saved: DataFrame, folder: str, partitioned: bool) -> None:
+    """Makes the catalog name stand for the files in ``folder``.
+
+    A table with the same columns only changes its location, so its readers
+    never find it missing.  Jobs that do this at the same time all succeed; the
+    last one wins.
+    """
+    for _ in range(20):
+        try:
+            if spark.catalog.tableExists(name):
+                if not partitioned and _columns(spark.table(name)) == _columns(saved):
+                    spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+                    return
+                spark.sql(f"DROP TABLE IF EXISTS {name}")
+            spark.catalog.createTable(name, path=folder, source="parquet", schema=None if partitioned else saved.schema)
+            if partitioned:
+                spark.catalog.recoverPartitions(name)
+            return
+        except AnalysisException as e:
+            if e.getCondition() not in ("TABLE_OR_VIEW_ALREADY_EXISTS", "TABLE_OR_VIEW_NOT_FOUND"):
+                raise
+    raise RuntimeError(f"table {name} is being replaced by too many other jobs")
+
+
+def save_table(df: DataFrame, name: str, mode: str = "replace", partition_by: list[str] | None = None) -> SavedTable:
+    """Save ``df`` as the catalog table ``name``.
 
     ``mode`` is ``replace`` (default), ``append`` or ``fail``; ``fail`` raises
-    if the table exists, leaving it untouched.  Errors propagate.  The row
-    count is observed during the write, so it costs no second pass.
-    ``partition_by`` lays the table out in folders by those columns (for
-    instance a checkout month), so later reads that filter on them skip the
-    other folders.  ``bucket_by=(n, column)`` hashes rows into ``n`` buckets
-    by ``column``, so later joins and groupings on it need no shuffle of
-    this table.
+    ``FileExistsError`` if the table exists, leaving it untouched.  Every
+    replacing save writes a folder of its own below the table's location and
+    then points the name at it, so frames and jobs that still read the version
+    before it go on undisturbed; ``remove_old_versions`` clears them away.
+    ``append`` also finds a table that an earlier session saved and this one
+    does not know yet.  The row count is observed during the write, so it
+    costs no second pass.  ``partition_by`` lays the table out in folders by
+    those columns, so later reads that filter on them skip the other folders.
     """
     spark = df.sparkSession
     write_mode = SAVE_MODES[mode]
-    if write_mode == "errorifexists" and spark.catalog.tableExists(name):
+    known = spark.catalog.tableExists(name)
+    stored = [] if known or write_mode == "overwrite" else versions(spark, name)
+    if write_mode == "errorifexists" and (known or stored):
         raise FileExistsError(f"table {name} already exists")
     observed = Observation(f"save_{name}_{uuid.uuid4().hex}")
     counted = df.observe(observed, F.count(F.lit(1)).alias("rows"))
-    writer = counted.write.mode(write_mode).format("parquet").option("path", table_location(spark, name))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if bucket_by:
-        writer = writer.bucketBy(bucket_by[0], bucket_by[1]).sortBy(bucket_by[1])
-    writer.saveAsTable(name)
-    return int(observed.get.get("rows", 0))
+    if write_mode == "append" and (known or stored):
+        if stored:
+            _point_name_at(spark, name, spark.read.parquet(stored[-1]), stored[-1], bool(partition_by))
+        writer = counted.write.mode("append").format("parquet")
+        (writer.partitionBy(*partition_by) if partition_by else writer).saveAsTable(name)
+        return SavedTable(int(observed.get.get("rows", 0)), spark.table(name))
+    folder = posixpath.join(table_location(spark, name), f"version-{time.time_ns()}-{uuid.uuid4().hex[:8]}")
+    writer = counted.write.partitionBy(*partition_by) if partition_by else counted.write
+    writer.parquet(folder)
+    saved = spark.read.parquet(folder) if partition_by else spark.read.schema(df.schema).parquet(folder)
+    _point_name_at(spark, name, saved, folder, bool(partition_by))
+    return SavedTable(int(observed.get.get("rows", 0)), saved)
+
+
+def remove_old_versions(spark: SparkSession, name: str, keep: int = 1) -> int:
+    """Deletes all but the newest ``keep`` saved versions of table ``name`` and returns how many went.
+
+    Call it when no job reads an older version any more.
+    """
+    old = versions(spark, name)[:-max(1, keep)]
+    for folder in old:
+        files.remove_folder(spark, folder)
+    return len(old)
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
@@ -122,9 +184,13 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def sql_read_back(spark: SparkSession, sql: str) -> DataFrame:
-    """Run SQL over stored tables; filters and projections reach the table scan."""
-    return spark.sql(sql)
+def sql_read_back(spark: SparkSession, sql: str, **saved: DataFrame) -> DataFrame:
+    """Run SQL over stored tables; filters and projections reach the table scan.
+
+    ``{name}`` in the text stands for the frame given as ``name``, for
+    instance the frame of a save that other jobs may replace.
+    """
+    return spark.sql(sql, **saved)
 
 
 def read_jdbc(

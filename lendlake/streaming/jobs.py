@@ -7,7 +7,8 @@ exactly once even when a batch is retried.  Running aggregates (per-card
 loan counts behind the customer summary, load counts, repeated ids) keep
 their state in the checkpoint and emit the changed rows of every micro-batch
 to a changelog folder, one sub-folder per batch id, overwritten when a batch
-is replayed; the current state is the latest row per key.
+is replayed; after each run the changelog is folded into a snapshot with the
+latest row per key.
 
 No watermark is set: late lines are never dropped and no state expires.
 State is one row per card, per loan id or per table, held by the state
@@ -22,7 +23,6 @@ and restart neither repeats nor loses lines.
 from __future__ import annotations
 
 import hashlib
-import os
 import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -34,31 +34,43 @@ from pyspark.sql import types as T
 from lendlake.operators.cleaning import any_missing, is_missing, missing_columns
 from lendlake.plans import keyed, strict
 from lendlake.plans.strict import LOAN_COLUMNS
-from lendlake.sources.tables import export_path, read_text_export, save_table, work_dir
+from lendlake.sources import files
+from lendlake.sources.tables import export_path, read_text_export, work_dir
 
 LOAN_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in LOAN_COLUMNS])
 
 
 @dataclass(frozen=True)
 class StreamSource:
-    """A folder of loan export files, optionally narrowed to file names matching ``pattern``."""
+    """A folder of loan export files, optionally narrowed to file names matching ``pattern``.
+
+    ``stamp`` tells one export from another that replaced it in the same place.
+    """
 
     folder: str
     pattern: str | None = None
     file_format: str = "parquet"
+    stamp: str = ""
 
     @property
     def identity(self) -> str:
-        text = f"{self.file_format}:{self.folder.rstrip('/')}:{self.pattern or ''}"
+        text = f"{self.file_format}:{self.folder.rstrip('/')}:{self.pattern or ''}:{self.stamp}"
         return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
-def export_source(data_dir: str, name: str = keyed.LOANS) -> StreamSource:
-    """The stream source of export ``name`` in ``data_dir``: its folder, or its single file."""
+def export_source(spark: SparkSession, data_dir: str, name: str = keyed.LOANS) -> StreamSource:
+    """The stream source of export ``name`` in ``data_dir``: its folder, or its single file.
+
+    An export that replaced another counts as a new source, so its stream
+    starts afresh: a file is known by its size and time of change, a folder by
+    those of its oldest file, which stays when further files arrive.  Raises
+    ``FileNotFoundError`` if there is no such export.
+    """
     path = export_path(data_dir, name)
-    if os.path.isdir(path):
-        return StreamSource(path)
-    return StreamSource(data_dir.rstrip("/"), f"{name}.parquet")
+    if files.is_folder(spark, path):
+        parts = [(changed, part, size) for part, size, changed in files.listing(spark, path) if part[0] not in "._"]
+        return StreamSource(path, stamp=str(min(parts, default="")))
+    return StreamSource(data_dir.rstrip("/"), f"{name}.parquet", stamp=str(files.status(spark, path)))
 
 
 def read_loan_stream(spark: SparkSession, source: StreamSource, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -88,36 +100,70 @@ def stream_dir(
     return posixpath.join(base or posixpath.join(work_dir(spark), "streams"), job, identity)
 
 
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-
+def append_to_folder(df: DataFrame, folder: str, table: str | None = None) -> DataFrame:
+    """Run a row-level stream into a Parquet file sink and return the sink's rows.
 
-def append_to_folder(df: DataFrame, folder: str) -> DataFrame:
-    """Run a row-level stream into a Parquet file sink and return the sink's rows."""
+    With ``table`` the sink is also the catalog table of that name.
+    """
     output = posixpath.join(folder, "output")
-    _run(df.writeStream.format("parquet").option("path", output).outputMode("append"), posixpath.join(folder, "checkpoint"))
+    writer = df.writeStream.format("parquet").option("path", output).outputMode("append")
+    writer = writer.option("checkpointLocation", posixpath.join(folder, "checkpoint")).trigger(availableNow=True)
+    (writer.toTable(table) if table else writer.start()).awaitTermination()
     return df.sparkSession.read.schema(df.schema).parquet(output)
 
 
-def _changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(posixpath.join(path, f"batch_id={batch_id}"))
-
-    return write
-
+def update_changelog(
+    df: DataFrame,
+    folder: str,
+    keys: Sequence[str],
+    emit: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    start: DataFrame | None = None,
+) -> DataFrame:
+    """Run an aggregating stream in update mode; return the latest row per key.
 
-def update_changelog(df: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
-    """Run an aggregating stream in update mode into a changelog; return the latest row per key."""
+    Each micro-batch writes ``emit`` of its changed rows to a changelog.  After
+    the run, finished batches are folded into a snapshot, so the next run
+    reads that and the batches after it, never the whole history.  ``start``
+    gives rows that hold before any data arrives.
+    """
     spark = df.sparkSession
-    changelog = posixpath.join(folder, "changelog")
-    # An empty seed batch gives the folder its schema before any data arrives.
-    spark.createDataFrame([], df.schema).write.mode("ignore").parquet(posixpath.join(changelog, "batch_id=-1"))
-    _run(df.writeStream.outputMode("update").foreachBatch(_changelog_writer(changelog)), posixpath.join(folder, "checkpoint"))
-    logged = spark.read.schema(T.StructType(df.schema.fields + [T.StructField("batch_id", T.LongType())])).parquet(changelog)
-    values = [c for c in df.columns if c not in keys]
-    latest = logged.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("__latest"))
-    return latest.select(*keys, *[F.col(f"__latest.{c}").alias(c) for c in values])
+    changelog, snapshots = posixpath.join(folder, "changelog"), posixpath.join(folder, "snapshots")
+    shape = emit(spark.createDataFrame([], df.schema)).schema
+    seed = start if start is not None else spark.createDataFrame([], shape)
+    seed.write.mode("ignore").parquet(posixpath.join(snapshots, "batch_id=-1"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        emit(batch).write.mode("overwrite").parquet(posixpath.join(changelog, f"batch_id={batch_id}"))
+
+    query = df.writeStream.outputMode("update").foreachBatch(write)
+    query = query.option("checkpointLocation", posixpath.join(folder, "checkpoint")).trigger(availableNow=True)
+    query.start().awaitTermination()
+    return _folded(spark, changelog, snapshots, shape, keys)
+
+
+def _batches(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers of the complete batches in ``folder``, ascending."""
+    names = [name for name, _, _ in files.listing(spark, folder) if name.startswith("batch_id=")]
+    return sorted(int(n.split("=")[1]) for n in names if files.exists(spark, posixpath.join(folder, n, "_SUCCESS")))
+
+
+def _folded(spark: SparkSession, changelog: str, snapshots: str, shape: T.StructType, keys: Sequence[str]) -> DataFrame:
+    """The latest row per key as a snapshot that includes every finished batch; written if there are newer ones."""
+    done = _batches(spark, snapshots)[-1]
+    newer = [b for b in _batches(spark, changelog) if b > done]
+    reader = spark.read.schema(shape)
+    state = reader.parquet(posixpath.join(snapshots, f"batch_id={done}"))
+    if not newer:
+        return state
+    rows = state.withColumn("batch_id", F.lit(done).cast("long"))
+    paths = [posixpath.join(changelog, f"batch_id={b}") for b in newer]
+    numbered = T.StructType([*shape.fields, T.StructField("batch_id", T.LongType())])
+    rows = rows.unionByName(spark.read.schema(numbered).option("basePath", changelog).parquet(*paths))
+    values = [c for c in shape.names if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("latest"))
+    folded = posixpath.join(snapshots, f"batch_id={newer[-1]}")
+    latest.select(*[F.col(c) if c in keys else F.col(f"latest.{c}").alias(c) for c in shape.names]).write.parquet(folded)
+    return reader.parquet(folded)
 
 
 def _typed_stream(lines: DataFrame) -> DataFrame:
@@ -130,10 +176,14 @@ def _typed_stream(lines: DataFrame) -> DataFrame:
 def loans_enriched_stream(
     spark: SparkSession, source: StreamSource, base: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Typed, enriched loans appended as lines arrive; returns the output table."""
+    """Typed, enriched loans appended as lines arrive; returns the output.
+
+    The output is also the table ``loans_enriched_stream_`` with the source's identity.
+    """
     lines = read_loan_stream(spark, source, max_files_per_trigger)
     enriched = keyed.enrich_loans(_typed_stream(lines))
-    return append_to_folder(enriched, stream_dir(spark, "loans_enriched", source, base, enriched.schema))
+    folder = stream_dir(spark, "loans_enriched", source, base, enriched.schema)
+    return append_to_folder(enriched, folder, f"loans_enriched_stream_{source.identity}")
 
 
 def books_with_customers_stream(
@@ -143,10 +193,14 @@ def books_with_customers_stream(
     base: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Arriving loans enriched and left-joined to the fixed customer table ``customers``."""
+    """Arriving loans enriched and left-joined to the fixed customer table ``customers``.
+
+    The output is also the table ``books_with_customers_stream_`` with the source's identity.
+    """
     lines = read_loan_stream(spark, source, max_files_per_trigger)
     detail = keyed.join_customers(keyed.enrich_loans(_typed_stream(lines)), customers)
-    return append_to_folder(detail, stream_dir(spark, "books_with_customers", source, base, detail.schema))
+    folder = stream_dir(spark, "books_with_customers", source, base, detail.schema)
+    return append_to_folder(detail, folder, f"books_with_customers_stream_{source.identity}")
 
 
 def books_per_customer_stream(
@@ -155,20 +209,21 @@ def books_per_customer_stream(
     customers: DataFrame,
     base: str | None = None,
     max_files_per_trigger: int | None = None,
+    job: str = "books_per_customer",
 ) -> DataFrame:
     """Running per-customer summary: the latest state, one row per (customer_pk, customer_name).
 
     The stream keeps one state row per card number (loans, first checkout,
-    last return), so a micro-batch touches only the cards it carries and never
-    the customer table; the named customers are joined when the state is
-    read, exactly as the batch summary combines its per-card aggregate.
+    last return).  After each micro-batch the customers of the cards in it are
+    emitted with their new totals.  ``job`` names the stream's own folder.
     """
     lines = read_loan_stream(spark, source, max_files_per_trigger)
     loans = _typed_stream(lines).where(F.col("book_customer_fk").isNotNull())
     per_card = keyed.loans_per_card(loans)
-    folder = stream_dir(spark, "loans_per_card", source, base, per_card.schema)
-    latest = update_changelog(per_card, folder, ["book_customer_fk"])
-    return keyed.summarise_cards(latest, customers)
+    folder = stream_dir(spark, job, source, base, per_card.schema)
+    return update_changelog(
+        per_card, folder, ["customer_pk", "customer_name"], emit=lambda cards: keyed.summarise_cards(cards, customers)
+    )
 
 
 def frequent_borrowers_stream(
@@ -180,7 +235,7 @@ def frequent_borrowers_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Customers whose running loan count is above ``n``, from the running summary's state."""
-    summary = books_per_customer_stream(spark, source, customers, base, max_files_per_trigger)
+    summary = books_per_customer_stream(spark, source, customers, base, max_files_per_trigger, job="frequent_borrowers")
     return summary.where(F.col("total_books_borrowed") > n)
 
 
@@ -220,7 +275,8 @@ def load_metrics_stream(
         F.count(F.lit(1)).cast("long").alias("rows_loaded"),
         F.count_if(is_missing(lines, "id")).cast("long").alias("rows_removed"),
     )
-    latest = update_changelog(counts, stream_dir(spark, "load_metrics", source, base, counts.schema), ["table_name"])
+    folder = stream_dir(spark, "load_metrics", source, base, counts.schema)
+    latest = update_changelog(counts, folder, ["table_name"], start=spark.createDataFrame([(keyed.LOANS, 0, 0)], counts.schema))
     return latest.select(
         "table_name",
         "rows_loaded",
@@ -247,57 +303,42 @@ def duplicate_loan_ids_stream(
 
 def loans_enriched_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``loans_enriched_stream`` over the loans export of ``data_dir``."""
-    return loans_enriched_stream(spark, export_source(data_dir))
-
-
-def customers_by_card(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
-    """The typed customers of ``data_dir`` saved once as a table bucketed by card number.
-
-    A stream-static join reads its static side in every micro-batch; reading
-    this table skips the typing, and when the join is not broadcast the
-    customer side arrives already partitioned by card, so only the batch's
-    loans are shuffled.  ``buckets`` defaults to the session's shuffle
-    partitions, the number the batch side is shuffled into.
-    """
-    name = "customers_by_card_" + export_source(data_dir, keyed.CUSTOMERS).identity
-    count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    save_table(keyed.typed_customers(spark, data_dir), name, bucket_by=(count, "customer_pk"))
-    return spark.table(name)
+    return loans_enriched_stream(spark, export_source(spark, data_dir))
 
 
 def books_with_customers_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``books_with_customers_stream`` with the typed customers of ``data_dir``."""
-    return books_with_customers_stream(spark, export_source(data_dir), customers_by_card(spark, data_dir))
+    return books_with_customers_stream(spark, export_source(spark, data_dir), keyed.typed_customers(spark, data_dir))
 
 
 def books_per_customer_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``books_per_customer_stream`` with the typed customers of ``data_dir``."""
-    return books_per_customer_stream(spark, export_source(data_dir), keyed.typed_customers(spark, data_dir))
+    return books_per_customer_stream(spark, export_source(spark, data_dir), keyed.typed_customers(spark, data_dir))
 
 
 def frequent_borrowers_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``frequent_borrowers_stream`` (more than two loans) over ``data_dir``."""
-    return frequent_borrowers_stream(spark, export_source(data_dir), keyed.typed_customers(spark, data_dir))
+    return frequent_borrowers_stream(spark, export_source(spark, data_dir), keyed.typed_customers(spark, data_dir))
 
 
 def incomplete_loan_rows_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``incomplete_loan_rows_stream`` over the loans export of ``data_dir``."""
-    return incomplete_loan_rows_stream(spark, export_source(data_dir))
+    return incomplete_loan_rows_stream(spark, export_source(spark, data_dir))
 
 
 def library_records_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``library_records_stream`` with the customer export of ``data_dir``."""
-    return library_records_stream(spark, export_source(data_dir), read_text_export(spark, data_dir, keyed.CUSTOMERS))
+    return library_records_stream(spark, export_source(spark, data_dir), read_text_export(spark, data_dir, keyed.CUSTOMERS))
 
 
 def load_metrics_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``load_metrics_stream`` over the loans export of ``data_dir``."""
-    return load_metrics_stream(spark, export_source(data_dir))
+    return load_metrics_stream(spark, export_source(spark, data_dir))
 
 
 def duplicate_loan_ids_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``duplicate_loan_ids_stream`` over the loans export of ``data_dir``."""
-    return duplicate_loan_ids_stream(spark, export_source(data_dir))
+    return duplicate_loan_ids_stream(spark, export_source(spark, data_dir))
 
 
 # ---------------------------------------------------------------- DuckDB statements of the same rules

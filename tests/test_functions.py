@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lendlake import functions as lf
 from lendlake.functions.text import MISSING_TOKENS
 
-from conftest import runs_python
+from frame_checks import runs_python
 
 # Names, titles, card numbers and dates in these tests are made up for the tests.
 
@@ -32,11 +32,6 @@ def test_missing_tokens_are_exact_and_case_sensitive(spark):
     assert values_of(df, lf.null_missing_text("v")) == [None] * len(MISSING_TOKENS) + odd + [None]
 
 
-def test_strip_whitespace_removes_unicode_space_but_keeps_inner(spark):
-    df = one_col(spark, ["\t 07/08/2021\u00a0", " a  b ", "\u3000x\u2003", None])
-    assert values_of(df, lf.strip_whitespace("v")) == ["07/08/2021", "a  b", "x", None]
-
-
 def test_strip_quotes_and_quote_count(spark):
     df = one_col(spark, ['"01/02/2020"', '""01/02/2020""', "none", None])
     assert values_of(df, lf.strip_quotes("v")) == ["01/02/2020", "01/02/2020", "none", None]
@@ -82,11 +77,6 @@ def test_cast_strict_int_truncates_and_rejects_null(spark):
         one_col(spark, [None]).select(lf.cast_strict_int("v")).collect()
 
 
-def test_whole_number_text_check(spark):
-    df = one_col(spark, ["12", "12.0", "12.5", " 12", "99999999999999999999", None])
-    assert values_of(df, lf.is_whole_number_text("v")) == [True, True, False, False, False, None]
-
-
 @pytest.mark.parametrize(
     "text, days, error",
     [

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendlake.plans import audited, keyed, quality, reconciliation, reports, storage, strict, validation
 
-from conftest import assert_same, data_dir, duck_rows, plan_text, rows_of, runs_python
+from frame_checks import assert_same, data_dir, duck_rows, plan_text, rows_of, runs_python
 
 # (job, DuckDB statement) pairs; each job takes (spark, data_dir).
 JOBS = {
@@ -157,15 +157,6 @@ def test_data_dir_helper_points_at_test_tables():
     assert data_dir("sf0.001").endswith("sf0.001")
 
 
-def test_keyed_job_with_salted_hot_cards_gives_the_same_detail(spark, sf001):
-    loans = spark.read.parquet(f"{sf001}/loan_export.parquet")
-    customers = spark.read.parquet(f"{sf001}/customer_export.parquet")
-    run = keyed.run_keyed_job(loans, customers, "salted_detail", "salted_summary", hot_card_rows=100)
-    assert run.frequent_count == sum(duck_rows(keyed.FREQUENT_BORROWERS_SQL, sf001).values())
-    assert_same(run.detail, keyed.BOOKS_WITH_CUSTOMERS_SQL, sf001)
-    assert_same(run.summary, keyed.BOOKS_PER_CUSTOMER_SQL, sf001)
-
-
 def test_csv_only_exports_return_the_csv_copy(spark, sf001, scratch):
     summary = keyed.customer_summary_export_job(spark, sf001, to_csv=True, csv_path=f"{scratch}/summary_csv_only")
     assert_same(summary, keyed.BOOKS_PER_CUSTOMER_SQL, sf001)

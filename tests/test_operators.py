@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lendlake.operators import audit, cleaning, joins, quality
 from lendlake.plans import keyed, reconciliation
 
-from conftest import plan_text
+from frame_checks import plan_text
 
 # Names, titles, card numbers and dates in these tests are made up for the tests.
 
@@ -179,22 +179,6 @@ def test_strict_loans_drop_before_parsing_and_fix_the_allowance(spark):
     assert named == {1: "Ann", 2: "Ann", 4: "Unknown Customer", 5: "Unknown Customer"}
 
 
-def test_salted_join_equals_the_plain_join_on_a_hot_card(spark):
-    loans = spark.range(3000).select(
-        F.col("id").alias("book_pk"),
-        F.when(F.col("id") % 3 == 0, F.lit(7)).when(F.col("id") % 11 == 0, F.lit(None)).otherwise(F.col("id") % 50).alias("book_customer_fk"),
-    )
-    customers = spark.createDataFrame(
-        [(7, "Hot"), (7, "Hot again"), (1, "One"), (2, None), (99, "Nobody")], "customer_pk long, customer_name string"
-    )
-    hot = joins.hot_keys(loans, "book_customer_fk", 500)
-    assert [r[0] for r in hot.collect()] == [7]
-    salted = joins.left_join_fk_salted(loans, customers, "book_customer_fk", "customer_pk", hot, buckets=8)
-    plain = joins.left_join_fk(loans, customers, "book_customer_fk", "customer_pk")
-    assert salted.columns == plain.columns
-    assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
-
-
 def test_name_variants_ignore_case_and_spaces_only(spark):
     from lendlake.plans import reports
 

@@ -7,7 +7,7 @@ import re
 from lendlake.plans import audited, keyed, quality, strict, validation
 from lendlake.sources.tables import read_text_export
 
-from conftest import plan_text, runs_python
+from frame_checks import plan_text, runs_python
 
 
 def scans(plan: str) -> int:

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendlake.sources import csv as csvio
 from lendlake.sources import sinks, tables
 
-from conftest import plan_text
+from frame_checks import plan_text
 
 # Names, titles, card numbers and dates in these tests are made up for the tests.
 
@@ -71,8 +73,8 @@ def test_csv_round_trip_keeps_spaces_commas_quotes_and_unicode(spark, scratch):
 
 def test_save_table_modes(spark):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
-    assert tables.save_table(df, "modes_t") == 2
-    assert tables.save_table(df, "modes_t", "replace") == 2
+    assert tables.save_table(df, "modes_t").rows == 2
+    assert tables.save_table(df, "modes_t", "replace").rows == 2
     assert spark.table("modes_t").count() == 2
     tables.save_table(df, "modes_t", "append")
     assert spark.table("modes_t").count() == 4
@@ -83,7 +85,7 @@ def test_save_table_modes(spark):
 
 def test_save_table_counts_an_empty_frame(spark):
     empty = spark.createDataFrame([], "k long")
-    assert tables.save_table(empty, "empty_t") == 0
+    assert tables.save_table(empty, "empty_t").rows == 0
     assert spark.table("empty_t").count() == 0
 
 
@@ -155,18 +157,37 @@ def test_jdbc_errors_propagate(spark):
 
 def test_partitioned_table_prunes_folders_on_read(spark):
     df = spark.createDataFrame([(1, "2021-01"), (2, "2021-02"), (3, "2021-02")], "k long, month string")
-    assert tables.save_table(df, "partitioned_t", partition_by=["month"]) == 3
+    assert tables.save_table(df, "partitioned_t", partition_by=["month"]).rows == 3
     back = spark.table("partitioned_t").where("month = '2021-02'")
     assert sorted(r.k for r in back.collect()) == [2, 3]
     assert "PartitionFilters: [isnotnull(month" in plan_text(back)
 
 
-def test_bucketed_table_joins_without_shuffling_it(spark):
-    df = spark.range(200).selectExpr("id AS k", "CAST(id AS STRING) AS v")
-    tables.save_table(df, "bucketed_t", bucket_by=(4, "k"))
-    other = spark.range(50).selectExpr("id * 2 AS k")
-    joined = other.hint("shuffle_merge").join(spark.table("bucketed_t"), "k")
-    plan = plan_text(joined)
-    assert "Bucketed: true" in plan
-    assert plan.count("Arguments: hashpartitioning(") == 1
-    assert joined.count() == 50
+def test_saved_frames_outlive_a_replacement(spark):
+    first = tables.save_table(spark.range(3), "replaced_t")
+    tables.save_table(spark.range(5).withColumn("more", F.lit("x")), "replaced_t")
+    assert (first.frame.count(), spark.table("replaced_t").count(), spark.table("replaced_t").columns) == (3, 5, ["id", "more"])
+    tables.save_table(spark.range(7).withColumn("more", F.lit("x")), "replaced_t")
+    assert spark.table("replaced_t").count() == 7
+    assert tables.remove_old_versions(spark, "replaced_t") == 2
+    assert spark.table("replaced_t").count() == 7
+
+
+def test_jobs_that_save_the_same_table_at_once_all_succeed(spark):
+    def save(n: int) -> int:
+        return tables.save_table(spark.range(n), "contested_t").frame.count()
+
+    with ThreadPoolExecutor(4) as pool:
+        assert list(pool.map(save, range(1, 13))) == list(range(1, 13))
+    assert 1 <= spark.table("contested_t").count() <= 12
+
+
+def test_append_finds_a_table_that_another_session_saved(spark):
+    """Dropping an external table forgets it but keeps its files, as a new session with its own catalog would."""
+    tables.save_table(spark.range(2), "kept_t")
+    spark.sql("DROP TABLE kept_t")
+    assert tables.save_table(spark.range(1), "kept_t", "append").frame.count() == 3
+    assert spark.table("kept_t").count() == 3
+    spark.sql("DROP TABLE kept_t")
+    with pytest.raises(FileExistsError):
+        tables.save_table(spark.range(1), "kept_t", "fail")

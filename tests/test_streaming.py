@@ -11,7 +11,7 @@ import pytest
 from lendlake.plans import keyed, strict
 from lendlake.streaming import jobs
 
-from conftest import assert_same, duck_rows, rows_of
+from frame_checks import assert_same, duck_rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -79,10 +79,10 @@ def test_running_aggregates_resume_without_double_counting(spark, sf001, scratch
     assert_same(dups, jobs.DUPLICATE_LOAN_IDS_STREAM_SQL, sf001)
 
 
-def test_export_source_of_a_single_file(sf001):
-    source = jobs.export_source(sf001)
+def test_export_source_of_a_single_file(spark, sf001):
+    source = jobs.export_source(spark, sf001)
     assert source.folder == sf001 and source.pattern == "loan_export.parquet"
-    assert source.identity == jobs.export_source(sf001 + "/").identity
+    assert source.identity == jobs.export_source(spark, sf001 + "/").identity
 
 
 def test_duplicate_stream_sql_lists_repeated_ids(sf001):
@@ -110,3 +110,39 @@ def test_streams_read_csv_exports(spark, sf001, scratch):
     base = tempfile.mkdtemp(dir=scratch)
     out = jobs.loans_enriched_stream(spark, source, base=base, max_files_per_trigger=1)
     assert_same(out, keyed.LOANS_ENRICHED_SQL, sf001)
+
+
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_file_and_folder_exports_read_alike_and_afresh_when_replaced(spark, sf001, scratch, scheme):
+    lines = spark.read.parquet(f"{sf001}/loan_export.parquet")
+    folder = tempfile.mkdtemp(dir=scratch, prefix="replaced-")
+    shutil.copy(f"{sf001}/loan_export.parquet", folder)
+    assert jobs.load_metrics_stream_job(spark, scheme + folder).first().rows_loaded == lines.count()
+    os.remove(f"{folder}/loan_export.parquet")
+    for n in (700, 300):
+        lines.limit(n).repartition(2).write.mode("overwrite").parquet(f"{folder}/loan_export.parquet")
+        assert jobs.load_metrics_stream_job(spark, scheme + folder).first().rows_loaded == n
+    with pytest.raises(FileNotFoundError):
+        jobs.export_source(spark, scheme + folder, "no_such_export")
+
+
+def test_empty_export_has_zero_load_counts(spark, sf001, scratch):
+    folder = tempfile.mkdtemp(dir=scratch, prefix="empty-")
+    spark.read.parquet(f"{sf001}/loan_export.parquet").limit(0).write.parquet(f"{folder}/loan_export.parquet")
+    assert [tuple(r) for r in jobs.load_metrics_stream_job(spark, folder).collect()] == [("loan_export", 0, 6, 0, 0)]
+
+
+def test_row_streams_fill_their_own_tables(spark, sf001):
+    out = jobs.loans_enriched_stream_job(spark, sf001)
+    table = f"loans_enriched_stream_{jobs.export_source(spark, sf001).identity}"
+    assert rows_of(spark.table(table)) == rows_of(out)
+
+
+def test_folded_changelog_reads_only_newer_batches(spark, sf001, scratch, loan_parts):
+    source, base = new_source(scratch), tempfile.mkdtemp(dir=scratch)
+    feed(loan_parts[:3], source.folder)
+    jobs.duplicate_loan_ids_stream(spark, source, base=base, max_files_per_trigger=1)
+    feed(loan_parts[3:], source.folder)
+    dups = jobs.duplicate_loan_ids_stream(spark, source, base=base)
+    assert all("/snapshots/batch_id=3/" in f for f in dups.inputFiles())
+    assert_same(dups, jobs.DUPLICATE_LOAN_IDS_STREAM_SQL, sf001)
