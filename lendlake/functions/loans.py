@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.text import WHITESPACE_CLASS, col_of
 
 # The first white-space-separated token, when it is an optionally signed run of digits.
+PERIOD_ERROR = "loan period has no integer first token: "
 _LEADING_INTEGER = f"^{WHITESPACE_CLASS}*([+-]?[0-9]+)(?:{WHITESPACE_CLASS}|$)"
 
 
@@ -37,7 +38,7 @@ def loan_period_days(c: Column | str, on_error: str = "null") -> Column:
     text, token = _period_parts(c)
     number = token.try_cast("long")
     if on_error == "raise":
-        bad = F.raise_error(F.concat(F.lit("loan period has no integer first token: "), c)).cast("long")
+        bad = F.raise_error(F.concat(F.lit(PERIOD_ERROR), c)).cast("long")
         number = F.when(token == "", bad).otherwise(number)
     return (
         F.when(text.contains("week"), F.try_multiply(number, F.lit(7).cast("long")))

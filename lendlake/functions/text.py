@@ -73,6 +73,11 @@ def strip_quotes(c: Column | str) -> Column:
     return F.replace(col_of(c), F.lit('"'), F.lit(""))
 
 
+def strip_whitespace(c: Column | str) -> Column:
+    """Strip leading and trailing white space of any kind (tabs, no-break spaces...)."""
+    return F.regexp_replace(col_of(c), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+
+
 def quote_count(c: Column | str) -> Column:
     """Number of double-quote characters in the text; 0 for null."""
     return F.coalesce(F.regexp_count(col_of(c), F.lit('"')), F.lit(0)).cast("long")

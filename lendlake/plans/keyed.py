@@ -25,10 +25,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendlake.functions.dates import parse_day_month_year, parse_padded_day_month_year
-from lendlake.functions.loans import date_order_flag, loan_duration, loan_period_days, overdue_flag
+from lendlake.functions.loans import (
+    PERIOD_ERROR,
+    date_order_flag,
+    loan_duration,
+    loan_period_days,
+    overdue_flag,
+    period_parse_error,
+)
 from lendlake.functions.numbers import cast_nullable_int
 from lendlake.functions.text import strip_quotes
-from lendlake.operators.cleaning import drop_null_keys, normalize_headers, null_missing_values, project_columns
+from lendlake.operators.cleaning import drop_null_keys, is_missing, normalize_headers, null_missing_values, project_columns
 from lendlake.operators.joins import left_join_fk
 from lendlake.operators.quality import duplicate_key_rows
 from lendlake.plans import duckdb_sql as q
@@ -339,6 +346,30 @@ def books_with_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_keyed_job(_loans(spark, data_dir), _customers(spark, data_dir)).detail
 
 
+def run_without_rejected_periods(loans_raw: DataFrame, customers_raw: DataFrame, prefix: str = "raise_mode_") -> KeyedRun:
+    """The keyed job in raise mode; if a loan period stops it, once more without the loans at fault.
+
+    A stopped run replaces no table.  The loans set aside are saved, as they
+    came, as the table ``<prefix>rejected_loans``; the detail and the summary
+    go to tables with the same prefix.
+    """
+    names = (prefix + DETAIL_TABLE, prefix + SUMMARY_TABLE)
+    try:
+        return run_keyed_job(loans_raw, customers_raw, *names, on_period_error="raise")
+    except Exception as e:
+        if PERIOD_ERROR not in str(e):
+            raise
+        log.warning("loans with an unreadable period are set aside: %s", str(e).splitlines()[0])
+    rejected = period_parse_error("days_allowed_to_borrow") & ~is_missing(loans_raw, "id")
+    save_table(loans_raw.where(rejected), prefix + "rejected_loans")
+    return run_keyed_job(loans_raw.where(~rejected), customers_raw, *names, on_period_error="raise")
+
+
+def books_with_customers_raise_mode_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The joined detail of the keyed job in raise mode, loans with an unreadable period set aside."""
+    return run_without_rejected_periods(_loans(spark, data_dir), _customers(spark, data_dir)).detail
+
+
 def books_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-customer summary, computed without the row-level join (not saved)."""
     return summarise_per_customer(typed_loans(spark, data_dir), typed_customers(spark, data_dir))
@@ -443,3 +474,6 @@ FREQUENT_BORROWERS_SQL = _WITH + f"SELECT * FROM books_per_customer WHERE total_
 LOAD_CLEAN_LOANS_SQL = _WITH + "SELECT * FROM loans_clean"
 LOAD_CLEAN_CUSTOMERS_SQL = _WITH + "SELECT * FROM customers_clean"
 LOAD_CLEAN_EXTRACT_SQL = "SELECT * FROM loan_extract WHERE id IS NOT NULL AND NOT isnan(id)"
+BOOKS_WITH_CUSTOMERS_RAISE_MODE_SQL = (
+    _WITH + f"SELECT * FROM books_with_customers WHERE NOT {q.period_error('maximum_days_to_borrow')}"
+)

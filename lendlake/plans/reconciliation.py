@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from lendlake.operators.cleaning import any_missing, is_missing
 from lendlake.plans import duckdb_sql as q
 from lendlake.plans import keyed
+from lendlake.plans.strict import CUSTOMER_COLUMNS, LOAN_COLUMNS
 from lendlake.sources.tables import read_text_export
 
-_EXPORTS = {keyed.LOANS: ("id", q.LOAN_COLUMNS), keyed.CUSTOMERS: ("customer_id", q.CUSTOMER_COLUMNS)}
+_EXPORTS = {keyed.LOANS: ("id", LOAN_COLUMNS), keyed.CUSTOMERS: ("customer_id", CUSTOMER_COLUMNS)}
 
 
 def load_balance(raw: DataFrame, key: str, table_name: str) -> DataFrame:
@@ -42,30 +43,14 @@ def load_balance(raw: DataFrame, key: str, table_name: str) -> DataFrame:
     )
 
 
-def detail_counts(per_card: DataFrame, customers: DataFrame) -> DataFrame:
-    """Row counts of the joined detail, computed without the row-level join.
-
-    ``per_card`` holds loans per card number (``keyed.loans_per_card``).  A
-    loan whose card is listed ``L`` times, ``N`` of them with a name, gives
-    ``L`` joined rows (``N`` named, ``L - N`` unnamed), or one unmatched row
-    when ``L`` is 0.  Customers are counted per card number, so the join sees
-    one row per card on each side.
-    """
-    per_card = per_card.select("book_customer_fk", F.col("loans").alias("n"))
-    listings = (
-        customers.where(F.col("customer_pk").isNotNull())
-        .groupBy("customer_pk")
-        .agg(F.count(F.lit(1)).alias("listed"), F.count("customer_name").alias("named"))
-    )
-    joined = per_card.join(listings, per_card["book_customer_fk"] == listings["customer_pk"], "left")
-    n = F.col("n")
-    listed = F.coalesce(F.col("listed"), F.lit(0))
-    named = F.coalesce(F.col("named"), F.lit(0))
-    return joined.agg(
-        F.sum(n * F.greatest(listed, F.lit(1))).cast("long").alias("joined_rows"),
-        F.sum(F.when(listed == 0, n).otherwise(0)).cast("long").alias("unmatched_rows"),
-        F.sum(n * (listed - named)).cast("long").alias("unnamed_rows"),
-        F.sum(n * named).cast("long").alias("summarised_rows"),
+def detail_counts(detail: DataFrame) -> DataFrame:
+    """Rows of the joined detail: all, without a customer, with an unnamed one, and with a named one."""
+    matched, named = F.col("customer_pk").isNotNull(), F.col("customer_name").isNotNull()
+    return detail.agg(
+        F.count(F.lit(1)).alias("joined_rows"),
+        F.count_if(~matched).alias("unmatched_rows"),
+        F.count_if(matched & ~named).alias("unnamed_rows"),
+        F.count_if(matched & named).alias("summarised_rows"),
     )
 
 
@@ -126,10 +111,13 @@ def load_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the per-customer summary counts exactly the matched, named rows of the joined detail."""
-    per_card = keyed.loans_per_card(keyed.typed_loans(spark, data_dir))
-    customers = keyed.typed_customers(spark, data_dir)
-    return summary_balance(detail_counts(per_card, customers), keyed.summarise_cards(per_card, customers))
+    """Whether the per-customer summary counts exactly the matched, named rows of the joined detail.
+
+    The detail is joined row by row and the summary is not, so neither can
+    hide a fault of the other.
+    """
+    detail = keyed.join_customers(keyed.typed_loans(spark, data_dir), keyed.typed_customers(spark, data_dir))
+    return summary_balance(detail_counts(detail), keyed.books_per_customer(spark, data_dir))
 
 
 def customer_key_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:

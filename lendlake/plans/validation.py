@@ -6,6 +6,8 @@ once per distinct value, so their cost is one aggregate over the loans.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,18 +91,18 @@ def flag_counts_per_customer(enriched: DataFrame, customers: DataFrame) -> DataF
     )
 
 
-def invalid_id_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Present id and card texts that are not whole numbers in the 64-bit range, with row counts."""
-    loans = null_missing_values(read_text_export(spark, data_dir, keyed.LOANS))
-    customers = null_missing_values(read_text_export(spark, data_dir, keyed.CUSTOMERS))
-    checked = [(keyed.LOANS, loans, "id"), (keyed.LOANS, loans, "customer_id"), (keyed.CUSTOMERS, customers, "customer_id")]
-    parts = [
-        df.where(F.col(c).isNotNull() & whole_number_value(c).isNull()).select(
-            F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.col(c).alias("value")
-        )
-        for table, df, c in checked
-    ]
-    offending = parts[0].unionByName(parts[1]).unionByName(parts[2])
+def invalid_id_table(exports: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
+    """Present texts that are not whole numbers in the 64-bit range, with row counts.
+
+    ``exports`` gives for each table name its lines and the columns to check;
+    each table is read once, whatever the number of columns.
+    """
+    parts = []
+    for table, (lines, columns) in exports.items():
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])
+        parts.append(null_missing_values(lines).select(F.lit(table).alias("table_name"), F.inline(cells)))
+    cells = reduce(DataFrame.unionByName, parts)
+    offending = cells.where(F.col("value").isNotNull() & whole_number_value("value").isNull())
     return offending.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).cast("long").alias("rows"))
 
 
@@ -149,7 +151,8 @@ def overdue_per_customer_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invalid_id_texts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Present id and card texts that are not whole numbers, which would stop the typing steps."""
-    return invalid_id_table(spark, data_dir)
+    loans, customers = (read_text_export(spark, data_dir, name) for name in (keyed.LOANS, keyed.CUSTOMERS))
+    return invalid_id_table({keyed.LOANS: (loans, ["id", "customer_id"]), keyed.CUSTOMERS: (customers, ["customer_id"])})
 
 
 # ---------------------------------------------------------------- DuckDB statements of the same rules

@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("loan_export", "customer_export", "loan_extract", "orders", "customer")
+TABLES = ("loan_export", "customer_export", "loan_extract", "loan_arrivals", "orders", "customer")
 
 
 def data_dir(name: str) -> str:

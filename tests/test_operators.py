@@ -137,12 +137,16 @@ def test_detail_counts_equal_counting_the_joined_rows(spark):
     customers = spark.createDataFrame(
         [(10, "Ann"), (10, None), (10, "Ann"), (11, None), (13, "Cy"), (None, "Nobody")], "customer_pk long, customer_name string"
     )
-    got = reconciliation.detail_counts(keyed.loans_per_card(loans), customers).collect()[0]
     detail = keyed.join_customers(loans, customers)
+    got = reconciliation.detail_counts(detail).first()
     assert got.joined_rows == detail.count() == 10
     assert got.unmatched_rows == detail.where("customer_pk is null").count() == 2
     assert got.unnamed_rows == detail.where("customer_pk is not null and customer_name is null").count() == 3
     assert got.summarised_rows == detail.where("customer_pk is not null and customer_name is not null").count() == 5
+    summary = keyed.summarise_per_customer(loans, customers)
+    damaged = summary.where("customer_name <> 'Cy'")
+    counts = reconciliation.detail_counts(detail)
+    assert [reconciliation.summary_balance(counts, s).first().consistent for s in (summary, damaged)] == [True, False]
 
 
 def test_project_columns_renames_computes_adds_and_drops(spark):
