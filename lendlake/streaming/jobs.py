@@ -100,6 +100,11 @@ def stream_dir(
     return posixpath.join(base or posixpath.join(work_dir(spark), "streams"), job, identity)
 
 
+def stream_table(job: str, folder: str) -> str:
+    """Name of the table over the output of ``job`` in ``folder``; no batch job saves under it."""
+    return f"{job}_stream_{hashlib.sha1(folder.encode()).hexdigest()[:12]}"
+
+
 def append_to_folder(df: DataFrame, folder: str, table: str | None = None) -> DataFrame:
     """Run a row-level stream into a Parquet file sink and return the sink's rows.
 
@@ -178,12 +183,12 @@ def loans_enriched_stream(
 ) -> DataFrame:
     """Typed, enriched loans appended as lines arrive; returns the output.
 
-    The output is also the table ``loans_enriched_stream_`` with the source's identity.
+    The output is also a catalog table, named by ``stream_table``.
     """
     lines = read_loan_stream(spark, source, max_files_per_trigger)
     enriched = keyed.enrich_loans(_typed_stream(lines))
     folder = stream_dir(spark, "loans_enriched", source, base, enriched.schema)
-    return append_to_folder(enriched, folder, f"loans_enriched_stream_{source.identity}")
+    return append_to_folder(enriched, folder, stream_table("loans_enriched", folder))
 
 
 def books_with_customers_stream(
@@ -195,12 +200,12 @@ def books_with_customers_stream(
 ) -> DataFrame:
     """Arriving loans enriched and left-joined to the fixed customer table ``customers``.
 
-    The output is also the table ``books_with_customers_stream_`` with the source's identity.
+    The output is also a catalog table, named by ``stream_table``.
     """
     lines = read_loan_stream(spark, source, max_files_per_trigger)
     detail = keyed.join_customers(keyed.enrich_loans(_typed_stream(lines)), customers)
     folder = stream_dir(spark, "books_with_customers", source, base, detail.schema)
-    return append_to_folder(detail, folder, f"books_with_customers_stream_{source.identity}")
+    return append_to_folder(detail, folder, stream_table("books_with_customers", folder))
 
 
 def books_per_customer_stream(

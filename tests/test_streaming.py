@@ -132,10 +132,13 @@ def test_empty_export_has_zero_load_counts(spark, sf001, scratch):
     assert [tuple(r) for r in jobs.load_metrics_stream_job(spark, folder).collect()] == [("loan_export", 0, 6, 0, 0)]
 
 
-def test_row_streams_fill_their_own_tables(spark, sf001):
-    out = jobs.loans_enriched_stream_job(spark, sf001)
-    table = f"loans_enriched_stream_{jobs.export_source(spark, sf001).identity}"
-    assert rows_of(spark.table(table)) == rows_of(out)
+def test_row_streams_fill_their_own_tables(spark, sf001, scratch):
+    source = jobs.export_source(spark, sf001)
+    for _ in range(2):  # the same source with another base has a table of its own
+        base = tempfile.mkdtemp(dir=scratch)
+        out = jobs.loans_enriched_stream(spark, source, base=base)
+        table = jobs.stream_table("loans_enriched", jobs.stream_dir(spark, "loans_enriched", source, base, out.schema))
+        assert rows_of(spark.table(table)) == rows_of(out)
 
 
 def test_folded_changelog_reads_only_newer_batches(spark, sf001, scratch, loan_parts):
