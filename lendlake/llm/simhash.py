@@ -174,19 +174,23 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, distance: int = 4)
     return prints.join(groups, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 
-def remove_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
+def remove_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, broadcast_rows: int = 1_000_000) -> DataFrame:
     """``docs`` with one document, that of the smallest ``doc_id``, of each near-duplicate group.
 
     Rows without a ``doc_id`` are compared with nothing and stay.  Of rows
-    that repeat a kept ``doc_id`` one stays.
+    that repeat a kept ``doc_id`` one stays.  Up to ``broadcast_rows`` ids to
+    drop are sent to every executor, so the texts stay where they are; more
+    are joined.
     """
-    groups = checkpointed(near_duplicate_groups(docs.where("doc_id IS NOT NULL"), shingle, distance))
-    kept = groups.where("doc_id = component_id").select(F.col("component_id").alias("doc_id"))
-    ids = kept.agg(F.count("doc_id"), F.count_distinct("doc_id")).first()
-    out = docs.join(kept.distinct(), "doc_id", "left_semi")
-    if ids[0] > ids[1]:
-        out = out.dropDuplicates(["doc_id"])
-    return out.union(docs.where("doc_id IS NULL")).select(docs.columns)
+    groups = near_duplicate_groups(docs.where("doc_id IS NOT NULL"), shingle, distance)
+    kept = F.bool_or(F.col("doc_id") == F.col("component_id"))
+    ids = checkpointed(groups.groupBy("doc_id").agg(kept.alias("kept"), F.count(F.lit(1)).alias("rows")))
+    counts = ids.agg(F.count_if(~F.col("kept")), F.count_if(F.col("kept") & (F.col("rows") > 1))).first()
+    dropped = ids.where(~F.col("kept")).select("doc_id")
+    out = docs.join(F.broadcast(dropped) if counts[0] <= broadcast_rows else dropped, "doc_id", "left_anti")
+    if counts[1]:
+        out = out.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(out.where("doc_id IS NULL"))
+    return out.select(docs.columns)
 
 
 def near_duplicate_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
