@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.llm.columns import checkpointed, replace_column, unused_name, utf8_texts
+from lendlake.llm.columns import checkpointed, in_slices, replace_column, unused_name, utf8_texts
 from lendlake.sources.tables import read_export
 
 # A-Z become a-z; digits, letters and all bytes of non-ASCII characters stay; anything else separates words.
@@ -175,7 +175,7 @@ def _marker(texts, window: int, marks: str):
         automaton = PassageAutomaton(
             ((item_id or "", normalised_words(text.encode())) for item_id, text in texts.value), window
         )
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = []
             old = batch.column(batch.schema.get_field_index(marks)).to_pylist()
             for text, before in zip(utf8_texts(batch.column(batch.schema.get_field_index("text"))), old, strict=True):
@@ -218,7 +218,7 @@ def remove_passages(
     marks = unused_name(docs.columns, "marks")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             at = batch.schema.get_field_index("text")
             keep, texts = [], {}
             for i, found in enumerate(batch.column(batch.schema.get_field_index(marks)).to_pylist()):

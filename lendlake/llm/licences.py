@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.llm.columns import in_slices
 from lendlake.sources.tables import read_export
 
 # Sentence identifiers and the wordings they stand for.
@@ -138,7 +139,7 @@ def find_licences(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame
         schema = pa.schema(
             [("doc_id", pa.int64()), ("notice", pa.int32()), ("licence", pa.string()), ("sentences", pa.list_(pa.string())), ("start_char", pa.int64()), ("end_char", pa.int64())]
         )
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = [
                 dict(zip(schema.names, (doc_id, i, notice[0], list(notice[1]), *notice[2:]), strict=True))
                 for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.llm.columns import utf8_texts
+from lendlake.llm.columns import in_slices, utf8_texts
 from lendlake.sources.tables import read_export
 
 # Upper limits of the bins of each line feature; a value falls into the first bin that reaches it.
@@ -207,7 +207,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> QualityModel:
     chosen = usable.groupBy("doc_id").agg(F.max("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             parts = [Lines.of([t]) for t in utf8_texts(batch.column(2))]
             blobs = [pa.array([x(p).tobytes() for p in parts], pa.binary()) for x in (lambda p: p.bins.astype(np.int8), lambda p: p.bytes)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *blobs], ["doc_id", "quality", "bins", "sizes"])
@@ -231,7 +231,7 @@ def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher is better) of every row; null texts count as empty."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             scores = model.score(Lines.of(utf8_texts(batch.column(1)))) if batch.num_rows else []
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
@@ -243,7 +243,7 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0
     model = fit(docs, labels)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             if batch.num_rows:
                 texts = utf8_texts(batch.column(batch.schema.get_field_index("text")))
                 yield batch.filter(pa.array(model.score(Lines.of(texts)) >= threshold))

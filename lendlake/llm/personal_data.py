@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.llm.columns import replace_column
+from lendlake.llm.columns import in_slices, replace_column
 from lendlake.sources.tables import read_export
 
 KINDS = ("email", "ip", "card", "phone")
@@ -202,7 +202,7 @@ def fit(docs: DataFrame) -> np.ndarray | None:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[tuple] = Counter()
-        for batch in batches:
+        for batch in in_slices(batches):
             for text in batch.column(0).to_pylist():
                 seen.update((c.kind, c.votes) for c in candidates(text))
         rows = [{"kind": k, "votes": list(v), "n": n} for (k, v), n in seen.items()]
@@ -237,7 +237,7 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
     weights = fit(docs)
 
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             at = batch.schema.get_field_index("text")
             yield replace_column(batch, "text", [redacted(t, weights) for t in batch.column(at).to_pylist()])
 
@@ -258,7 +258,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     weights = fit(docs)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             found = [personal_spans(t, weights) for t in batch.column(1).to_pylist()]
             strict = [[c for c in spans if c.strict] for spans in found]
             counts = [pa.array([sum(c.kind == k for c in spans) for spans in strict], pa.int64()) for k in KINDS]

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.llm.columns import checkpointed, utf8_texts
+from lendlake.llm.columns import checkpointed, in_slices, utf8_texts
 from lendlake.llm.components import component_roots
 from lendlake.sources.tables import read_export
 
@@ -50,7 +50,7 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
     """``doc_id`` and ``fingerprint`` of every row of ``docs``."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             prints = pa.array([fingerprint(t, shingle) for t in utf8_texts(batch.column(1))], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), prints], ["doc_id", "fingerprint"])
 
