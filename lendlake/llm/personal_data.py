@@ -85,7 +85,7 @@ def strict_spans(text: str) -> list[tuple[str, int, int]]:
     runs = [m.span() for m in DIGITS.finditer(text)]
     for start, end in runs:
         for m in IP.finditer(text, start, end) if end - start > 6 else ():
-            if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.group().split(".")):
+            if all(len(p) <= 3 and int(p or "0") <= 255 for p in (x.lstrip("0") for x in m.group().split("."))):
                 found.append(("ip", *m.span()))
     for start, end in runs:
         for m in CARD.finditer(text, start, end) if end - start > 11 else ():

@@ -110,6 +110,12 @@ def test_strict_spans_are_those_of_the_plain_patterns():
         assert personal_data.strict_spans(text) == want, text
 
 
+def test_addresses_with_very_long_parts():
+    zeros = "0" * 5000
+    assert personal_data.strict_spans(f"{zeros}1.{zeros}.2.255") == [("ip", 0, 10_008)]
+    assert personal_data.strict_spans(f"{'9' * 5000}.1.1.1") == []
+
+
 def test_estimated_reliabilities_follow_the_better_labelers():
     r = np.random.default_rng(0)
     truth = r.random(5000) < 0.4
