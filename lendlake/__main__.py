@@ -40,7 +40,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
             "--raise-on-period", action="store_true", help="stop if a loan period cannot be read, before anything is saved"
         )
     audit = jobs.choices["audited"]
-    audit.add_argument("--output", required=True, help="folder for the CSV copy and the audit log")
+    audit.add_argument("--output", required=True, help="new folder for the CSV copy and the audit log of this run")
     sinks = audit.add_mutually_exclusive_group()
     sinks.add_argument("--sql", action="store_true", help="save to the catalog table only")
     sinks.add_argument("--csv", action="store_true", help="save to CSV only")

@@ -154,10 +154,10 @@ def drop_incomplete_rows_job(spark: SparkSession, data_dir: str, columns: Sequen
 
 
 def incomplete_loan_rows_job(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Write the loan rows the strict job drops to a quarantine folder and read them back."""
+    """Write the loan rows the strict job drops to a new quarantine folder and read them back."""
     raw = read_text_export(spark, data_dir, "loan_export")
     path = quarantine_dir or posixpath.join(job_dir(spark, "quarantine", data_dir), "loan_export")
-    quarantine_rows(raw, list(LOAN_COLUMNS)).write.mode("overwrite").parquet(path)
+    quarantine_rows(raw, list(LOAN_COLUMNS)).write.parquet(path)
     return spark.read.parquet(path)
 
 

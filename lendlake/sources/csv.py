@@ -59,15 +59,15 @@ def csv_scan(
     return null_missing_values(df) if null_tokens else df
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", quote_all: bool = False) -> None:
-    """Write a CSV folder with a header: ISO dates, empty fields for nulls, text kept as is.
+def write_csv(df: DataFrame, path: str, quote_all: bool = False) -> None:
+    """Write a new CSV folder with a header: ISO dates, empty fields for nulls, text kept as is.
 
     Leading and trailing spaces are kept (Spark trims them by default) and
-    inner quotes are doubled.
+    inner quotes are doubled.  Fails if there is something at ``path``: nothing
+    is ever overwritten.
     """
     (
-        df.write.mode(mode)
-        .option("header", True)
+        df.write.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("quoteAll", quote_all)

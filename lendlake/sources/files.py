@@ -37,8 +37,3 @@ def status(spark: SparkSession, location: str) -> tuple[int, int]:
     path, files = _path(spark, location)
     found = files.getFileStatus(path)
     return found.getLen(), found.getModificationTime()
-
-
-def remove_folder(spark: SparkSession, location: str) -> None:
-    path, files = _path(spark, location)
-    files.delete(path, True)

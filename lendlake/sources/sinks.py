@@ -23,10 +23,10 @@ def _observed_count(observed: Observation) -> int:
     return int(observed.get.get("rows", 0))
 
 
-def save_csv(df: DataFrame, path: str, mode: str = "overwrite") -> int:
-    """Write ``df`` as a CSV folder (see ``write_csv``) and return the rows written."""
+def save_csv(df: DataFrame, path: str) -> int:
+    """Write ``df`` as a new CSV folder (see ``write_csv``) and return the rows written."""
     observed = Observation(f"save_csv_{uuid.uuid4().hex}")
-    write_csv(df.observe(observed, F.count(F.lit(1)).alias("rows")), path, mode=mode)
+    write_csv(df.observe(observed, F.count(F.lit(1)).alias("rows")), path)
     return _observed_count(observed)
 
 

@@ -140,7 +140,9 @@ def save_table(df: DataFrame, name: str, mode: str = "replace", partition_by: li
     ``FileExistsError`` if the table exists, leaving it untouched.  Every
     replacing save writes a folder of its own below the table's location and
     then points the name at it, so frames and jobs that still read the version
-    before it go on undisturbed; ``remove_old_versions`` clears them away.
+    before it go on undisturbed.  Old versions stay; ``versions`` lists them.
+    A managed table, whose files Spark would delete with it, was made by
+    something else and is not replaced: ``FileExistsError`` is raised.
     ``append`` also finds a table that an earlier session saved and this one
     does not know yet.  The row count is observed during the write, so it
     costs no second pass.  ``partition_by`` lays the table out in folders by
@@ -152,6 +154,8 @@ def save_table(df: DataFrame, name: str, mode: str = "replace", partition_by: li
     stored = [] if known or write_mode == "overwrite" else versions(spark, name)
     if write_mode == "errorifexists" and (known or stored):
         raise FileExistsError(f"table {name} already exists")
+    if write_mode == "overwrite" and known and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise FileExistsError(f"table {name} was not saved by this library; rename or drop it first")
     observed = Observation(f"save_{name}_{uuid.uuid4().hex}")
     counted = df.observe(observed, F.count(F.lit(1)).alias("rows"))
     if write_mode == "append" and (known or stored):
@@ -168,17 +172,6 @@ def save_table(df: DataFrame, name: str, mode: str = "replace", partition_by: li
     return SavedTable(int(observed.get.get("rows", 0)), saved)
 
 
-def remove_old_versions(spark: SparkSession, name: str, keep: int = 1) -> int:
-    """Deletes all but the newest ``keep`` saved versions of table ``name`` and returns how many went.
-
-    Call it when no job reads an older version any more.
-    """
-    old = versions(spark, name)[:-max(1, keep)]
-    for folder in old:
-        files.remove_folder(spark, folder)
-    return len(old)
-
-
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """A full scan of the stored table ``name``."""
     return spark.table(name)

@@ -6,8 +6,8 @@ append to a Parquet file sink, whose commit log makes each line appear
 exactly once even when a batch is retried.  Running aggregates (per-card
 loan counts behind the customer summary, load counts, repeated ids) keep
 their state in the checkpoint and emit the changed rows of every micro-batch
-to a changelog folder, one sub-folder per batch id, overwritten when a batch
-is replayed; after each run the changelog is folded into a snapshot with the
+to a changelog folder, one sub-folder per batch id, in which a replayed batch
+is written anew beside the first attempt; after each run the changelog is folded into a snapshot with the
 latest row per key.
 
 No watermark is set: late lines are never dropped and no state expires.
@@ -24,7 +24,8 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -135,10 +136,11 @@ def update_changelog(
     changelog, snapshots = posixpath.join(folder, "changelog"), posixpath.join(folder, "snapshots")
     shape = emit(spark.createDataFrame([], df.schema)).schema
     seed = start if start is not None else spark.createDataFrame([], shape)
-    seed.write.mode("ignore").parquet(posixpath.join(snapshots, "batch_id=-1"))
+    if next(_finished(spark, snapshots), None) is None:
+        seed.write.parquet(_attempt(snapshots, -1))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        emit(batch).write.mode("overwrite").parquet(posixpath.join(changelog, f"batch_id={batch_id}"))
+        emit(batch).write.parquet(_attempt(changelog, batch_id))
 
     query = df.writeStream.outputMode("update").foreachBatch(write)
     query = query.option("checkpointLocation", posixpath.join(folder, "checkpoint")).trigger(availableNow=True)
@@ -146,27 +148,38 @@ def update_changelog(
     return _folded(spark, changelog, snapshots, shape, keys)
 
 
-def _batches(spark: SparkSession, folder: str) -> list[int]:
-    """Numbers of the complete batches in ``folder``, ascending."""
+def _attempt(folder: str, batch_id: int) -> str:
+    """A new folder for one attempt at writing a batch, so what a stopped run left behind is never in the way."""
+    return posixpath.join(folder, f"batch_id={batch_id}", f"attempt-{uuid.uuid4().hex}")
+
+
+def _finished(spark: SparkSession, folder: str, after: int = -2) -> Iterator[tuple[int, str]]:
+    """Number and folder of every completely written batch with a number above ``after``, newest first."""
     names = [name for name, _, _ in files.listing(spark, folder) if name.startswith("batch_id=")]
-    return sorted(int(n.split("=")[1]) for n in names if files.exists(spark, posixpath.join(folder, n, "_SUCCESS")))
+    for batch_id in sorted((int(n.split("=")[1]) for n in names), reverse=True):
+        if batch_id <= after:
+            return
+        home = posixpath.join(folder, f"batch_id={batch_id}")
+        attempts = [posixpath.join(home, name) for name, _, _ in files.listing(spark, home)]
+        whole = next((a for a in attempts if files.exists(spark, posixpath.join(a, "_SUCCESS"))), None)
+        if whole:
+            yield batch_id, whole
 
 
 def _folded(spark: SparkSession, changelog: str, snapshots: str, shape: T.StructType, keys: Sequence[str]) -> DataFrame:
     """The latest row per key as a snapshot that includes every finished batch; written if there are newer ones."""
-    done = _batches(spark, snapshots)[-1]
-    newer = [b for b in _batches(spark, changelog) if b > done]
+    done, snapshot = next(_finished(spark, snapshots))
+    newer = dict(_finished(spark, changelog, after=done))
     reader = spark.read.schema(shape)
-    state = reader.parquet(posixpath.join(snapshots, f"batch_id={done}"))
+    state = reader.parquet(snapshot)
     if not newer:
         return state
     rows = state.withColumn("batch_id", F.lit(done).cast("long"))
-    paths = [posixpath.join(changelog, f"batch_id={b}") for b in newer]
     numbered = T.StructType([*shape.fields, T.StructField("batch_id", T.LongType())])
-    rows = rows.unionByName(spark.read.schema(numbered).option("basePath", changelog).parquet(*paths))
+    rows = rows.unionByName(spark.read.schema(numbered).option("basePath", changelog).parquet(*newer.values()))
     values = [c for c in shape.names if c not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("latest"))
-    folded = posixpath.join(snapshots, f"batch_id={newer[-1]}")
+    folded = _attempt(snapshots, max(newer))
     latest.select(*[F.col(c) if c in keys else F.col(f"latest.{c}").alias(c) for c in shape.names]).write.parquet(folded)
     return reader.parquet(folded)
 

@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -169,8 +170,19 @@ def test_saved_frames_outlive_a_replacement(spark):
     assert (first.frame.count(), spark.table("replaced_t").count(), spark.table("replaced_t").columns) == (3, 5, ["id", "more"])
     tables.save_table(spark.range(7).withColumn("more", F.lit("x")), "replaced_t")
     assert spark.table("replaced_t").count() == 7
-    assert tables.remove_old_versions(spark, "replaced_t") == 2
-    assert spark.table("replaced_t").count() == 7
+    assert [spark.read.parquet(v).count() for v in tables.versions(spark, "replaced_t")] == [3, 5, 7]
+
+
+def test_tables_and_folders_of_others_are_never_overwritten(spark, scratch):
+    spark.range(4).write.saveAsTable("managed_t")
+    with pytest.raises(FileExistsError):
+        tables.save_table(spark.range(1), "managed_t")
+    assert spark.table("managed_t").count() == 4
+    path = os.path.join(tempfile.mkdtemp(dir=scratch), "copy")
+    sinks.save_csv(spark.range(2), path)
+    with pytest.raises(AnalysisException):
+        sinks.save_csv(spark.range(1), path)
+    assert spark.read.option("header", True).csv(path).count() == 2
 
 
 def test_jobs_that_save_the_same_table_at_once_all_succeed(spark):

@@ -104,7 +104,7 @@ def test_strict_stream_and_quarantine_account_for_every_line(spark, sf001, scrat
 def test_streams_read_csv_exports(spark, sf001, scratch):
     from lendlake.sources.csv import write_csv
 
-    folder = tempfile.mkdtemp(dir=scratch, prefix="csv-arrivals-")
+    folder = os.path.join(tempfile.mkdtemp(dir=scratch, prefix="csv-arrivals-"), "lines")
     write_csv(spark.read.parquet(f"{sf001}/loan_export.parquet").repartition(3), folder, quote_all=True)
     source = jobs.StreamSource(folder, pattern="*.csv", file_format="csv")
     base = tempfile.mkdtemp(dir=scratch)
@@ -141,6 +141,18 @@ def test_row_streams_fill_their_own_tables(spark, sf001, scratch):
         assert rows_of(spark.table(table)) == rows_of(out)
 
 
+def test_half_written_batches_do_not_stop_a_running_aggregate(spark, sf001, scratch, loan_parts):
+    """A stopped run leaves folders without a success mark; the next one goes on beside them."""
+    source, base = new_source(scratch), tempfile.mkdtemp(dir=scratch)
+    feed(loan_parts[:3], source.folder)
+    jobs.duplicate_loan_ids_stream(spark, source, base=base)
+    (home,) = os.scandir(os.path.join(base, "duplicate_loan_ids"))
+    for kind in ("snapshots", "changelog"):
+        os.makedirs(os.path.join(home.path, kind, "batch_id=1", "attempt-0", "_temporary"))
+    feed(loan_parts[3:], source.folder)
+    assert_same(jobs.duplicate_loan_ids_stream(spark, source, base=base), jobs.DUPLICATE_LOAN_IDS_STREAM_SQL, sf001)
+
+
 def test_folded_changelog_reads_only_newer_batches(spark, sf001, scratch, loan_parts):
     source, base = new_source(scratch), tempfile.mkdtemp(dir=scratch)
     feed(loan_parts[:3], source.folder)
