@@ -56,32 +56,65 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.where(finite & F.exists(embedding, lambda x: x != 0))
 
 
-def _filed(vectors: DataFrame, tables: int, probes: int, pieces: int, query: bool) -> DataFrame:
-    """A row for each vector, table and probed cell.  A member goes to one piece of its cell, a query to all."""
+def _located(batch: pa.RecordBatch, tables: int, probes: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Length, table, rows and cells of the vectors in the second column of ``batch``; a row comes once for each probe."""
+    values = batch.column(1)
+    sizes = values.value_lengths().to_numpy()
+    flat = values.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    at = np.cumsum(sizes) - sizes
+    for size in np.unique(sizes):
+        rows = np.flatnonzero(sizes == size)
+        block = flat[at[rows][:, None] + np.arange(size)]
+        unit = block / np.abs(block).max(1, keepdims=True)
+        for table in range(tables):
+            cells = nearest_axes(unit, table, probes)
+            yield int(size), table, np.repeat(rows, cells.shape[1]), cells.ravel()
+
+
+def _pieces(vectors: DataFrame, tables: int, probes: int, piece_rows: int) -> dict[tuple[int, int, int], int]:
+    """Into how many pieces each cell (length, table, cell) with more than ``piece_rows`` of ``vectors`` is divided."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for size, table, _, cells in _located(batch, tables, probes):
+                cell, n = np.unique(cells, return_counts=True)
+                columns = [np.full(len(cell), size), np.full(len(cell), table), cell, n]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["size", "table", "cell", "n"])
+
+    counted = vectors.select("id", "embedding").mapInArrow(count, "size long, table long, cell long, n long")
+    large = counted.groupBy("size", "table", "cell").agg(F.sum("n").alias("n")).where(F.col("n") > piece_rows)
+    return {(r["size"], r["table"], r["cell"]): -(-r["n"] // piece_rows) for r in large.collect()}
+
+
+def _filed(vectors: DataFrame, tables: int, probes: int, own: dict, other: dict, names: tuple[str, str]) -> DataFrame:
+    """A row for each vector, table, probed cell and piece of the other side.
+
+    ``own`` and ``other`` give the pieces of large cells on this side and on
+    the one it is compared with; ``names`` are the columns of their numbers.
+    """
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch.column(1)
-            sizes = values.value_lengths().to_numpy()
-            flat = values.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-            at = np.cumsum(sizes) - sizes
-            for size in np.unique(sizes):
-                rows = np.flatnonzero(sizes == size)
-                block = flat[at[rows][:, None] + np.arange(size)]
-                unit = block / np.abs(block).max(1, keepdims=True)
-                for table in range(tables):
-                    cells = nearest_axes(unit, table, probes)
-                    row, cell = np.repeat(rows, cells.shape[1]), cells.ravel()
-                    for piece in range(pieces) if query else [None]:
-                        ids = batch.column(0).take(pa.array(row))
-                        part = np.full(len(row), piece) if query else ids.to_numpy() % pieces
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.full(len(row), size), pa.int32()), pa.array(np.full(len(row), table), pa.int32()), pa.array(cell, pa.int32()), pa.array(part, pa.int32()), ids, values.take(pa.array(row))],
-                            ["size", "table", "cell", "piece", "id", "embedding"],
-                        )
+            ids = batch.column(0).to_numpy()
+            mixed = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.int64)
+            for size, table, row, cell in _located(batch, tables, probes):
+                mine, theirs = np.ones((2, cell.max() + 1), np.int64)
+                for c in np.unique(cell):
+                    mine[c], theirs[c] = own.get((size, table, int(c)), 1), other.get((size, table, int(c)), 1)
+                copies = theirs[cell]
+                place = np.cumsum(copies)
+                for at in range(0, int(place[-1]), 20_000):  # a few rows at a time, however many copies there are
+                    copy = np.arange(at, min(at + 20_000, place[-1]))
+                    entry = np.searchsorted(place, copy, side="right")
+                    r, c = row[entry], cell[entry]
+                    numbers = [np.full(len(r), size), np.full(len(r), table), c, mixed[r] % mine[c], copy - (place - copies)[entry]]
+                    yield pa.RecordBatch.from_arrays(
+                        [*(pa.array(n, pa.int32()) for n in numbers), pa.array(ids[r]), batch.column(1).take(pa.array(r))],
+                        ["size", "table", "cell", *names, "id", "embedding"],
+                    )
 
     return vectors.select("id", F.col("embedding").cast("array<double>").alias("embedding")).mapInArrow(
-        file, "size int, table int, cell int, piece int, id long, embedding array<double>"
+        file, f"size int, table int, cell int, {names[0]} int, {names[1]} int, id long, embedding array<double>"
     )
 
 
@@ -108,7 +141,7 @@ def _compare(k: int):
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int = 5, tables: int = 12, probes: int = 12, piece_rows: int = 5_000
+    vectors: DataFrame, queries: DataFrame, k: int = 5, tables: int = 12, probes: int = 12, piece_rows: int = 10_000
 ) -> DataFrame:
     """The ``k`` nearest vectors to each query: ``query_id``, ``rank`` from 1, ``vec_id``, ``score`` (cosine).
 
@@ -120,7 +153,9 @@ def nearest_neighbours(
     ids, which is all that any answer can name.  The defaults
     find over nine tenths of the true neighbours even if the vectors have no
     structure at all, at the price of comparing more than half of them;
-    clustered vectors need fewer ``tables`` and ``probes``.  Cells with more than about ``piece_rows`` vectors are divided among tasks.
+    clustered vectors need fewer ``tables`` and ``probes``.  Cells that hold, or
+    are searched by, more than ``piece_rows`` vectors are divided, and each pair
+    of pieces is compared by itself, so no task grows with a popular cell.
     """
     usable = usable_vectors(vectors.select(F.col("vec_id").cast("long"), "embedding").where("vec_id IS NOT NULL")).distinct()
     first = usable.withColumn("nth", F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))).where(F.col("nth") <= k + 1)
@@ -130,10 +165,11 @@ def nearest_neighbours(
     searched = usable.join(queries.select(F.col("vec_id").cast("long")).distinct(), "vec_id", "left_semi")
     asked = checkpointed(searched.join(distinct.select("embedding", "id"), "embedding").select("vec_id", "id"))
 
-    pieces = max(1, distinct.count() // (64 * piece_rows))
-    members = _filed(distinct, tables, 1, pieces, query=False)
-    looking = _filed(distinct.join(asked.select("id").distinct(), "id", "left_semi"), tables, probes, pieces, query=True)
-    cell = ["size", "table", "cell", "piece"]
+    searching = distinct.join(asked.select("id").distinct(), "id", "left_semi")
+    held, probed = _pieces(distinct, tables, 1, piece_rows), _pieces(searching, tables, probes, piece_rows)
+    members = _filed(distinct, tables, 1, held, probed, ("member_piece", "query_piece"))
+    looking = _filed(searching, tables, probes, probed, held, ("query_piece", "member_piece"))
+    cell = ["size", "table", "cell", "member_piece", "query_piece"]
     found = looking.groupBy(cell).cogroup(members.groupBy(cell)).applyInArrow(_compare(k + 1), "query long, id long, score double")
 
     best = Window.partitionBy("query").orderBy(F.desc("score"), "id")

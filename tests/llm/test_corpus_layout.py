@@ -71,14 +71,15 @@ def test_near_duplicates(spark):
     assert simhash.remove_near_duplicates(no_documents(spark)).count() == 0
 
 
-def test_neighbours_against_brute_force(spark):
+@pytest.mark.parametrize("piece_rows", [10_000, 7])
+def test_neighbours_against_brute_force(spark, piece_rows):
     r = np.random.default_rng(4)
     x = r.normal(size=(800, 24)).astype(np.float32)
     x[300:420] = x[50]  # many copies of one vector, itself a query
     data = [(i, v.tolist()) for i, v in enumerate(x)]
     strange = [(1000, None), (1050, [0.0] * 24), (1001, [float("nan")] * 24), (1002, [None] * 24), (1003, [1.0, 2.0]), (1100, [2.0, 1.0]), (None, [1.0] * 24), (1004, [])]
     vectors = spark.createDataFrame(data + strange + data[:3], "vec_id long, embedding array<float>")
-    found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+    found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), piece_rows=piece_rows)
     got = defaultdict(list)
     for row in found.orderBy("query_id", "rank").collect():
         got[row.query_id].append((row.vec_id, row.score))
