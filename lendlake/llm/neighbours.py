@@ -113,8 +113,9 @@ def _filed(vectors: DataFrame, tables: int, probes: int, own: dict, other: dict,
                         ["size", "table", "cell", *names, "id", "embedding"],
                     )
 
-    return vectors.select("id", F.col("embedding").cast("array<double>").alias("embedding")).mapInArrow(
-        file, f"size int, table int, cell int, {names[0]} int, {names[1]} int, id long, embedding array<double>"
+    kind = vectors.schema["embedding"].dataType.simpleString()
+    return vectors.select("id", "embedding").mapInArrow(
+        file, f"size int, table int, cell int, {names[0]} int, {names[1]} int, id long, embedding {kind}"
     )
 
 
