@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 from frame_checks import assert_same
+from pyspark.sql import functions as F
 
 from lendlake.plans import arrivals, keyed, reconciliation, reports, validation
 
@@ -111,6 +112,13 @@ def test_register_keeps_the_newest_batch_of_each_loan(weekly):
     assert found(arrivals.current_register(weekly.union(weekly))) == found(register)
 
 
+def test_what_each_batch_changes(weekly):
+    assert found(arrivals.register_changes(weekly)) == [(1, 1, 1, "new"), (2, 1, 1, "returned"), (2, 2, 2, "new"), (3, 1, 1, "corrected")]
+    again = weekly.where("export_batch = 3").withColumn("export_batch", F.lit(4).cast("long"))
+    assert (4, 1, 1, "unchanged") in found(arrivals.register_changes(weekly.union(again)))
+    assert found(arrivals.register_changes(weekly.limit(0))) == []
+
+
 def test_reminders(weekly, customers):
     due = arrivals.past_due(arrivals.current_register(weekly), customers, day("2023-03-20"))
     assert sorted((r.book_pk, r.book_name, r.days_out, r.days_overdue, r.book_customer_fk, str(r.customer_name)) for r in due.collect()) == [
@@ -126,6 +134,7 @@ def test_late_lines(weekly):
 
 JOBS = {
     "register": (arrivals.loan_register_job, arrivals.LOAN_REGISTER_SQL),
+    "changes": (arrivals.register_changes_job, arrivals.REGISTER_CHANGES_SQL),
     "past due": (arrivals.loans_past_due_job, arrivals.LOANS_PAST_DUE_SQL),
     "late": (arrivals.late_arrivals_job, arrivals.LATE_ARRIVALS_SQL),
     "per day": (reports.books_on_loan_per_day_job, reports.BOOKS_ON_LOAN_PER_DAY_SQL),
