@@ -87,27 +87,43 @@ RULES = (
 )
 
 # A sentence ends at ., !, ?, : or ; before white space, or where a line that ends so or starts anew breaks.
-SENTENCE_END = re.compile(r"[.!?:;]+(?=\s|$)|\n(?=\s*(?:[A-Z*#/\n-]|$))")
-WORD = re.compile(r"[a-z0-9]+")
+SENTENCE_END = r"[.!?:;]+(?=\s|$)|\n(?=\s*(?:[A-Z*#/\n-]|$))"
+NEXT_END = re.compile(SENTENCE_END)
+WORD = re.compile(r"[A-Za-z0-9]+")
 
 
-def normalised(sentence: str) -> str:
-    """Lower-case letters and digits, one space between words; marks of comments and quotes vanish."""
-    return " ".join(WORD.findall(sentence.lower()))
+def wording_pattern(wording: str) -> re.Pattern:
+    """Finds the words of ``wording`` up to the end of a sentence, whatever marks, line breaks and comment signs stand between them.
+
+    So a wording may hold a colon, and its lines may be wrapped anywhere.
+    """
+    words = "[^A-Za-z0-9]+".join(WORD.findall(wording))
+    return re.compile(rf"(?i:{words})(?![A-Za-z0-9])[^A-Za-z0-9]*?(?:{SENTENCE_END}|\Z)")
+
+
+def patterns_by_first_word(sentences: dict[str, tuple[str, ...]]) -> dict[str, list[tuple[re.Pattern, str]]]:
+    """The patterns of all wordings with their sentence identifiers, under their first word in lower case."""
+    found: dict[str, list[tuple[re.Pattern, str]]] = {}
+    for name, wordings in sentences.items():
+        for wording in wordings:
+            found.setdefault(WORD.search(wording)[0].lower(), []).append((wording_pattern(wording), name))
+    return found
 
 
-SENTENCE_IDS = {normalised(text): name for name, texts in SENTENCES.items() for text in texts}
-SHORTEST, LONGEST = (f(map(len, SENTENCE_IDS)) for f in (min, max))
-FIRST_WORDS = re.compile("|".join(sorted({re.escape(s.split()[0]) for s in SENTENCE_IDS})), re.I)
+PATTERNS = patterns_by_first_word(SENTENCES)
 
 
 def known_sentences(text: str) -> Iterator[tuple[str, int, int]]:
     """(identifier, start, end) of every licence sentence, in order; positions count characters."""
     at = 0
-    for end in [*(m.end() for m in SENTENCE_END.finditer(text)), len(text)]:
-        if end - at >= SHORTEST and (first := FIRST_WORDS.search(text, at, min(end, at + 40))):
-            name = SENTENCE_IDS.get(normalised(text[at:end])) if end - at < 3 * LONGEST else None
-            if name:
+    while at < len(text):
+        mark = NEXT_END.search(text, at)
+        end = mark.end() if mark else len(text)
+        if first := WORD.search(text, at, end):
+            matches = ((p.match(text, first.start()), name) for p, name in PATTERNS.get(first[0].lower(), ()))
+            longest = max(((m.end(), name) for m, name in matches if m), default=None)
+            if longest:
+                end, name = longest
                 yield name, first.start(), end
         at = end
 

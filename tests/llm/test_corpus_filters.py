@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -186,6 +187,17 @@ def test_licence_notices(spark):
     assert licences.find_licences(no_documents(spark)).count() == 0
 
 
+@pytest.mark.parametrize("rule", licences.RULES, ids=lambda r: "+".join(r.sentences))
+def test_every_licence_is_found_plain_and_in_wrapped_comments(rule):
+    notice = ".\n\n".join(licences.SENTENCES[s][0] for s in rule.sentences) + "."
+    found = [(rule.licence, rule.sentences)]
+    assert [n[:2] for n in licences.licence_notices(f"Some text.\n{notice}\nMore text.")] == found
+    for width in (30, 50, 72):
+        for mark in (" * ", "# ", "// ", "-- ", ""):
+            lines = [mark + line for part in notice.split("\n") for line in textwrap.wrap(part, width, break_long_words=False) or [""]]
+            assert [n[:2] for n in licences.licence_notices("\n".join(["int x;", *lines, "int y;"]))] == found
+
+
 def test_url_verdicts(spark):
     urls = [
         "https://www.Example.com/en/1?x=/en/", "http://example.com/en/2", "http://shop.example.com/de/3", "http://a.net/es/4", "http://a.net/esx",
