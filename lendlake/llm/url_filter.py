@@ -124,13 +124,15 @@ def judge_urls(pages: DataFrame, texts: DataFrame, rules: tuple[Rule, ...] = DEF
     ``texts`` (column ``text``) supplies the word frequencies.  The model is
     trained on all URLs: those with an unwanted word in their host stand for
     blocking, all others for allowing.  ``score`` is its log odds for blocking;
-    without a rule, URLs above 0 are blocked.  Null and malformed URLs have an
-    empty host and path and are allowed.
+    without a rule, URLs above 0 are blocked.  Hosts without a letter a-z are
+    judged by their paths.  Null and malformed URLs have an empty host and path,
+    no score, and are allowed.
     """
     host, path = url_parts("url")
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
     path_words = F.array_sort(F.array_distinct(letter_runs(F.col("path"))))
-    shapes = checkpointed(urls.groupBy("host", path_words.alias("path_words")).agg(F.count(F.lit(1)).alias("pages")))
+    readable = (F.col("host") != "") | (F.col("path") != "")
+    shapes = checkpointed(urls.where(readable).groupBy("host", path_words.alias("path_words")).agg(F.count(F.lit(1)).alias("pages")))
     hosts = shapes.select("host").distinct()
     split = segment_names(hosts, word_counts(texts, hosts))
     named = hosts.select("host", F.explode(letter_runs(F.col("host"))).alias("name"))
@@ -138,7 +140,9 @@ def judge_urls(pages: DataFrame, texts: DataFrame, rules: tuple[Rule, ...] = DEF
         named.join(split, "name").groupBy("host").agg(F.array_distinct(F.flatten(F.collect_list("words"))).alias("host_words"))
     )
     unwanted = F.arrays_overlap("host_words", F.array(*map(F.lit, UNWANTED_WORDS)))
-    known = shapes.join(host_words, "host").withColumn("blocked", unwanted)
+    # Hosts without a letter a-z, such as IPv4 addresses, have no words; their paths count all the same.
+    own_words = F.coalesce("host_words", F.array().cast("array<string>"))
+    known = shapes.join(host_words, "host", "left").withColumn("host_words", own_words).withColumn("blocked", unwanted)
     tokens = known.withColumn("token", F.explode(F.array_distinct(F.concat("host_words", "path_words"))))
     blocked, allowed = (F.sum(F.when(F.col("blocked") == b, F.col("pages")).otherwise(0)) for b in (True, False))
     per_token = checkpointed(tokens.groupBy("token").agg(blocked.alias("blocked_n"), allowed.alias("allowed_n")))
@@ -155,6 +159,7 @@ def judge_urls(pages: DataFrame, texts: DataFrame, rules: tuple[Rule, ...] = DEF
     )
     found = rule_for(F.col("host"), F.col("path"), rules)
     judged = urls.withColumn("path_words", path_words).join(scored, ["host", "path_words"], "left")
+    judged = judged.withColumn("score", F.coalesce("score", F.when(readable, F.lit(prior))))
     by_words = F.when(F.col("score") > 0, "block").otherwise("allow")
     return judged.select(
         "page_id", "host", "path", found["rule"].alias("rule"), F.coalesce(found["verdict"], by_words).alias("verdict"), "score"

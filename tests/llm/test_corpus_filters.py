@@ -215,6 +215,17 @@ def test_url_verdicts(spark):
     assert url_filter.judge_urls(pages.limit(0), texts).count() == 0
 
 
+def test_hosts_without_letters_are_judged_by_their_paths(spark):
+    urls = ["http://casino.org/poker/win"] * 5 + ["http://garden.org/notes"] * 5
+    urls += ["http://10.1.2.3/poker/win", "http://10.1.2.3/notes", "http://例え.例え/poker/win", "http://10.1.2.3/", None, "no scheme"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    texts = spark.createDataFrame([("garden notes casino poker win " * 20,)], "text string")
+    got = {r.page_id: r for r in url_filter.judge_urls(pages, texts).collect()}
+    assert [got[i].verdict for i in range(10, 16)] == ["block", "allow", "block", "allow", "allow", "allow"]
+    assert [got[i].score is None for i in range(10, 16)] == [False] * 4 + [True] * 2
+    assert got[13].score == pytest.approx(np.log((5 + 1) / (9 + 1)))  # no words at all: the share of blocked pages decides
+
+
 def test_names_split_into_their_likeliest_words():
     costs = {"cheap": 5.0, "pills": 5.0, "pill": 6.0, "heap": 7.0, "s": 4.0}
     assert url_filter.best_split("cheappills", costs, 4.0) == ["cheap", "pills"]
