@@ -198,6 +198,32 @@ def test_every_licence_is_found_plain_and_in_wrapped_comments(rule):
             assert [n[:2] for n in licences.licence_notices("\n".join(["int x;", *lines, "int y;"]))] == found
 
 
+@pytest.mark.parametrize(
+    ("text", "licence"),
+    [
+        ("/* SPDX-License-Identifier: MIT */", "MIT"),
+        ("# SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR BSD-2-Clause\nimport os", "(GPL-2.0-only WITH Linux-syscall-note) OR BSD-2-Clause"),
+        ("<!-- SPDX-License-Identifier: GPL-2.0+-->", "GPL-2.0+"),
+        (
+            "This file is part of Shelf.\n\nShelf is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+            "Public License as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version.",
+            "LGPL-2.1-or-later",
+        ),
+        ("To the extent possible under law, Ann Reader has waived all copyright and related or neighboring rights to Shelf.", "CC0-1.0"),
+        ("This library is licensed under the GNU Affero General Public License, version 3.", "AGPL-3.0-only"),
+    ],
+)
+def test_notices_with_names_and_identifiers(text, licence):
+    assert [n[0] for n in licences.licence_notices(text)] == [licence]
+
+
+def test_licences_of_the_callers_own(spark):
+    docs = spark.createDataFrame([(1, "Free for members of the library. Released under the MIT License.")], "doc_id long, text string")
+    rules = (licences.Rule("members", ("members-only",)),)
+    found = licences.find_licences(docs, rules, {"members-only": ("Free for members of <place>",)}).collect()
+    assert [(r.licence, r.start_char, r.end_char) for r in found] == [("members", 0, 32)]
+
+
 def test_url_verdicts(spark):
     urls = [
         "https://www.Example.com/en/1?x=/en/", "http://example.com/en/2", "http://shop.example.com/de/3", "http://a.net/es/4", "http://a.net/esx",
