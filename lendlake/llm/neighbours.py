@@ -4,7 +4,7 @@ Each table turns the unit vectors by a fast pseudo-random rotation (three
 rounds of random signs and a Hadamard transform) and files every vector under
 the signed axis it lies nearest to.  A query looks into the cells of its
 several nearest axes in every table, and every vector found there is compared
-exactly.
+exactly.  Queries that meet too few vectors there are compared with all.
 """
 
 from __future__ import annotations
@@ -120,7 +120,7 @@ def _filed(vectors: DataFrame, tables: int, probes: int, own: dict, other: dict,
 
 
 def _compare(k: int):
-    """The ``k`` members of a cell nearest to each query that looks into it."""
+    """The ``k`` members of a cell nearest to each query that looks into it; of equally near ones those with the smallest ids."""
 
     def compare(queries: pa.Table, members: pa.Table) -> pa.Table:
         kind = {"query": pa.int64(), "id": pa.int64(), "score": pa.float64()}
@@ -133,14 +133,39 @@ def _compare(k: int):
         step = max(1, 4_000_000 // len(m))
         for at in range(0, len(q), step):
             close = q[at : at + step] @ unit
-            best = np.argpartition(-close, min(k, len(m)) - 1, axis=1)[:, :k]
-            row = np.repeat(np.arange(len(close)) + at, best.shape[1])
-            out.append((queries.column("id").to_numpy()[row], ids[best.ravel()], cosines(q[row], m[best.ravel()])))
+            last = len(m) - min(k, len(m))
+            least = np.partition(close, last, axis=1)[:, last]
+            margin = 1e-9 * np.sqrt((q[at : at + step] ** 2).sum(1))  # more than rounding can part equal cosines
+            row, member = np.nonzero(close >= (least - margin)[:, None])
+            row += at
+            parts = range(0, len(row), 100_000)  # a few pairs at a time, however many are equally near
+            score = np.concatenate([cosines(q[row[i : i + 100_000]], m[member[i : i + 100_000]]) for i in parts])
+            order = np.lexsort((ids[member], -score, row))
+            row, member, score = row[order], member[order], score[order]
+            best = np.arange(len(row)) - np.searchsorted(row, row) < k
+            out.append((queries.column("id").to_numpy()[row[best]], ids[member[best]], score[best]))
         return pa.table([np.concatenate(x) for x in zip(*out, strict=True)], pa.schema(list(kind.items())))
 
     return compare
 
 
+def _compared_with_all(vectors: DataFrame, queries: DataFrame, k: int, piece_rows: int) -> DataFrame:
+    """The ``k`` nearest of all ``vectors`` of its length to each query, from every pair of pieces of both sides."""
+    members, asked = (max(1, -(-side.count() // piece_rows)) for side in (vectors, queries))
+
+    def piece(n: int) -> F.Column:
+        return F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+
+    def every(n: int) -> F.Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    size = F.size("embedding").alias("size")
+    held = vectors.select(size, piece(members).alias("member_piece"), every(asked).alias("query_piece"), "id", "embedding")
+    looking = queries.select(size, every(members).alias("member_piece"), piece(asked).alias("query_piece"), "id", "embedding")
+    pair = ["size", "member_piece", "query_piece"]
+    return looking.groupBy(pair).cogroup(held.groupBy(pair)).applyInArrow(_compare(k), "query long, id long, score double")
+
+
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 5, tables: int = 12, probes: int = 12, piece_rows: int = 10_000
 ) -> DataFrame:
@@ -157,6 +182,8 @@ def nearest_neighbours(
     clustered vectors need fewer ``tables`` and ``probes``.  Cells that hold, or
     are searched by, more than ``piece_rows`` vectors are divided, and each pair
     of pieces is compared by itself, so no task grows with a popular cell.
+    Queries that find fewer than ``k`` vectors in their cells are compared with
+    all vectors of their length.
     """
     usable = usable_vectors(vectors.select(F.col("vec_id").cast("long"), "embedding").where("vec_id IS NOT NULL")).distinct()
     first = usable.withColumn("nth", F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))).where(F.col("nth") <= k + 1)
@@ -174,12 +201,18 @@ def nearest_neighbours(
     found = looking.groupBy(cell).cogroup(members.groupBy(cell)).applyInArrow(_compare(k + 1), "query long, id long, score double")
 
     best = Window.partitionBy("query").orderBy(F.desc("score"), "id")
-    near = (
-        found.groupBy("query", "id").agg(F.max("score").alias("score"))
-        .withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= k + 1)
-        .join(distinct.select("id", "ids"), "id")
-        .select("query", "score", F.explode("ids").alias("vec_id"))
-    )
+
+    def nearest(pairs: DataFrame) -> DataFrame:
+        scored = pairs.groupBy("query", "id").agg(F.max("score").alias("score"))
+        return scored.withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= k + 1).join(distinct.select("id", "ids"), "id")
+
+    close = checkpointed(nearest(found))
+    enough = close.groupBy("query").agg(F.sum(F.size("ids")).alias("n")).where(F.col("n") > k)  # each query finds itself too
+    short = checkpointed(searching.join(enough.select(F.col("query").alias("id")), "id", "left_anti"))
+    if not short.isEmpty():
+        rest = nearest(_compared_with_all(distinct, short, k + 1, piece_rows))
+        close = close.join(short.select(F.col("id").alias("query")), "query", "left_anti").unionByName(rest)
+    near = close.select("query", "score", F.explode("ids").alias("vec_id"))
     answers = asked.select(F.col("vec_id").alias("query_id"), F.col("id").alias("query")).join(near, "query").where("query_id != vec_id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return answers.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from odd_documents import no_documents, odd_documents, prose, rows
@@ -96,6 +97,25 @@ def test_neighbours_against_brute_force(spark, piece_rows):
     assert neighbours.nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_equally_near_members_of_a_cell_are_chosen_by_id():
+    ids = list(range(40))[::-1]
+    members = pa.table({"id": ids, "embedding": [[2.0 ** (i % 9), 0.0] for i in ids]})
+    assert neighbours._compare(6)(members.slice(0, 1), members).column("id").to_pylist() == [0, 1, 2, 3, 4, 5]
+
+
+@pytest.mark.parametrize("piece_rows", [10_000, 4])
+def test_equally_near_vectors_come_by_id_and_small_tables_in_full(spark, piece_rows):
+    ties = [(i, [float(2 ** (i * 7 % 40)), 0.0, 0.0, 0.0]) for i in range(40)]  # one direction, 40 lengths
+    few = np.random.default_rng(8).normal(size=(6, 64)).tolist()
+    vectors = spark.createDataFrame([*ties, *((100 + i, v) for i, v in enumerate(few))], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id IN (30, 100, 103)"), tables=1, probes=1, piece_rows=piece_rows)
+    got = defaultdict(list)
+    for row in found.orderBy("query_id", "rank").collect():
+        got[row.query_id].append(row.vec_id)
+    assert got[30] == [0, 1, 2, 3, 4]
+    assert sorted(got[100]) == [101, 102, 103, 104, 105] and sorted(got[103]) == [100, 101, 102, 104, 105]
+
+
 def plain_sizes() -> list[int]:
     return [len((r[1] or "").encode()) + 1 for r in rows()]
 
