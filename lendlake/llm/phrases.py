@@ -38,7 +38,7 @@ PIECE_TABLE = bytes(c + 32 if 65 <= c <= 90 else 10 if c in b".,;:!?\n\x0b\x0c\r
 RARE, UNRANKED = -1, -2  # a word or phrase that is too rare to matter; one that is frequent but has no id
 DENSE = 1 << 18  # cells of the tiles that are counted by address from the start
 NARROW, WIDE, NARROW_IDS = 512, 4096, 4096  # sides of tiles, and how many ids the narrow ones cover
-PENDING = 4_000_000  # pairs that a task holds before it counts them
+PENDING = 1_000_000  # pairs that a task holds before it counts them
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -252,7 +252,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 
         for lang, words in _runs(batches):
             found[lang].update(words)
-            if sum(map(len, found.values())) > 1_000_000:
+            if sum(map(len, found.values())) > 300_000:
                 yield from rows()
         yield from rows()
 

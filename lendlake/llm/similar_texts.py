@@ -9,8 +9,8 @@ behind those positions are spread over ranges of hashes.  Each remaining pair is
 once, on the whole sets.
 
 Members of a large group of near-copies meet in nearly all their prefixes.  So
-first every document is compared with one leader of each n-gram only, and then just
-with documents that this has not linked already.
+first every document is compared only with the leader it meets most often (each n-gram
+has one leader), and then just with documents that this has not linked already.
 """
 
 from __future__ import annotations
@@ -57,9 +57,11 @@ def set_id(ngrams: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh64_intdigest(ngrams.tobytes())).view(np.int64))
 
 
-def _sets(batches: Iterable[pa.RecordBatch], n: int) -> Iterator[tuple[list, list[np.ndarray]]]:
-    """Ids and n-gram sets of the documents in each slice."""
+def _sets(batches: Iterable[pa.RecordBatch], n: int, firsts=None) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    """Ids and n-gram sets of the documents in each slice; with the bitmap ``firsts``, only of those whose ``key`` it marks."""
     for batch in in_slices(batches):
+        if firsts:
+            batch = batch.filter(pa.array(marked(batch.column(2).to_numpy().view(np.uint64), firsts.value)))
         yield batch.column(0), [ngram_set(t, n) for t in utf8_texts(batch.column(1))]
 
 
@@ -146,11 +148,11 @@ def prefix_entries(ngrams: np.ndarray, rarity: np.ndarray, percent: int) -> tupl
     return ngrams[:prefix], left.view(np.int64)[:, 0]
 
 
-def _prefixes(docs: DataFrame, n: int, percent: int, rarity, shared=None) -> DataFrame:
+def _prefixes(docs: DataFrame, n: int, percent: int, firsts, rarity, shared=None) -> DataFrame:
     """Prefix n-grams of all documents; with the bitmap ``shared``, only those it marks, and with all the filters need."""
 
     def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, sets in _sets(batches, n):
+        for _, sets in _sets(batches, n, firsts):
             columns = []
             for ngrams in sets:
                 if len(ngrams):
@@ -184,17 +186,16 @@ def may_be_similar(percent: int) -> Column:
 # ---------------------------------------------------------------- verification
 
 
-def verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int, firsts) -> DataFrame:
     """Those of the ``pairs`` (``a``, ``b``: ids of sets) that are similar, checked on the whole sets."""
     spark = docs.sparkSession
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     wanted = spark.sparkContext.broadcast(bitmap(ids, "id"))
 
     def whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent: set[int] = set()  # copies in one task are sent once
-        for _, sets in _sets(batches, n):
+        for _, sets in _sets(batches, n, firsts):
             names = np.array([set_id(s) for s in sets], np.int64)
-            at = [i for i in np.flatnonzero(marked(names.view(np.uint64), wanted.value)).tolist() if names[i] not in sent and not sent.add(names[i])]
+            at = np.flatnonzero(marked(names.view(np.uint64), wanted.value))
             yield pa.RecordBatch.from_arrays([pa.array(names[at]), pa.array([sets[i].tobytes() for i in at], pa.binary())], ["id", "ngrams"])
 
     def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,22 +225,27 @@ def similar_sets(docs: DataFrame, n: int = 5, percent: int = 80) -> tuple[DataFr
     links (``a``, ``b``) between set ids.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id").alias("key"))
     described = checkpointed(describe_sets(texts, n))
     sets = described.where("set_id IS NOT NULL").select("doc_id", "size", "set_id")
     rarity = spark.sparkContext.broadcast(slot_counts(described.where("block IS NOT NULL")))
+    # From here on, one document stands for all with the same set.
+    first = sets.where("size > 0").groupBy("set_id").agg(F.min(F.xxhash64("doc_id")).alias("key"))
+    firsts = spark.sparkContext.broadcast(bitmap(first, "key"))
 
-    met = checkpointed(_prefixes(texts, n, percent, rarity).groupBy("ngram").count().where("count > 1").select("ngram"))
+    met = checkpointed(_prefixes(texts, n, percent, firsts, rarity).groupBy("ngram").count().where("count > 1").select("ngram"))
     shared = spark.sparkContext.broadcast(bitmap(met, "ngram"))
-    entries = checkpointed(_prefixes(texts, n, percent, rarity, shared).join(met, "ngram", "left_semi").distinct())
+    entries = checkpointed(_prefixes(texts, n, percent, firsts, rarity, shared).join(met, "ngram", "left_semi").distinct())
 
     leader = F.min(F.struct("set_id", "size", "position", "spread")).alias("leader")
     leaders = entries.groupBy("ngram").agg(leader, F.count(F.lit(1)).alias("members")).where("members > 1").select("ngram", "leader.*")
     x, y, meet = entries.alias("x"), entries.alias("y"), F.col("x.ngram") == F.col("y.ngram")
     pair = [F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")]
-    first = x.join(leaders.alias("y"), meet & (F.col("x.set_id") != F.col("y.set_id")) & may_be_similar(percent))
-    tried = checkpointed(first.select(*pair).distinct())
-    links = checkpointed(verified(tried, texts, n, percent))
+    led = x.join(leaders.alias("y"), meet & (F.col("x.set_id") != F.col("y.set_id")) & may_be_similar(percent))
+    meetings = led.groupBy(F.col("x.set_id").alias("member"), F.col("y.set_id").alias("leader")).count()
+    likeliest = meetings.groupBy("member").agg(F.max(F.struct("count", "leader")).getField("leader").alias("leader"))
+    tried = checkpointed(likeliest.select(F.least("member", "leader").alias("a"), F.greatest("member", "leader").alias("b")).distinct())
+    links = checkpointed(verified(tried, texts, n, percent, firsts))
 
     groups = component_roots(links).select(F.col("id").alias("set_id"), "root")
     grouped = entries.join(groups, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
@@ -248,7 +254,7 @@ def similar_sets(docs: DataFrame, n: int = 5, percent: int = 80) -> tuple[DataFr
     x, y = rest.alias("x"), rest.alias("y")
     apart = (F.col("x.set_id") < F.col("y.set_id")) & (F.col("x.root") != F.col("y.root"))
     second = x.join(y, meet & apart & may_be_similar(percent)).select(*pair).distinct()
-    more = verified(checkpointed(second.join(tried, ["a", "b"], "left_anti")), texts, n, percent)
+    more = verified(checkpointed(second.join(tried, ["a", "b"], "left_anti")), texts, n, percent, firsts)
     return sets, checkpointed(links.union(more))
 
 
