@@ -27,7 +27,7 @@ from lendlake.sources.csv import csv_scan
 def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="lendlake", description="Clean, join and summarise library loan exports.")
     jobs = parser.add_subparsers(dest="job", required=True)
-    for name in ("keyed", "strict", "audited"):
+    for name in ("keyed", "summary", "strict", "audited"):
         job = jobs.add_parser(name)
         job.add_argument("loans", help="folder or file of the loans CSV export")
         job.add_argument("customers", help="folder or file of the customers CSV export")
@@ -39,11 +39,12 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
         jobs.choices[name].add_argument(
             "--raise-on-period", action="store_true", help="stop if a loan period cannot be read, before anything is saved"
         )
-    audit = jobs.choices["audited"]
-    audit.add_argument("--output", required=True, help="new folder for the CSV copy and the audit log of this run")
-    sinks = audit.add_mutually_exclusive_group()
-    sinks.add_argument("--sql", action="store_true", help="save to the catalog table only")
-    sinks.add_argument("--csv", action="store_true", help="save to CSV only")
+    jobs.choices["summary"].add_argument("--output", required=True, help="folder for the CSV copy of the summary")
+    jobs.choices["audited"].add_argument("--output", required=True, help="folder for the CSV copy and the audit log")
+    for name in ("summary", "audited"):
+        sinks = jobs.choices[name].add_mutually_exclusive_group()
+        sinks.add_argument("--sql", action="store_true", help="save to the catalog table only")
+        sinks.add_argument("--csv", action="store_true", help="save to CSV only")
     return parser.parse_args(argv)
 
 
@@ -56,6 +57,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "keyed":
         run = keyed.run_keyed_job(loans, customers, threshold=args.threshold, on_period_error=on_period_error)
         print(f"{run.frequent_count} customers with more than {args.threshold} loans")
+    elif args.job == "summary":
+        summary = keyed.customer_summary_export_from_csv(spark, args.loans, args.customers, args.output, args.sql, args.csv)
+        print(f"{summary.count()} customers with loans")
     elif args.job == "strict":
         jdbc = None
         if args.jdbc_url:

@@ -24,9 +24,8 @@ from lendlake.operators.audit import AUDIT_SCHEMA, AuditEntry, audit_entries, au
 from lendlake.operators.cleaning import normalize_headers, null_missing_values
 from lendlake.plans import duckdb_sql as q
 from lendlake.plans import keyed
-from lendlake.sources import files
-from lendlake.sources.csv import read_csv_copy, write_csv
-from lendlake.sources.sinks import SinkResult, multi_sink
+from lendlake.sources.csv import check_csv_target, read_csv_copy
+from lendlake.sources.sinks import SinkResult, multi_sink, save_csv
 from lendlake.sources.tables import job_dir, read_text_export
 
 DETAIL_TABLE = "books_with_customer"
@@ -147,17 +146,16 @@ def run_audited_job(
 
     The log calls the detail ``detail_name``, by default the table's name.
     Selecting neither sink means both.  The CSV copy goes to
-    ``<output_dir>/<detail_table>`` and the log to ``<output_dir>/audit_log``.
-    Each run needs an output folder of its own, so no audit log is ever lost:
-    if there is one already, ``FileExistsError`` is raised before anything is
-    saved.  With ``on_period_error='raise'`` an unreadable loan period stops
+    ``<output_dir>/<detail_table>`` and the log to ``<output_dir>/audit_log``,
+    where they replace those of earlier runs (see ``save_csv``).  If either
+    place holds something else, ``FileExistsError`` is raised before anything
+    is saved.  With ``on_period_error='raise'`` an unreadable loan period stops
     every save.
     """
     spark = loans_raw.sparkSession
     csv_path, log_path = (posixpath.join(output_dir, name) for name in (detail_table, "audit_log"))
     for path in (csv_path, log_path):
-        if files.exists(spark, path):
-            raise FileExistsError(f"{path} holds the output of another run")
+        check_csv_target(spark, path)
     loans = keyed.load_clean_loans(loans_raw)
     customers = keyed.load_clean_customers(customers_raw)
     detail = keyed.join_customers(
@@ -171,7 +169,7 @@ def run_audited_job(
             sink_entries(spark, result, detail_name or detail_table),
         ]
     )
-    write_csv(log.coalesce(1).sortWithinPartitions("step"), log_path)
+    save_csv(log.coalesce(1).sortWithinPartitions("step"), log_path)
     result.raise_if_failed()
     saved = result.table if result.table is not None else read_csv_copy(spark, csv_path, DETAIL_SCHEMA)
     return AuditedRun(saved, read_csv_copy(spark, log_path, AUDIT_SCHEMA), result)

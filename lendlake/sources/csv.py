@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lendlake.operators.cleaning import null_missing_values
+from lendlake.sources import files
 
 
 def _reader(spark: SparkSession, mode: str, multi_line: bool):
@@ -79,12 +80,25 @@ def write_csv(df: DataFrame, path: str, quote_all: bool = False) -> None:
     )
 
 
+def check_csv_target(spark: SparkSession, path: str) -> None:
+    """Raises ``FileExistsError`` if ``path`` is a file, or a folder with anything in it but saved copies."""
+    if files.exists(spark, path):
+        strangers = [name for name, _, _ in files.listing(spark, path) if not name.startswith("version-")]
+        if strangers or not files.is_folder(spark, path):
+            raise FileExistsError(f"{path} holds files that are no saved copies")
+
+
+def newest_copy(spark: SparkSession, path: str) -> str:
+    """The folder with the newest complete copy saved at ``path``; ``path`` itself if none was saved there."""
+    return next(reversed(files.versions(spark, path)), path)
+
+
 def read_csv_copy(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read back a folder written by ``write_csv`` with its typed schema."""
+    """The newest copy saved at ``path``, or a folder written by ``write_csv``, with its typed schema."""
     return (
         _reader(spark, "FAILFAST", False)
         .option("enforceSchema", False)
         .option("dateFormat", "yyyy-MM-dd")
         .schema(schema)
-        .csv(path)
+        .csv(newest_copy(spark, path))
     )

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import posixpath
+import time
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -37,3 +41,20 @@ def status(spark: SparkSession, location: str) -> tuple[int, int]:
     path, files = _path(spark, location)
     found = files.getFileStatus(path)
     return found.getLen(), found.getModificationTime()
+
+
+def new_version(home: str) -> str:
+    """A folder inside ``home`` for one more save; later ones have later names."""
+    return posixpath.join(home, f"version-{time.time_ns()}-{uuid.uuid4().hex[:8]}")
+
+
+def versions(spark: SparkSession, home: str) -> list[str]:
+    """Folders of all complete saves inside ``home``, oldest first."""
+    folders = [posixpath.join(home, name) for name, _, _ in listing(spark, home) if name.startswith("version-")]
+    return [f for f in folders if exists(spark, posixpath.join(f, "_SUCCESS"))]
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Removes a folder with all that is in it; for folders that the same run has written."""
+    path, files = _path(spark, folder)
+    files.delete(path, True)

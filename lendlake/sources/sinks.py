@@ -15,7 +15,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lendlake.sources.csv import write_csv
+from lendlake.sources import files
+from lendlake.sources.csv import check_csv_target, write_csv
 from lendlake.sources.tables import SAVE_MODES, save_table
 
 
@@ -24,9 +25,17 @@ def _observed_count(observed: Observation) -> int:
 
 
 def save_csv(df: DataFrame, path: str) -> int:
-    """Write ``df`` as a new CSV folder (see ``write_csv``) and return the rows written."""
+    """Make ``df`` the CSV copy at ``path`` (see ``write_csv``) and return the rows written.
+
+    Each save gets a folder of its own inside ``path``, and the newest complete
+    one is the copy: ``read_csv_copy`` reads it, ``newest_copy`` names it.  So a
+    rerun replaces the copy, a run that stops midway leaves the one before, and
+    no file is deleted.  Raises ``FileExistsError`` if ``path`` holds something
+    that was not written this way.
+    """
+    check_csv_target(df.sparkSession, path)
     observed = Observation(f"save_csv_{uuid.uuid4().hex}")
-    write_csv(df.observe(observed, F.count(F.lit(1)).alias("rows")), path)
+    write_csv(df.observe(observed, F.count(F.lit(1)).alias("rows")), files.new_version(path))
     return _observed_count(observed)
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
-import time
 import uuid
 from dataclasses import dataclass
 
@@ -102,11 +101,28 @@ def _columns(df: DataFrame) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
 
 
+# Folders that this run has written, and may therefore clear away again.
+_written: set[str] = set()
+
+
 def versions(spark: SparkSession, name: str) -> list[str]:
     """Folders of all complete saves of table ``name``, oldest first."""
-    home = table_location(spark, name)
-    folders = [posixpath.join(home, child) for child, _, _ in files.listing(spark, home) if child.startswith("version-")]
-    return [f for f in folders if files.exists(spark, posixpath.join(f, "_SUCCESS"))]
+    return files.versions(spark, table_location(spark, name))
+
+
+def clear_old_versions(spark: SparkSession, name: str, keep: int = 1) -> int:
+    """Removes what earlier saves of table ``name`` left on disk, and returns the number of versions removed.
+
+    The newest ``keep`` versions stay, at least one.  Only versions that this
+    run has written itself are removed, never those of other runs or anything
+    else in the table's folder.  Frames that still read a removed version fail.
+    """
+    old = versions(spark, name)[: -max(1, keep)]
+    mine = [folder for folder in _written if folder in old]
+    for folder in mine:
+        files.remove(spark, folder)
+        _written.discard(folder)
+    return len(mine)
 
 
 def _point_name_at(spark: SparkSession, name: str, saved: DataFrame, folder: str, partitioned: bool) -> None:
@@ -164,9 +180,10 @@ def save_table(df: DataFrame, name: str, mode: str = "replace", partition_by: li
         writer = counted.write.mode("append").format("parquet")
         (writer.partitionBy(*partition_by) if partition_by else writer).saveAsTable(name)
         return SavedTable(int(observed.get.get("rows", 0)), spark.table(name))
-    folder = posixpath.join(table_location(spark, name), f"version-{time.time_ns()}-{uuid.uuid4().hex[:8]}")
+    folder = files.new_version(table_location(spark, name))
     writer = counted.write.partitionBy(*partition_by) if partition_by else counted.write
     writer.parquet(folder)
+    _written.add(folder)
     saved = spark.read.parquet(folder) if partition_by else spark.read.schema(df.schema).parquet(folder)
     _point_name_at(spark, name, saved, folder, bool(partition_by))
     return SavedTable(int(observed.get.get("rows", 0)), saved)

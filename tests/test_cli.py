@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from lendlake.__main__ import main, parse_args
-from lendlake.sources.csv import write_csv
+from lendlake.sources.csv import newest_copy, read_csv_copy, write_csv
 
 from frame_checks import rows_of
 
@@ -36,9 +36,13 @@ def test_keyed_and_audited_commands(spark, sf001, scratch):
     assert rows_of(spark.table("books_per_customer")) == rows_of(keyed.books_per_customer(spark, sf001))
     out = tempfile.mkdtemp(dir=scratch, prefix="cli-audit-")
     main(["audited", loans, customers, "--output", out, "--csv"])
-    log = spark.read.option("header", True).csv(os.path.join(out, "audit_log"))
+    main(["audited", loans, customers, "--output", out, "--csv"])
+    log = spark.read.option("header", True).csv(newest_copy(spark, os.path.join(out, "audit_log")))
     assert log.count() == 11
     assert log.where("step = '1'").collect()[0].action == "loan_export loaded rows"
+    main(["summary", loans, customers, "--output", os.path.join(out, "summary"), "--csv"])
+    copy = read_csv_copy(spark, os.path.join(out, "summary"), keyed.SUMMARY_SCHEMA)
+    assert rows_of(copy) == rows_of(keyed.books_per_customer(spark, sf001))
 
 
 def test_strict_command_on_headers_as_exported(spark, scratch, capsys):

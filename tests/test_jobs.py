@@ -205,3 +205,19 @@ def test_audit_entries_on_empty_inputs_are_zero(spark):
     customers = spark.createDataFrame([], "customer_id string, customer_name string")
     counts = {r.step: r.records_effected for r in audited.loan_audit(loans, "L").union(audited.customer_audit(customers, "C")).collect()}
     assert counts == {1: 0, 2: 6, 3: 0, 4: 0, 5: 0, 6: 2, 7: 0, 8: 0, 9: 0, 10: 0}
+
+
+def test_rerun_of_each_exporting_job_replaces_its_csv_copy(spark, sf001, scratch):
+    from lendlake.sources.csv import read_csv_copy
+
+    loans = spark.read.parquet(f"{sf001}/loan_export.parquet")
+    customers = spark.read.parquet(f"{sf001}/customer_export.parquet")
+    out = f"{scratch}/rerun_audited"
+    for part in (loans, loans.limit(50)):
+        run = audited.run_audited_job(part, customers, out, to_csv=True)
+    detail = read_csv_copy(spark, f"{out}/{audited.DETAIL_TABLE}", audited.DETAIL_SCHEMA)
+    assert rows_of(detail) == rows_of(run.detail) and detail.count() <= 60
+    assert run.log.count() == 11
+    for _ in range(2):
+        summary = keyed.customer_summary_export_job(spark, sf001, csv_path=f"{scratch}/rerun_summary")
+    assert rows_of(read_csv_copy(spark, f"{scratch}/rerun_summary", keyed.SUMMARY_SCHEMA)) == rows_of(summary)

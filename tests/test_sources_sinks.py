@@ -66,7 +66,8 @@ def test_csv_round_trip_keeps_spaces_commas_quotes_and_unicode(spark, scratch):
     rows = [(1, "Zoë Brontë ", dt.date(2021, 8, 7)), (2, 'He said "hi", twice', None), (3, None, dt.date(1500, 1, 1))]
     df = spark.createDataFrame(rows, schema)
     assert sinks.save_csv(df, path) == 3
-    text = "".join(open(os.path.join(path, f), encoding="utf-8").read() for f in os.listdir(path) if f.endswith(".csv"))
+    copy = csvio.newest_copy(spark, path)
+    text = "".join(open(os.path.join(copy, f), encoding="utf-8").read() for f in os.listdir(copy) if f.endswith(".csv"))
     assert "2021-08-07" in text
     back = csvio.read_csv_copy(spark, path, schema)
     assert sorted(back.collect()) == sorted(df.collect())
@@ -179,12 +180,31 @@ def test_tables_and_folders_of_others_are_never_overwritten(spark, scratch):
         tables.save_table(spark.range(1), "managed_t")
     assert spark.table("managed_t").count() == 4
     path = os.path.join(tempfile.mkdtemp(dir=scratch), "copy")
-    sinks.save_csv(spark.range(2), path)
-    with pytest.raises(AnalysisException):
+    csvio.write_csv(spark.range(2), path)
+    with pytest.raises(FileExistsError):
         sinks.save_csv(spark.range(1), path)
     assert spark.read.option("header", True).csv(path).count() == 2
 
 
+def test_saving_twice_to_one_path_leaves_the_second_copy(spark, scratch):
+    path = os.path.join(tempfile.mkdtemp(dir=scratch), "copy")
+    for n in (5, 3):
+        assert sinks.save_csv(spark.range(n), path) == n
+        os.makedirs(os.path.join(path, f"version-{10**20}-stopped"), exist_ok=True)  # a save that never ended
+    assert csvio.read_csv_copy(spark, path, spark.range(1).schema).count() == 3
+
+
+def test_clearing_old_versions_spares_the_newest_and_what_others_wrote(spark):
+    for n in (1, 2, 3, 4):
+        tables.save_table(spark.range(n), "cleared_t")
+    other = os.path.join(tables.table_location(spark, "cleared_t").removeprefix("file:"), "version-0-other")
+    spark.range(9).write.parquet(other)
+    assert tables.clear_old_versions(spark, "cleared_t", keep=2) == 2
+    assert tables.clear_old_versions(spark, "cleared_t", keep=2) == 0
+    assert [spark.read.parquet(v).count() for v in tables.versions(spark, "cleared_t")] == [9, 3, 4]
+    assert tables.clear_old_versions(spark, "cleared_t", keep=0) == 1 and spark.table("cleared_t").count() == 4
+
+
 def test_jobs_that_save_the_same_table_at_once_all_succeed(spark):
     def save(n: int) -> int:
         return tables.save_table(spark.range(n), "contested_t").frame.count()
