@@ -175,7 +175,7 @@ RULES = (
 )
 
 # A sentence ends at ., !, ?, : or ; before white space, or where a line that ends so or starts anew breaks.
-SENTENCE_END = r"[.!?:;]+(?=\s|$)|\n(?=\s*(?:[A-Z*#/\n-]|$))"
+SENTENCE_END = r"[.!?:;]+(?=\s|$)|\n(?=[^\S\n]*(?:[A-Z*#/\n-]|$))"
 NEXT_END = re.compile(SENTENCE_END)
 WORD = re.compile(r"[A-Za-z0-9]+")
 
