@@ -195,9 +195,13 @@ def held_out() -> F.Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> QualityModel:
+def fit(docs: DataFrame, labels: DataFrame, sample: int = 4000, sample_lines: int = 1000) -> QualityModel:
     """A model from up to ``sample`` labelled documents, those with the smallest hash of their ids.
 
+    Of each it learns from ``sample_lines`` lines at most, so that one very long
+    document neither slows training nor fills the memory where it runs.
+    Scores always take in whole texts.
+
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad).  Held-out rows,
     null labels and labels without a document are left out.  Only line
     features, not texts, reach the driver.  Without any labelled document the
@@ -209,7 +213,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> QualityModel:
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             parts = [Lines.of([t]) for t in utf8_texts(batch.column(2))]
-            blobs = [pa.array([x(p).tobytes() for p in parts], pa.binary()) for x in (lambda p: p.bins.astype(np.int8), lambda p: p.bytes)]
+            blobs = [pa.array([x(p).tobytes() for p in parts], pa.binary()) for x in (lambda p: p.bins[:sample_lines].astype(np.int8), lambda p: p.bytes[:sample_lines])]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *blobs], ["doc_id", "quality", "bins", "sizes"])
 
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
