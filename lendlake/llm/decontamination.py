@@ -28,6 +28,8 @@ WORD_TABLE = bytes(
     c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256)
 )
 
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"  # the same words as a regular expression
+
 
 def normalised_words(text: bytes | None) -> list[bytes]:
     """The words of a UTF-8 text: lower-case ASCII, no punctuation; a null text has none."""
@@ -210,7 +212,9 @@ def remove_passages(
 ) -> DataFrame:
     """``docs`` without the benchmark passages in their texts; all other columns and rows stay as they are.
 
-    Passages of more than ``span_limit`` words are cut out of the text.  A
+    Items of fewer than ``window`` words are not looked for: words such as
+    "yes" are no benchmark passage wherever they stand.  Passages of more than
+    ``span_limit`` words are cut out of the text, however long it is.  A
     document of which passages cover more than the share ``coverage_limit`` of
     its words is dropped whole.  Documents without a passage, null and empty
     texts included, are returned unchanged.
@@ -231,7 +235,8 @@ def remove_passages(
                 batch = replace_column(batch, "text", [texts.get(i, t) for i, t in enumerate(batch.column(at).to_pylist())])
             yield batch.filter(pa.array(keep))
 
-    return mark_passages(docs, items, window, marks=marks).mapInArrow(cut, docs.schema)
+    long_enough = items.where(F.regexp_count("text", F.lit(WORD)) >= window)
+    return mark_passages(docs, long_enough, window, marks=marks).mapInArrow(cut, docs.schema)
 
 
 def contaminated_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
