@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from lendlake.sources.tables import read_export
 
 # How byte-level BPE vocabularies divide text before they join bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LONGEST_RUN = 20_000  # characters encoded at once; longer texts are cut before white space where there is any
+SPLIT = regex.compile(SPLIT_PATTERN)
+LONGEST_RUN = 20_000  # characters encoded at once
 
 
 class FreeSpace:
@@ -80,15 +82,32 @@ def encoder(ranks: bytes) -> tiktoken.Encoding:
     )
 
 
+def run_ends(text: str, longest: int = LONGEST_RUN) -> Iterator[int]:
+    """Where to cut ``text`` into runs of up to ``longest`` characters without changing its token ids.
+
+    Cuts come after pieces of ``SPLIT_PATTERN`` that end in no white space,
+    since how white space is divided depends on what follows it.  Only a
+    single piece longer than a run, or white space as long, is cut inside.
+    """
+    at = last = 0
+    for piece in SPLIT.finditer(text):
+        end = piece.end()
+        if end - at > longest:
+            if last > at:
+                yield (at := last)
+            while end - at > longest:
+                yield (at := at + longest)
+        if not text[end - 1].isspace():
+            last = end
+    yield len(text)
+
+
 def encode(text: str, encoding: tiktoken.Encoding) -> np.ndarray:
     """Token ids of a text.  Very long texts are encoded in runs, which keeps the time in proportion to their length."""
-    runs, at = [], 0
-    while len(text) - at > LONGEST_RUN:
-        end = text.rfind(" ", at + LONGEST_RUN // 2, at + LONGEST_RUN)
-        end = end if end > 0 else at + LONGEST_RUN
-        runs.append(encoding.encode_to_numpy(text[at:end], disallowed_special=()))
-        at = end
-    return np.concatenate([*runs, encoding.encode_to_numpy(text[at:], disallowed_special=())]) if runs else encoding.encode_to_numpy(text, disallowed_special=())
+    if len(text) <= LONGEST_RUN:
+        return encoding.encode_to_numpy(text, disallowed_special=())
+    ends = [0, *run_ends(text)]
+    return np.concatenate([encoding.encode_to_numpy(text[a:b], disallowed_special=()) for a, b in zip(ends, ends[1:])])
 
 
 def pack_token_rows(docs: DataFrame, vocabulary: str, row_tokens: int = 2048, block_tokens: int = 4_000_000) -> DataFrame:
