@@ -18,8 +18,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lendlake.llm.columns import checkpointed, in_slices, utf8_texts
+from lendlake.llm.columns import checkpointed, in_slices, unused_name, utf8_texts
 from lendlake.llm.components import component_roots
 from lendlake.sources.tables import read_export
 
@@ -177,9 +178,10 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, distance: int = 4)
 def remove_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, broadcast_rows: int = 1_000_000) -> DataFrame:
     """``docs`` with one document, that of the smallest ``doc_id``, of each near-duplicate group.
 
-    Rows without a ``doc_id`` are compared with nothing and stay.  Of rows
-    that repeat a kept ``doc_id`` one stays.  Up to ``broadcast_rows`` ids to
-    drop are sent to every executor, so the texts stay where they are; more
+    Rows without a ``doc_id`` are compared with nothing and stay.  Rows that
+    share a ``doc_id`` are judged each by its own text: unlike texts both stay,
+    and of rows with equal fingerprints one does.  Up to ``broadcast_rows`` ids
+    to drop are sent to every executor, so the texts stay where they are; more
     are joined.
     """
     groups = near_duplicate_groups(docs.where("doc_id IS NOT NULL"), shingle, distance)
@@ -187,10 +189,27 @@ def remove_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4,
     ids = checkpointed(groups.groupBy("doc_id").agg(kept.alias("kept"), F.count(F.lit(1)).alias("rows")))
     counts = ids.agg(F.count_if(~F.col("kept")), F.count_if(F.col("kept") & (F.col("rows") > 1))).first()
     dropped = ids.where(~F.col("kept")).select("doc_id")
-    out = docs.join(F.broadcast(dropped) if counts[0] <= broadcast_rows else dropped, "doc_id", "left_anti")
-    if counts[1]:
-        out = out.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(out.where("doc_id IS NULL"))
-    return out.select(docs.columns)
+    out = docs.join(F.broadcast(dropped) if counts[0] <= broadcast_rows else dropped, "doc_id", "left_anti").select(docs.columns)
+    if not counts[1]:
+        return out
+    repeated = ids.where("kept AND rows > 1").select("doc_id")
+    fitting = groups.where("doc_id = component_id").select("doc_id", "fingerprint").distinct()
+    name = unused_name(docs.columns, "fingerprint")
+    marked = _with_fingerprints(out.join(repeated, "doc_id", "left_semi").select(docs.columns), name, shingle)
+    judged = marked.join(fitting.withColumnRenamed("fingerprint", name), ["doc_id", name], "left_semi").dropDuplicates(["doc_id", name])
+    return out.join(repeated, "doc_id", "left_anti").select(docs.columns).union(judged.select(docs.columns))
+
+
+def _with_fingerprints(docs: DataFrame, name: str, shingle: int) -> DataFrame:
+    """``docs`` with the fingerprints of their texts in a further column ``name``."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            texts = utf8_texts(batch.column(batch.schema.get_field_index("text")))
+            prints = pa.array([fingerprint(t, shingle) for t in texts], pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, prints], [*batch.schema.names, name])
+
+    return docs.mapInArrow(add, T.StructType([*docs.schema.fields, T.StructField(name, T.LongType())]))
 
 
 def near_duplicate_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
