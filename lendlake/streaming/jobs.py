@@ -74,9 +74,11 @@ def export_source(spark: SparkSession, data_dir: str, name: str = keyed.LOANS) -
     return StreamSource(data_dir.rstrip("/"), f"{name}.parquet", stamp=str(files.status(spark, path)))
 
 
-def read_loan_stream(spark: SparkSession, source: StreamSource, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Loan export lines as a stream, every column as text."""
-    reader = spark.readStream.schema(LOAN_TEXT_SCHEMA).format(source.file_format)
+def read_loan_stream(
+    spark: SparkSession, source: StreamSource, max_files_per_trigger: int | None = None, schema: T.StructType = LOAN_TEXT_SCHEMA
+) -> DataFrame:
+    """Loan export lines as a stream, by default with every column as text."""
+    reader = spark.readStream.schema(schema).format(source.file_format)
     if source.file_format == "csv":
         reader = reader.option("header", True).option("escape", '"')
     if source.pattern:
