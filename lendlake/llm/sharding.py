@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lendlake.sources import files
 from lendlake.sources.tables import read_export, work_dir
 
 SLOTS = 4096
@@ -35,16 +36,20 @@ def spread_slots(sizes: dict[int, int], shards: int, slots: int = SLOTS) -> list
 
 
 def rebalance_slots(shard_of: list[int], sizes: dict[int, int], shards: int) -> list[int]:
-    """An edited map for new slot sizes or more shards, which moves slots only from the fullest to the emptiest shard.
+    """An edited map for new slot sizes or another number of shards, which moves few slots.
 
-    Each move narrows the gap between the two; it ends when none can.
+    Slots of shards that are given up go first, each to the emptiest shard.
+    All others move only from the fullest to the emptiest shard, each move
+    narrowing the gap between the two; it ends when none can.
     """
     shard_of = list(shard_of)
     load = [0] * shards
     held: list[list[int]] = [[] for _ in range(shards)]
-    for slot, shard in enumerate(shard_of):
-        load[shard] += sizes.get(slot, 0)
-        held[shard].append(slot)
+    for slot in sorted(range(len(shard_of)), key=lambda s: (shard_of[s] >= shards, -sizes.get(s, 0), s)):
+        if shard_of[slot] >= shards:
+            shard_of[slot] = min(range(shards), key=lambda s: (load[s], len(held[s])))
+        load[shard_of[slot]] += sizes.get(slot, 0)
+        held[shard_of[slot]].append(slot)
     while True:
         full, empty = max(range(shards), key=load.__getitem__), min(range(shards), key=load.__getitem__)
         gap = load[full] - load[empty]
@@ -67,6 +72,16 @@ def save_slot_map(spark: SparkSession, shard_of: list[int], folder: str, version
     return spark.read.parquet(path)
 
 
+def newest_slot_map(spark: SparkSession, folder: str) -> tuple[int, list[int] | None]:
+    """The highest version number used below ``folder`` (0 if none is), and the newest map saved in full, slot to shard."""
+    used = sorted((int(n.split("=")[1]) for n, _, _ in files.listing(spark, folder) if n.startswith("version=")), reverse=True)
+    for version in used:
+        path = posixpath.join(folder, f"version={version}")
+        if files.exists(spark, posixpath.join(path, "_SUCCESS")):
+            return used[0], [r.shard for r in spark.read.parquet(path).orderBy("virtual_slot").collect()]  # SLOTS rows
+    return max(used, default=0), None
+
+
 def slot_sizes(sized: DataFrame) -> DataFrame:
     """Bytes and records of every slot that holds any."""
     return sized.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("records"))
@@ -78,8 +93,12 @@ def shard_documents(docs: DataFrame, shards: int = 16, map_folder: str | None =
     Returns ``doc_id``, ``size`` (UTF-8 bytes of the text, plus one),
     ``text_crc32``, ``virtual_slot``, ``shard`` and ``slot``, the record's place
     in its shard, without gaps from 0.  A null text has no bytes.  Repeated
-    rows are records of their own; rows without an id share a slot.  The map is
-    saved as version 1 below ``map_folder``, by default a new folder in the
+    rows are records of their own; rows without an id share a slot.
+
+    The map of slots to shards is saved below ``map_folder``.  If that holds one
+    from an earlier run, it is edited for the present sizes and number of
+    shards and saved as the next version, so that few records change their
+    shard when the corpus has grown.  By default the map is a new one, in the
     session's shared work folder.
     """
     spark = docs.sparkSession
@@ -91,14 +110,16 @@ def shard_documents(docs: DataFrame, shards: int = 16, map_folder: str | None =
         virtual_slot("doc_id").alias("virtual_slot"),
     )
     known = slot_sizes(sized).collect()  # at most SLOTS rows
-    shard_of = spread_slots({r.virtual_slot: r.bytes for r in known}, shards)
+    folder = map_folder or posixpath.join(work_dir(spark), "slot-maps", uuid.uuid4().hex)
+    version, saved = newest_slot_map(spark, folder)
+    sizes = {r.virtual_slot: r.bytes for r in known}
+    shard_of = rebalance_slots(saved, sizes, shards) if saved else spread_slots(sizes, shards)
     records = {r.virtual_slot: r.records for r in known}
     before, starts = [0] * shards, []
     for slot in range(SLOTS):
         starts.append(before[shard_of[slot]])
         before[shard_of[slot]] += records.get(slot, 0)
-    folder = map_folder or posixpath.join(work_dir(spark), "slot-maps", uuid.uuid4().hex)
-    slot_map = save_slot_map(spark, shard_of, folder, version=1)
+    slot_map = save_slot_map(spark, shard_of, folder, version + 1)
     start = F.from_json(F.lit(str(starts)), "array<bigint>")
     place = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32", "size"))
     return (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tempfile
 import zlib
 from collections import Counter, defaultdict
 
@@ -202,3 +203,33 @@ def test_rebalancing_moves_few_slots():
         load[shard] += sizes[slot]
     assert len(load) == 17 and max(load.values()) - min(load.values()) <= 1000
     assert sum(a != b for a, b in zip(before, after, strict=True)) < sharding.SLOTS / 8
+
+
+def test_a_grown_corpus_keeps_most_records_where_they_are(spark, scratch):
+    folder = os.path.join(tempfile.mkdtemp(dir=scratch), "slot map")
+    docs = spark.createDataFrame([(i, prose(i, i % 50)) for i in range(6000)], "doc_id long, text string")
+    first = {r.doc_id: r.shard for r in sharding.shard_documents(docs.where("doc_id < 4500"), 8, folder).collect()}
+    os.makedirs(os.path.join(folder, "version=2", "_temporary"))  # left by a run that was stopped
+    for shards, most_moved in [(8, 0.1), (9, 0.2), (6, 0.5)]:
+        placed = sharding.shard_documents(docs, shards, folder).collect()
+        size, slots = Counter(), defaultdict(list)
+        for r in placed:
+            size[r.shard] += r.size
+            slots[r.shard].append(r.slot)
+        assert sorted(size) == list(range(shards)) and max(size.values()) - min(size.values()) < 0.01 * sum(size.values())
+        assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+        assert sum(first[r.doc_id] != r.shard for r in placed if r.doc_id in first) < most_moved * len(first)
+        first = {r.doc_id: r.shard for r in placed}
+    assert sharding.newest_slot_map(spark, folder)[0] == 5
+
+
+def test_document_shards_job(spark, sf001):
+    """Every column against values worked out without Spark."""
+    text = {r.doc_id: (r.text or "").encode() for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
+    placed = sharding.document_shards_job(spark, sf001).collect()
+    assert sorted(r.doc_id for r in placed) == sorted(text)
+    assert all((r.size, r.text_crc32) == (len(text[r.doc_id]) + 1, zlib.crc32(text[r.doc_id])) for r in placed)
+    assert {(r.law, r.grown_shard) for r in placed} == {("bytes", None)}
+    places = Counter((r.shard, r.slot) for r in placed)
+    held = Counter(r.shard for r in placed)
+    assert set(places) == {(s, i) for s, n in held.items() for i in range(n)} and set(held) <= set(range(16))
