@@ -256,3 +256,38 @@ def test_names_split_into_their_likeliest_words():
     costs = {"cheap": 5.0, "pills": 5.0, "pill": 6.0, "heap": 7.0, "s": 4.0}
     assert url_filter.best_split("cheappills", costs, 4.0) == ["cheap", "pills"]
     assert url_filter.best_split("qqq", costs, 4.0) == ["qqq"]
+    assert url_filter.best_split("x" * 25, {"x" * 25: 9.0}, 4.0) == ["x" * 25]
+
+
+def test_labelled_urls_teach_words_beyond_the_list(spark):
+    """URLs made up for the test; no host holds a word of the built-in list."""
+    bad, good = ["quickloans", "loansnow", "easyloans"], ["gardennotes", "citynotes", "rivernotes"]
+    labelled = [(f"http://{h}.org/{i}", h in bad) for h in bad + good for i in range(3)] + [("http://mixed.org/", None), (None, True)]
+    pages = spark.createDataFrame([(1, "http://superloans.net/a"), (2, "http://mountainnotes.net/a"), (3, "http://mixed.org/"), (3, "http://mixed.org/")], "page_id long, url string")
+    texts = spark.createDataFrame([("quick loans now easy garden notes city river super mountain mixed " * 9,)], "text string")
+    got = url_filter.judge_urls(pages, texts, labelled=spark.createDataFrame(labelled, "url string, blocked boolean")).collect()
+    assert sorted((r.page_id, r.verdict) for r in got) == [(1, "block"), (2, "allow"), (3, "allow"), (3, "allow")]
+    assert {r.verdict for r in url_filter.judge_urls(pages, texts).collect()} == {"allow"}
+
+
+def test_visible_text(spark):
+    html = '<p class="x">One&amp;two</p><script>var a = 1;</script><STYLE>p{}</STYLE><b>three</b> 1 < 2' + "<" * 100_000
+    text = spark.createDataFrame([(html,), (None,)], "html string").select(url_filter.visible_text("html")).collect()
+    assert text[0][0].replace("<", " ").split() == ["One", "two", "three", "1", "2"] and text[1][0] is None
+
+
+def test_page_verdicts_job(spark, sf001):
+    """Host, path and rule of every page against plain string steps; listed words block."""
+    rules = {("com", "/"): "allow", ("example.com", "/en/"): "block", ("www.example.com", "/en/"): "allow", ("net", "/es/"): "block", ("net", "/fr/"): "block"}
+    url = {r.page_id: r.url for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
+    got = url_filter.page_verdicts_job(spark, sf001).collect()
+    assert sorted(r.page_id for r in got) == sorted(url)
+    for r in got:
+        rest = (url[r.page_id] or "").partition("://")[2]
+        host = re.split("[/?#]", rest)[0]
+        path = re.split("[?#]", rest[len(host) :])[0]
+        assert (r.host, r.path) == (host.lower(), path)
+        fits = [(h, p) for h, p in rules if ("." + r.host).endswith("." + h) and path.startswith(p)]
+        best = max(fits, key=lambda x: len(x[0] + x[1]), default=None)
+        assert r.rule == (best and best[0] + best[1])
+        assert r.verdict == rules[best] if best else r.verdict == ("block" if r.score and r.score > 0 else "allow")
