@@ -98,6 +98,31 @@ def test_neighbours_against_brute_force(spark, piece_rows):
     assert neighbours.nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_cells_keep_their_size_and_probes_are_the_nearest():
+    assert [neighbours.hash_sizes(64, n) for n in (0, 900, 10_000, 60_000)] == [[64], [64], [64, 8], [64, 32]]
+    for n in (10**6, 10**8):
+        assert 4 <= n / np.prod([2.0 * axes for axes in neighbours.hash_sizes(50, n)]) < 16
+    x = np.random.default_rng(1).normal(size=(30, 7))
+    cells = neighbours.nearest_cells(x, 3, 9, [8, 4])
+    first, second = neighbours.rotated(x, 3), neighbours.rotated(x, 1003)[:, :4]
+    for row in range(30):
+        near = {a * 8 + b: (-1) ** a * first[row, a // 2] + (-1) ** b * second[row, b // 2] for a in range(16) for b in range(8)}
+        assert len(set(cells[row])) == 9 and [near[c] for c in cells[row]] == pytest.approx(sorted(near.values(), reverse=True)[:9])
+
+
+def test_larger_tables_are_searched_in_part(spark):
+    """Clusters made up for the test; cells, bundles and pieces are all more than one."""
+    r = np.random.default_rng(2)
+    x = (r.normal(size=(600, 32))[r.integers(0, 600, 12_000)] + 0.3 * r.normal(size=(12_000, 32))).astype(np.float32)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), tables=6, probes=20, piece_rows=2000).collect()
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    close = unit[::100] @ unit.T
+    close[np.arange(120), np.arange(0, 12_000, 100)] = -2
+    best = {(100 * q, int(v)) for q, row in enumerate(np.argsort(-close, axis=1)[:, :5]) for v in row}
+    assert len(found) == 600 and len(best & {(f.query_id, f.vec_id) for f in found}) > 0.95 * 600
+
+
 def test_equally_near_members_of_a_cell_are_chosen_by_id():
     ids = list(range(40))[::-1]
     members = pa.table({"id": ids, "embedding": [[2.0 ** (i % 9), 0.0] for i in ids]})
