@@ -16,6 +16,7 @@ from lendlake.functions.loans import loan_period_days, period_parse_error
 from lendlake.functions.numbers import whole_number_value
 from lendlake.functions.text import strip_quotes
 from lendlake.operators.cleaning import null_missing_values
+from lendlake.operators.joins import spread
 from lendlake.plans import duckdb_sql as q
 from lendlake.plans import keyed
 from lendlake.sources.tables import read_text_export
@@ -65,7 +66,8 @@ def orphans(enriched: DataFrame, customers: DataFrame) -> DataFrame:
     the size of the customer table whatever the repeats in it.
     """
     cards = customers.where(F.col("customer_pk").isNotNull()).select("customer_pk").distinct()
-    return enriched.join(cards, enriched["book_customer_fk"] == cards["customer_pk"], "left_anti")
+    loans, cards, same = spread(enriched, cards, "book_customer_fk", "customer_pk")
+    return loans.join(cards, same, "left_anti").select(enriched.columns)
 
 
 def flag_counts_per_customer(enriched: DataFrame, customers: DataFrame) -> DataFrame:

@@ -192,3 +192,16 @@ def test_name_variants_ignore_case_and_spaces_only(spark):
     )
     got = {r.comparable_name: (r.spellings, r.cards, r.listings) for r in reports.name_variants(customers).collect()}
     assert got == {"ann lee": (2, 2, 3), "dee": (2, 1, 2)}
+
+
+def test_joins_divide_the_loans_of_one_card_and_those_without_a_card(spark):
+    """One card has half of the loans and a third have none; each must reach many tasks, and every pair must come out once."""
+    loans = spark.range(6000).selectExpr("id AS book_pk", "CASE WHEN id % 2 = 0 THEN 7 WHEN id % 3 != 0 THEN NULL ELSE id END AS card")
+    customers = spark.createDataFrame([(7, "A"), (7, "B"), (9, "C"), (None, "D")], "customer_pk long, customer_name string")
+    left, right, same = joins.spread(loans, customers, "card", "customer_pk")
+    largest = left.groupBy("card", joins.PART).count().agg(F.max("count")).first()[0]
+    assert largest < 6000 / 2 / joins.PARTS * 2
+    out = joins.left_join_fk(loans, customers, "card", "customer_pk").groupBy("customer_name").count().collect()
+    assert {r.customer_name: r["count"] for r in out} == {"A": 3000, "B": 3000, "C": 1, None: 2999}
+    assert left.join(right, same, "left_anti").count() == 2999
+    assert joins.left_join_fk(loans, customers, "card", "customer_pk", frequent=[]).count() == 9000
