@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.text import strip_whitespace
+from lendlake.operators.joins import left_join_default
 from lendlake.plans import duckdb_sql as q
 from lendlake.plans import keyed
 from lendlake.sources.tables import save_table
@@ -66,7 +67,7 @@ def save_dashboard(enriched: DataFrame, customers: DataFrame) -> tuple[DataFrame
 def dashboard_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the dashboard's tables; returns the loans with the names of their customers, one row per loan."""
     loans, cards = save_dashboard(keyed.enriched_loans(spark, data_dir), keyed.typed_customers(spark, data_dir))
-    return loans.join(cards, "customer_pk", "left").select(*loans.columns, F.coalesce("customer_name", F.lit(UNKNOWN)).alias("customer_name"))
+    return left_join_default(loans, cards, "customer_pk", {"customer_name": UNKNOWN})
 
 
 DASHBOARD_TABLES_SQL = f"""
