@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.text import strip_whitespace
 from lendlake.operators.cleaning import drop_null_keys, null_missing_values
+from lendlake.operators.joins import spread
 from lendlake.plans import duckdb_sql as q
 from lendlake.plans import keyed
 from lendlake.plans.arrivals import _REGISTER, ARRIVALS, current_register
 from lendlake.plans.strict import LOAN_COLUMNS
-from lendlake.sources.tables import read_export, save_table
+from lendlake.sources.tables import read_export, save_table, work_dir
 
 HISTORY_TABLE = "loan_history"
 DURATIONS_TABLE = "loan_durations_per_month"
@@ -105,10 +108,20 @@ def overlapping_loans(enriched: DataFrame) -> DataFrame:
     it are left out.  The second loan of a pair starts while the first is out,
     so each loan is sent only to the months in its time in which that book was
     lent: nearly every meeting there is an overlap, and books that were lent
-    very often are divided by month.
+    very often are divided by month.  Only the loans of book ids on more than
+    one line can overlap; they are saved in the work folder first, so that the
+    export is typed and sent around once.
     """
+    spark = enriched.sparkSession
     forever = F.to_date(F.lit("9999-12-31"))
-    loans = enriched.where("book_pk IS NOT NULL AND book_checkout_date IS NOT NULL AND NOT returned_before_checkout").distinct()
+    timely = enriched.where("book_pk IS NOT NULL AND book_checkout_date IS NOT NULL AND NOT returned_before_checkout").select(
+        "book_pk", "book_name", "book_checkout_date", "book_returned_date", "maximum_days_to_borrow", "book_customer_fk"
+    )
+    again = timely.groupBy(F.col("book_pk").alias("lent_again")).agg(F.count(F.lit(1)).alias("lines")).where("lines > 1")
+    left, right, same_book = spread(timely, again, "book_pk", "lent_again")
+    folder = posixpath.join(work_dir(spark), "overlapping_loans", uuid.uuid4().hex)
+    left.join(right, same_book, "left_semi").select(timely.columns).distinct().write.parquet(folder)
+    loans = spark.read.schema(timely.schema).parquet(folder)
     rest = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("book_name", "maximum_days_to_borrow")]
     known = [F.col(c).isNotNull() for c in ("book_name", "maximum_days_to_borrow")]
     order = F.struct(

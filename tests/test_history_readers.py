@@ -97,3 +97,14 @@ def test_old_versions_are_cleared_and_tables_stay_whole(spark, sf001):
     got = {r.table_name: tuple(r)[1:] for r in storage.clear_old_table_versions_job(spark, sf001).collect()}
     detail, summary = keyed.books_with_customers_job(spark, sf001).count(), keyed.books_per_customer(spark, sf001).count()
     assert got == {"books_with_customers": (3, 2, detail), "books_per_customer": (3, 2, summary)}
+
+
+def test_only_loans_of_repeated_ids_are_searched_for_overlaps(spark):
+    """A loan whose book id is on no other line overlaps nothing, and must not be sent to every month it was out."""
+    loans = spark.range(500).selectExpr(
+        "CASE WHEN id < 3 THEN 1 ELSE id END AS book_pk", "'A Title' AS book_name", "date_add(DATE '2024-01-01', CAST(id AS int)) AS book_checkout_date",
+        "CAST(NULL AS date) AS book_returned_date", "'1 week' AS maximum_days_to_borrow", "id AS book_customer_fk", "false AS returned_before_checkout",
+    )
+    pairs = history.overlapping_loans(loans)
+    assert sorted((r.first_customer_fk, r.second_customer_fk) for r in pairs.collect()) == [(0, 1), (0, 2), (1, 2)]
+    assert spark.read.parquet(*pairs.inputFiles()).count() == 3
