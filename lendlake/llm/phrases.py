@@ -99,30 +99,34 @@ class Tiles:
 
     def add(self, lang: str, units: np.ndarray, words: np.ndarray) -> None:
         if len(units):
-            self.pending[lang].append((units, words))
+            self.pending[lang].append((units.astype(np.int32), words.astype(np.int32)))  # ids are bounded
         self.held += len(units)
 
     def rows(self, least: int = 0) -> Iterator[pa.RecordBatch]:
-        """Everything counted so far, if it is at least ``least`` pairs and texts."""
+        """Everything counted so far, if it is at least ``least`` pairs and texts; one language after another, to hold little."""
         if self.held + len(self.texts) < max(1, least):
             return
-        rows = []
-        for lang, pairs in self.pending.items():
-            units, words = (np.concatenate(side) for side in zip(*pairs, strict=True))
-            (upper, _, i), (lower, side, j) = tile_of(units), tile_of(words)
-            tile = upper << 32 | lower
-            order = np.argsort(tile, kind="stable")
-            tile, cells = tile[order], (i * side + j)[order]
-            starts = np.flatnonzero(np.concatenate([[True], tile[1:] != tile[:-1]]))
-            for at, part in zip(tile[starts].tolist(), np.split(cells, starts[1:]), strict=True):
-                up, low = at >> 32, at & 0xFFFFFFFF
-                found, counts = counted(part, None, first_id(up)[1] * first_id(low)[1])
-                rows.append((lang, self.part, up, low, found.astype(np.int32).tobytes(), counts.astype(np.int64).tobytes(), None, None))
-        rows += [(lang, self.part, None, None, None, None, phrase, n) for (lang, phrase), n in self.texts.items()]
-        self.pending.clear()
+        while self.pending:
+            yield from _tile_batches(self._counted_pairs(*self.pending.popitem()))
+        yield from _tile_batches([(lang, self.part, None, None, None, None, phrase, n) for (lang, phrase), n in self.texts.items()])
         self.texts.clear()
         self.held = 0
-        yield from _tile_batches(rows)
+
+    def _counted_pairs(self, lang: str, pairs: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple]:
+        units, words = (np.concatenate(side).astype(np.int64) for side in zip(*pairs, strict=True))
+        pairs.clear()
+        (upper, _, i), (lower, side, j) = tile_of(units), tile_of(words)
+        tile, cells = upper << 32 | lower, i * side + j
+        del units, words, upper, lower, side, i, j
+        order = np.argsort(tile, kind="stable")
+        tile, cells = tile[order], cells[order]
+        starts = np.flatnonzero(np.concatenate([[True], tile[1:] != tile[:-1]]))
+        rows = []
+        for at, part in zip(tile[starts].tolist(), np.split(cells, starts[1:]), strict=True):
+            up, low = at >> 32, at & 0xFFFFFFFF
+            found, counts = counted(part, None, first_id(up)[1] * first_id(low)[1])
+            rows.append((lang, self.part, up, low, found.astype(np.int32).tobytes(), counts.astype(np.int64).tobytes(), None, None))
+        return rows
 
 
 def _tile_batches(rows: list[tuple], size: int = 2000) -> Iterator[pa.RecordBatch]:
@@ -221,7 +225,7 @@ def ranked(frequent: DataFrame, most: int, bitmap_bits: int) -> Known:
 # ---------------------------------------------------------------- counting
 
 
-def _runs(batches: Iterable[pa.RecordBatch], size: int = 200_000) -> Iterator[tuple[str, list[bytes]]]:
+def _runs(batches: Iterable[pa.RecordBatch], size: int = 50_000) -> Iterator[tuple[str, list[bytes]]]:
     """Languages and words of the texts, several texts of a language together."""
     held: dict[str, list[bytes]] = defaultdict(list)
     for batch in in_slices(batches):

@@ -6,10 +6,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from odd_documents import no_documents, odd_documents
 
-from lendlake.llm.phrases import collocations, frequent_phrases
+from lendlake.llm.phrases import Tiles, collocations, frequent_phrases
 
 
 def plain_counts(rows):
@@ -68,6 +69,17 @@ def test_phrases_match_plain_counting(spark, most_ids):
     assert {r.lang: r.n for r in n.collect()} == dict(totals)
 
 
+def test_pairs_are_counted_one_language_after_another():
+    tiles = Tiles(0)
+    for lang in ("en", "de"):
+        tiles.add(lang, np.array([1, 1, 5000]), np.array([2, 2, 7]))
+    rows = tiles.rows()
+    first = next(rows)
+    assert set(first["lang"].to_pylist()) == {"de"} and list(tiles.pending) == ["en"]
+    counts = [np.frombuffer(c, np.int64).tolist() for batch in (first, *rows) for c in batch["counts"].to_pylist()]
+    assert counts == [[2], [1]] * 2 and not tiles.pending
+
+
 def test_collocations_match_plain_scores(spark):
     rows = texts(4)
     docs = spark.createDataFrame(rows, "lang string, text string").repartition(3)
