@@ -158,9 +158,7 @@ def run_audited_job(
         check_csv_target(spark, path)
     loans = keyed.load_clean_loans(loans_raw)
     customers = keyed.load_clean_customers(customers_raw)
-    detail = keyed.join_customers(
-        keyed.enrich_loans(keyed.type_loans(loans.table), on_period_error), keyed.type_customers(customers.table)
-    )
+    detail = keyed.enriched_detail(keyed.type_loans(loans.table), keyed.type_customers(customers.table), on_period_error)
     result = multi_sink(detail, detail_table, csv_path, to_sql=to_sql, to_csv=to_csv, raise_on_error=False)
     log = audit_log(
         [

@@ -30,6 +30,13 @@ def test_per_customer_reports_aggregate_loans_before_the_join(spark, sf001):
         assert per_card and join and int(per_card.group(1)) < int(join.group(1))
 
 
+def test_only_typed_columns_of_loans_reach_the_join(spark, sf001):
+    plan = plan_text(keyed.enriched_detail(keyed.typed_loans(spark, sf001), keyed.typed_customers(spark, sf001)))
+    before_join = re.split(r"^\(\d+\) (?:BroadcastHash|SortMerge|ShuffledHash)Join", plan, flags=re.M)
+    assert len(before_join) == 2 and "returned_overdue" in before_join[1]
+    assert not re.search("returned_overdue|borrow_duration|max_borrow_days", before_join[0])
+
+
 def test_audit_counts_scan_each_input_once(spark, sf001):
     loans = read_text_export(spark, sf001, "loan_export")
     customers = read_text_export(spark, sf001, "customer_export")
