@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import posixpath
+import uuid
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.text import strip_whitespace
 from lendlake.plans import keyed
+from lendlake.sources import files
 from lendlake.sources.tables import job_dir
 
 KNOWN_AT_CHECKOUT = ["title", "period", "card", "month", "weekday"]
@@ -36,13 +38,23 @@ def train_risk_model(earlier: DataFrame, folder: str) -> PipelineModel | None:
     """Logistic regression on past enriched loans, saved to the new folder ``folder``; None if there are no loans.
 
     Titles, periods and cards are hashed into a fixed number of features, so
-    the model's size does not grow with the library.
+    the model's size does not grow with the library.  The hashed loans are
+    kept beside ``folder`` while the model is fitted, which reads them more
+    than once, so that every loan is typed and hashed only once.
     """
+    spark = earlier.sparkSession
     examples = _known(earlier).select(*KNOWN_AT_CHECKOUT, F.col("returned_overdue").cast("double").alias("label"))
-    if examples.isEmpty():
-        return None
     hashed = FeatureHasher(inputCols=KNOWN_AT_CHECKOUT, outputCol="features", numFeatures=1 << 16)
-    model = Pipeline(stages=[hashed, LogisticRegression(regParam=0.01, standardization=False, maxIter=50)]).fit(examples)
+    prepared = f"{folder}-examples-{uuid.uuid4().hex}"
+    hashed.transform(examples).select("features", "label").write.parquet(prepared)
+    try:
+        saved = spark.read.parquet(prepared)
+        if saved.isEmpty():
+            return None
+        regression = LogisticRegression(regParam=0.01, standardization=False, maxIter=50).fit(saved)
+    finally:
+        files.remove(spark, prepared)
+    model = PipelineModel(stages=[hashed, regression])
     model.write().save(folder)
     return model
 

@@ -42,6 +42,19 @@ def test_risk_beats_the_overall_share_and_ignores_returns(spark):
     assert equal.agg(F.count_distinct("late_probability").alias("n")).where("n > 1").isEmpty()
 
 
+def test_training_prepares_every_loan_once(spark, sf001, tmp_path):
+    loans = keyed.enriched_loans(spark, sf001)
+    prepared = spark.sparkContext.accumulator(0)
+
+    def count(title):
+        prepared.add(1)
+        return title
+
+    model = risk.train_risk_model(loans.withColumn("book_name", F.udf(count)("book_name")), str(tmp_path / "model"))
+    assert model is not None and prepared.value == loans.count()
+    assert [p.name for p in tmp_path.iterdir()] == ["model"]
+
+
 def test_without_earlier_loans_the_risk_is_unknown(spark, sf001):
     scored = risk.late_return_risk_job(spark, sf001, from_day=dt.date(1000, 1, 1))
     assert scored.where("late_probability IS NOT NULL").isEmpty() and not scored.isEmpty()
