@@ -17,11 +17,12 @@ with them are counted by their text.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -137,8 +138,12 @@ def _tile_batches(rows: list[tuple], size: int = 2000) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
 
-def merge_tiles(tiles: DataFrame, *by: str) -> DataFrame:
-    """Adds up the rows of each tile (and ``by``), which arrive one after another; memory is bounded by the tile's area."""
+def merge_tiles(tiles: DataFrame, *by: str, into: Callable[[list[tuple]], Iterator[pa.RecordBatch]] = _tile_batches, schema: str = Tiles.SCHEMA) -> DataFrame:
+    """Adds up the rows of each tile (and ``by``), which arrive one after another; memory is bounded by the tile's area.
+
+    ``into`` makes batches of ``schema`` from the sums.  It runs in the same
+    Python process, as a step of its own would need a second one per task.
+    """
     keys = ["lang", "upper", "lower", *by]
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +157,7 @@ def merge_tiles(tiles: DataFrame, *by: str) -> DataFrame:
             cells, counts = total()
             return (current[0], current[3], *current[1:3], cells.astype(np.int32).tobytes(), counts.tobytes(), None, None)
 
-        for batch in batches:
+        for batch in in_slices(batches):
             done = []
             columns = [batch.column(batch.schema.get_field_index(n)).to_pylist() for n in ("lang", "upper", "lower", "part", "cells", "counts")]
             for lang, upper, lower, part, cells, counts in zip(*columns, strict=True):
@@ -166,11 +171,11 @@ def merge_tiles(tiles: DataFrame, *by: str) -> DataFrame:
                 if size > PENDING and len(held) > 1:
                     held = [total()]
                     size = 0
-            yield from _tile_batches(done)
+            yield from into(done)
         if held:
-            yield from _tile_batches([row()])
+            yield from into([row()])
 
-    return tiles.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(merge, Tiles.SCHEMA)
+    return tiles.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(merge, schema)
 
 
 # ---------------------------------------------------------------- ids of frequent words and phrases
@@ -180,7 +185,7 @@ def merge_tiles(tiles: DataFrame, *by: str) -> DataFrame:
 class Known:
     """Frequent phrases of one length: ids by frequency rank for most, a bitmap for those beyond the bound."""
 
-    texts: dict[str, list[bytes]]  # by language, in order of rank
+    texts: dict[str, pa.BinaryArray]  # by language, in order of rank
     codes: dict[str, np.ndarray]  # id of the phrase without its last word, and of that word, sorted
     ranks: dict[str, np.ndarray]  # the ids that belong to ``codes``
     others: np.ndarray | None  # 64-bit words of the bitmap
@@ -219,7 +224,7 @@ def ranked(frequent: DataFrame, most: int, bitmap_bits: int) -> Known:
         found = marks.agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 AS int))"))).toArrow()
         others = np.zeros(bitmap_bits // 64, np.uint64)
         others[found.column(0).to_numpy()] = found.column(1).to_numpy().view(np.uint64)
-    return Known(dict(texts), {lang: np.array(codes[lang])[o] for lang, o in order.items()}, order, others)
+    return Known({lang: pa.array(t, pa.binary()) for lang, t in texts.items()}, {lang: np.array(codes[lang])[o] for lang, o in order.items()}, order, others)
 
 
 # ---------------------------------------------------------------- counting
@@ -269,7 +274,7 @@ def _count_longer(docs: DataFrame, known: list, parts: int) -> DataFrame:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels: list[Known] = [k.value for k in known]
-        words_by_lang = {lang: {w: i for i, w in enumerate(texts)} for lang, texts in levels[0].texts.items()}
+        words_by_lang = {lang: {w: i for i, w in enumerate(texts.to_pylist())} for lang, texts in levels[0].texts.items()}
         tiles = Tiles(TaskContext.get().partitionId() % parts)
         for lang, tokens in _runs(batches):
             ids = words_by_lang.get(lang, {})
@@ -304,27 +309,26 @@ def _possible(units: np.ndarray, words: np.ndarray, length: int) -> tuple[np.nda
     return at, (units[at] >= 0) & (words[at + length - 1] >= 0)
 
 
-def _named(tiles: DataFrame, known: list, least: int) -> DataFrame:
-    """The phrases behind the cells with a count of ``least`` or more."""
+NAMED = "lang string, phrase string, count long, unit long, word long"
+
+
+def _named(known: list, least: int) -> Callable[[list[tuple]], Iterator[pa.RecordBatch]]:
+    """Turns summed tiles into the phrases (``NAMED``) behind their cells with a count of ``least`` or more."""
 
-    def name(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def name(tiles: list[tuple]) -> Iterator[pa.RecordBatch]:
         units, words = known[-1].value.texts, known[0].value.texts
-        for batch in batches:
-            out = []
-            for lang, upper, lower, cells, counts in zip(*(batch.column(i).to_pylist() for i in range(5)), strict=True):
-                counts = np.frombuffer(counts, np.int64)
-                frequent = np.flatnonzero(counts >= least)
+        for lang, _, upper, lower, cells, counts, *_ in tiles:
+            counts = np.frombuffer(counts, np.int64)
+            frequent = np.flatnonzero(counts >= least)
+            if len(frequent):
                 (first_unit, _), (first_word, side) = first_id(upper), first_id(lower)
-                for cell, n in zip(np.frombuffer(cells, np.int32)[frequent].tolist(), counts[frequent].tolist(), strict=True):
-                    unit, word = first_unit + cell // side, first_word + cell % side
-                    out.append((lang, units[lang][unit] + b" " + words[lang][word], n, unit, word))
-            columns = zip(*out, strict=True) if out else [()] * 5
-            types = (pa.string(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
-            arrays = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
-            yield pa.RecordBatch.from_arrays([arrays[0], arrays[1].cast(pa.string()), *arrays[2:]], ["lang", "phrase", "count", "unit", "word"])
+                cells = np.frombuffer(cells, np.int32)[frequent].astype(np.int64)
+                unit, word = first_unit + cells // side, first_word + cells % side
+                phrases = pc.binary_join_element_wise(units[lang].take(pa.array(unit)), words[lang].take(pa.array(word)), b" ")
+                columns = [pa.array([lang] * len(unit)), phrases.cast(pa.string()), pa.array(counts[frequent]), pa.array(unit), pa.array(word)]
+                yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in NAMED.split(", ")])
 
-    schema = "lang string, phrase string, count long, unit long, word long"
-    return tiles.select("lang", "upper", "lower", "cells", "counts").mapInArrow(name, schema)
+    return name
 
 
 def frequent_phrases(
@@ -349,9 +353,9 @@ def frequent_phrases(
     parts = max(1, round(texts.rdd.getNumPartitions() ** 0.5))
     for length in range(2, LONGEST + 1):
         tiles = checkpointed(_count_longer(texts, known, parts))
-        summed = merge_tiles(merge_tiles(tiles.where("phrase IS NULL"), "part"))
+        named = merge_tiles(merge_tiles(tiles.where("phrase IS NULL"), "part"), into=_named(list(known), least), schema=NAMED)
         unranked = tiles.where("phrase IS NOT NULL").groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("count").alias("count"))
-        frequent = _named(summed, known, least).unionByName(unranked.where(F.col("count") >= least), allowMissingColumns=True)
+        frequent = named.unionByName(unranked.where(F.col("count") >= least), allowMissingColumns=True)
         found.append(checkpointed(frequent))
         if length < LONGEST:
             known.append(spark.sparkContext.broadcast(ranked(found[-1], most_ids, bitmap_bits)))

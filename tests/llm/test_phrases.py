@@ -7,10 +7,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from odd_documents import no_documents, odd_documents
 
-from lendlake.llm.phrases import Tiles, collocations, frequent_phrases
+from lendlake.llm.phrases import Tiles, collocations, frequent_phrases, merge_tiles
 
 
 def plain_counts(rows):
@@ -80,6 +81,21 @@ def test_pairs_are_counted_one_language_after_another():
     assert counts == [[2], [1]] * 2 and not tiles.pending
 
 
+def test_sums_are_turned_into_results_in_the_python_process_that_adds_them_up(spark):
+    def sums(tiles):
+        if tiles:
+            yield pa.RecordBatch.from_arrays([pa.array([int(np.frombuffer(t[5], np.int64).sum()) for t in tiles])], ["total"])
+
+    rows = []
+    for part in (0, 1):
+        tiles = Tiles(part)
+        tiles.add("en", np.array([1, 1, 5000]), np.array([2, 2, 7]))
+        rows += [r for batch in tiles.rows() for r in batch.to_pylist()]
+    merged = merge_tiles(spark.createDataFrame([tuple(r.values()) for r in rows], Tiles.SCHEMA), into=sums, schema="total long")
+    assert merged._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert sorted(r.total for r in merged.collect()) == [2, 4]
+
+
 def test_collocations_match_plain_scores(spark):
     rows = texts(4)
     docs = spark.createDataFrame(rows, "lang string, text string").repartition(3)
