@@ -5,12 +5,13 @@ to frequent.  Two sets that are similar enough must share one of the first few
 n-grams of both, the prefixes, so only documents that meet in a prefix n-gram
 are candidates.  Three bounds on what they can share remove most of these: by
 their lengths, by the positions at which they meet, and by how the n-grams
-behind those positions are spread over ranges of hashes.  Each remaining pair is verified
+behind those positions are spread over ranges of hashes and over odd and even counts.  Each remaining pair is verified
 once, on the whole sets.
 
 Members of a large group of near-copies meet in nearly all their prefixes.  So
 first every document is compared only with the leader it meets most often (each n-gram
-has one leader), and then just with documents that this has not linked already.
+has one leader).  Where many still meet that this has not linked, other leaders are tried.
+Only then are all documents compared that meet and are not linked already.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from lendlake.sources.tables import read_export
 
 SLOTS = 1 << 20  # counters by which n-grams are ranked
 BLOCK = 1 << 14  # counters sent in one row
+LEADERS = 4  # how many leaders a document is compared with at most, before all that are left are compared
+CROWD = 16  # n-grams with more documents than this get further leaders
 RANGES = 8  # ranges of hashes that the rest of a set is counted in
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)  # the odd number next to 2**64 divided by the golden ratio
 
@@ -148,6 +151,15 @@ def prefix_entries(ngrams: np.ndarray, rarity: np.ndarray, percent: int) -> tupl
     return ngrams[:prefix], left.view(np.int64)[:, 0]
 
 
+def parities(ngrams: np.ndarray, prefix: np.ndarray) -> np.ndarray:
+    """For each n-gram of the prefix, 64 bits that tell which of 64 classes hold an odd number of the n-grams after it.
+
+    Two sets differ in at least as many n-grams as these bits differ.
+    """
+    every, first = (np.uint64(1) << (x >> np.uint64(55) & np.uint64(63)) for x in (ngrams, prefix))
+    return (np.bitwise_xor.reduce(every) ^ np.bitwise_xor.accumulate(first)).view(np.int64)
+
+
 def _prefixes(docs: DataFrame, n: int, percent: int, firsts, rarity, shared=None) -> DataFrame:
     """Prefix n-grams of all documents; with the bitmap ``shared``, only those it marks, and with all the filters need."""
 
@@ -159,12 +171,12 @@ def _prefixes(docs: DataFrame, n: int, percent: int, firsts, rarity, shared=None
                     prefix, spread = prefix_entries(ngrams, rarity.value, percent)
                     at = np.flatnonzero(marked(prefix, shared.value)) if shared else np.arange(len(prefix))
                     if len(at):
-                        columns.append((prefix[at].view(np.int64), np.full(len(at), set_id(ngrams)), np.full(len(at), len(ngrams), np.int32), at.astype(np.int32), spread[at]))
+                        columns.append((prefix[at].view(np.int64), np.full(len(at), set_id(ngrams)), np.full(len(at), len(ngrams), np.int32), at.astype(np.int32), spread[at], parities(ngrams, prefix)[at]))
             if columns:
                 arrays = [pa.array(np.concatenate(c)) for c in zip(*columns, strict=True)]
-                yield pa.RecordBatch.from_arrays(arrays, ["ngram", "set_id", "size", "position", "spread"])
+                yield pa.RecordBatch.from_arrays(arrays, ["ngram", "set_id", "size", "position", "spread", "parity"])
 
-    return docs.mapInArrow(entries, "ngram long, set_id long, size int, position int, spread long")
+    return docs.mapInArrow(entries, "ngram long, set_id long, size int, position int, spread long, parity long")
 
 
 def may_be_similar(percent: int) -> Column:
@@ -179,7 +191,7 @@ def may_be_similar(percent: int) -> Column:
     return F.expr(
         f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)"
         f" AND {100 + percent} * least(x.size - x.position, y.size - y.position) >= {least}"
-        f" AND {100 + percent} * ({left} - ({apart})) >= 2 * {least}"
+        f" AND {100 + percent} * ({left} - greatest({apart}, bit_count(x.parity ^ y.parity))) >= 2 * {least}"
     )
 
 
@@ -209,8 +221,8 @@ def verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int, firsts) ->
                 similar.append(100 * shared >= percent * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    sets = docs.mapInArrow(whole, "id long, ngrams binary").join(ids, "id", "left_semi").dropDuplicates(["id"])
-    sets = checkpointed(sets)
+    # Both joins read the same shuffled sets, so these are neither made nor sent twice.
+    sets = docs.mapInArrow(whole, "id long, ngrams binary").repartition("id").join(ids, "id", "left_semi").dropDuplicates(["id"])
     both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
     return both.mapInArrow(check, "a long, b long")
 
@@ -218,6 +230,28 @@ def verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int, firsts) ->
 # ---------------------------------------------------------------- the join
 
 
+def led_pairs(entries: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Every set with the leader that it meets most often and is not linked with (``root``), as pairs ``a``, ``b``.
+
+    Each n-gram has one leader, another one in every ``turn``; after the first, only n-grams with many sets have one.
+    """
+    leader = F.min(F.struct(F.xxhash64("set_id", F.lit(turn)).alias("order"), "set_id", "size", "position", "spread", "parity", "root")).alias("leader")
+    leaders = entries.groupBy("ngram").agg(leader, F.count(F.lit(1)).alias("members")).where(F.col("members") > (CROWD if turn else 1))
+    x, y = entries.alias("x"), leaders.select("ngram", "leader.*").alias("y")
+    led = x.join(y, (F.col("x.ngram") == F.col("y.ngram")) & (F.col("x.root") != F.col("y.root")) & may_be_similar(percent))
+    meetings = led.groupBy(F.col("x.set_id").alias("member"), F.col("y.set_id").alias("leader")).count()
+    likeliest = meetings.groupBy("member").agg(F.max(F.struct("count", "leader")).getField("leader").alias("leader"))
+    return likeliest.select(F.least("member", "leader").alias("a"), F.greatest("member", "leader").alias("b")).distinct()
+
+
+def not_yet_linked(entries: DataFrame, links: DataFrame) -> DataFrame:
+    """The entries, with the ``root`` of their group, of all n-grams in which different groups meet."""
+    groups = component_roots(links).select(F.col("id").alias("set_id"), "root")
+    grouped = entries.join(groups, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    mixed = grouped.groupBy("ngram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("ngram")
+    return grouped.join(mixed, "ngram", "left_semi")
+
+
 def similar_sets(docs: DataFrame, n: int = 5, percent: int = 80) -> tuple[DataFrame, DataFrame]:
     """Links between similar documents: every document's set of n-grams, and pairs of sets that connect all similar ones.
 
@@ -237,24 +271,18 @@ def similar_sets(docs: DataFrame, n: int = 5, percent: int = 80) -> tuple[DataFr
     shared = spark.sparkContext.broadcast(bitmap(met, "ngram"))
     entries = checkpointed(_prefixes(texts, n, percent, firsts, rarity, shared).join(met, "ngram", "left_semi").distinct())
 
-    leader = F.min(F.struct("set_id", "size", "position", "spread")).alias("leader")
-    leaders = entries.groupBy("ngram").agg(leader, F.count(F.lit(1)).alias("members")).where("members > 1").select("ngram", "leader.*")
-    x, y, meet = entries.alias("x"), entries.alias("y"), F.col("x.ngram") == F.col("y.ngram")
-    pair = [F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")]
-    led = x.join(leaders.alias("y"), meet & (F.col("x.set_id") != F.col("y.set_id")) & may_be_similar(percent))
-    meetings = led.groupBy(F.col("x.set_id").alias("member"), F.col("y.set_id").alias("leader")).count()
-    likeliest = meetings.groupBy("member").agg(F.max(F.struct("count", "leader")).getField("leader").alias("leader"))
-    tried = checkpointed(likeliest.select(F.least("member", "leader").alias("a"), F.greatest("member", "leader").alias("b")).distinct())
-    links = checkpointed(verified(tried, texts, n, percent, firsts))
-
-    groups = component_roots(links).select(F.col("id").alias("set_id"), "root")
-    grouped = entries.join(groups, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    mixed = grouped.groupBy("ngram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("ngram")
-    rest = checkpointed(grouped.join(mixed, "ngram", "left_semi"))
+    rest, tried, links = entries.withColumn("root", F.col("set_id")), None, None
+    for turn in range(LEADERS):
+        pairs = checkpointed(led_pairs(rest, percent, turn))
+        if turn and pairs.isEmpty():
+            break
+        similar = checkpointed(verified(pairs, texts, n, percent, firsts))
+        tried, links = (tried.union(pairs), links.union(similar)) if turn else (pairs, similar)
+        rest = checkpointed(not_yet_linked(entries, links))
     x, y = rest.alias("x"), rest.alias("y")
-    apart = (F.col("x.set_id") < F.col("y.set_id")) & (F.col("x.root") != F.col("y.root"))
-    second = x.join(y, meet & apart & may_be_similar(percent)).select(*pair).distinct()
-    more = verified(checkpointed(second.join(tried, ["a", "b"], "left_anti")), texts, n, percent, firsts)
+    apart = (F.col("x.ngram") == F.col("y.ngram")) & (F.col("x.set_id") < F.col("y.set_id")) & (F.col("x.root") != F.col("y.root"))
+    met = x.join(y, apart & may_be_similar(percent)).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
+    more = verified(checkpointed(met.join(tried, ["a", "b"], "left_anti")), texts, n, percent, firsts)
     return sets, checkpointed(links.union(more))
 
 

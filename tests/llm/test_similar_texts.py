@@ -74,3 +74,26 @@ def test_spread_counts_what_comes_after_each_prefix_ngram():
     for i in range(len(prefix)):
         after = np.bincount((ngrams[i + 1 :] >> np.uint64(61)).astype(int), minlength=8)
         assert list(spread[i : i + 1].view(np.uint8)) == list(after)
+
+
+def test_parities_differ_in_no_more_bits_than_sets_in_ngrams():
+    x, y = (similar_texts.ngram_set(edited(prose(1, 200), random.Random(i), i).encode()) for i in (1, 3))
+    for i in range(20):
+        bits = similar_texts.parities(x, x[:20])[i] ^ similar_texts.parities(y, y[:20])[i]
+        assert 0 < int(bits).bit_count() <= len(np.setxor1d(x[i + 1 :], y[i + 1 :])) or set(x[i + 1 :]) == set(y[i + 1 :])
+
+
+def test_a_large_family_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    rng, compared, verified = random.Random(5), [], similar_texts.verified
+    base = prose(1, 150)
+    docs = [(i, edited(base, rng, 1 + i % 4)) for i in range(300)]
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(similar_texts, "verified", counted)
+    frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
+    got = sorted((tuple(r) for r in similar_texts.similar_documents(frame, 4, 85).collect()), key=str)
+    assert got == plain_components(docs, 4, 85)
+    assert sum(compared) < 5 * len(docs)
