@@ -83,17 +83,13 @@ def test_parities_differ_in_no_more_bits_than_sets_in_ngrams():
         assert 0 < int(bits).bit_count() <= len(np.setxor1d(x[i + 1 :], y[i + 1 :])) or set(x[i + 1 :]) == set(y[i + 1 :])
 
 
-def test_a_large_family_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    rng, compared, verified = random.Random(5), [], similar_texts.verified
-    base = prose(1, 150)
-    docs = [(i, edited(base, rng, 1 + i % 4)) for i in range(300)]
-
-    def counted(pairs, *rest):
-        compared.append(pairs.count())
-        return verified(pairs, *rest)
-
-    monkeypatch.setattr(similar_texts, "verified", counted)
-    frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
-    got = sorted((tuple(r) for r in similar_texts.similar_documents(frame, 4, 85).collect()), key=str)
-    assert got == plain_components(docs, 4, 85)
-    assert sum(compared) < 5 * len(docs)
+def test_two_groups_that_meet_are_linked_by_one_leader_instead_of_all_pairs(spark):
+    columns = "ngram long, set_id long, size int, position int, spread long, parity long"
+    entries = spark.createDataFrame([(7, i, 100, 0, 0, 0) for i in range(1, 41)], columns)
+    links = spark.createDataFrame([(1 if i <= 20 else 21, i) for i in range(1, 41)], "a long, b long")
+    rest = similar_texts.not_yet_linked(entries, links)
+    assert rest.count() == 40
+    pairs = similar_texts.led_pairs(rest, 85, 1)
+    found = [tuple(r) for r in pairs.collect()]
+    assert len(found) == 20 and all(a <= 20 < b for a, b in found)
+    assert similar_texts.not_yet_linked(entries, links.union(pairs)).count() == 0
