@@ -9,8 +9,10 @@ behind those positions are spread over ranges of hashes.  Each remaining pair is
 once, on the whole sets.
 
 Members of a large group of near-copies meet in nearly all their prefixes.  So
-first every document is compared only with the leader it meets most often (each n-gram
-has one leader), and then just with documents that this has not linked already.
+first every document is compared only with the leader it meets most often, and
+then just with documents that this has not linked already.  Each n-gram is led
+by the document whose n-grams are the most common on average: among near-copies,
+that is the one with the fewest changes of its own, which is similar to most others.
 """
 
 from __future__ import annotations
@@ -111,10 +113,13 @@ def slot_counts(blocks: DataFrame) -> np.ndarray:
 # ---------------------------------------------------------------- ids that matter
 
 
-def bitmap(ids: DataFrame, column: str, most_bits: int = 1 << 27) -> np.ndarray:
-    """A bitmap in which the bits of all ``ids`` (evenly spread 64-bit numbers) are set; at most ``most_bits`` in size."""
+def bitmap(ids: DataFrame, column: str, bits_each: int = 16, most_bits: int = 1 << 27) -> np.ndarray:
+    """A bitmap in which the bits of all ``ids`` (evenly spread 64-bit numbers) are set.
+
+    It has ``bits_each`` bits or more for every id, but at most ``most_bits`` in all.
+    """
     bits = 1 << 16
-    while bits < min(most_bits, 16 * ids.count()):
+    while bits < min(most_bits, bits_each * ids.count()):
         bits *= 2
     marks = ids.select(F.col(column).bitwiseAND(F.lit(bits - 1)).alias("bit")).groupBy(F.expr("shiftright(bit, 6)").alias("place"))
     found = marks.agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 AS int))"))).toArrow()
@@ -149,7 +154,10 @@ def prefix_entries(ngrams: np.ndarray, rarity: np.ndarray, percent: int) -> tupl
 
 
 def _prefixes(docs: DataFrame, n: int, percent: int, firsts, rarity, shared=None) -> DataFrame:
-    """Prefix n-grams of all documents; with the bitmap ``shared``, only those it marks, and with all the filters need."""
+    """Prefix n-grams of all documents; with the bitmap ``shared``, only those it marks, and with all the filters need.
+
+    ``common`` tells how common the n-grams of the whole document are on average.
+    """
 
     def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sets in _sets(batches, n, firsts):
@@ -159,12 +167,14 @@ def _prefixes(docs: DataFrame, n: int, percent: int, firsts, rarity, shared=None
                     prefix, spread = prefix_entries(ngrams, rarity.value, percent)
                     at = np.flatnonzero(marked(prefix, shared.value)) if shared else np.arange(len(prefix))
                     if len(at):
-                        columns.append((prefix[at].view(np.int64), np.full(len(at), set_id(ngrams)), np.full(len(at), len(ngrams), np.int32), at.astype(np.int32), spread[at]))
+                        common = rarity.value[(ngrams & np.uint64(SLOTS - 1)).astype(np.int64)].mean()
+                        whole = [np.full(len(at), set_id(ngrams)), np.full(len(at), len(ngrams), np.int32), np.full(len(at), common, np.float32)]
+                        columns.append((prefix[at].view(np.int64), *whole, at.astype(np.int32), spread[at]))
             if columns:
                 arrays = [pa.array(np.concatenate(c)) for c in zip(*columns, strict=True)]
-                yield pa.RecordBatch.from_arrays(arrays, ["ngram", "set_id", "size", "position", "spread"])
+                yield pa.RecordBatch.from_arrays(arrays, ["ngram", "set_id", "size", "common", "position", "spread"])
 
-    return docs.mapInArrow(entries, "ngram long, set_id long, size int, position int, spread long")
+    return docs.mapInArrow(entries, "ngram long, set_id long, size int, common float, position int, spread long")
 
 
 def may_be_similar(percent: int) -> Column:
@@ -187,10 +197,13 @@ def may_be_similar(percent: int) -> Column:
 
 
 def verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int, firsts) -> DataFrame:
-    """Those of the ``pairs`` (``a``, ``b``: ids of sets) that are similar, checked on the whole sets."""
+    """Those of the ``pairs`` (``a``, ``b``: ids of sets) that are similar, checked on the whole sets.
+
+    The sets are shuffled once, by id, and both joins read that shuffle; then those of ``a`` travel to those of ``b``.
+    """
     spark = docs.sparkSession
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    wanted = spark.sparkContext.broadcast(bitmap(ids, "id"))
+    wanted = spark.sparkContext.broadcast(bitmap(ids, "id", bits_each=64))
 
     def whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sets in _sets(batches, n, firsts):
@@ -209,8 +222,7 @@ def verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int, firsts) ->
                 similar.append(100 * shared >= percent * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    sets = docs.mapInArrow(whole, "id long, ngrams binary").join(ids, "id", "left_semi").dropDuplicates(["id"])
-    sets = checkpointed(sets)
+    sets = docs.mapInArrow(whole, "id long, ngrams binary").repartition("id").dropDuplicates(["id"])
     both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
     return both.mapInArrow(check, "a long, b long")
 
@@ -237,24 +249,24 @@ def similar_sets(docs: DataFrame, n: int = 5, percent: int = 80) -> tuple[DataFr
     shared = spark.sparkContext.broadcast(bitmap(met, "ngram"))
     entries = checkpointed(_prefixes(texts, n, percent, firsts, rarity, shared).join(met, "ngram", "left_semi").distinct())
 
-    leader = F.min(F.struct("set_id", "size", "position", "spread")).alias("leader")
+    leader = F.max(F.struct("common", "set_id", "size", "position", "spread")).alias("leader")
     leaders = entries.groupBy("ngram").agg(leader, F.count(F.lit(1)).alias("members")).where("members > 1").select("ngram", "leader.*")
-    x, y, meet = entries.alias("x"), entries.alias("y"), F.col("x.ngram") == F.col("y.ngram")
-    pair = [F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")]
-    led = x.join(leaders.alias("y"), meet & (F.col("x.set_id") != F.col("y.set_id")) & may_be_similar(percent))
-    meetings = led.groupBy(F.col("x.set_id").alias("member"), F.col("y.set_id").alias("leader")).count()
-    likeliest = meetings.groupBy("member").agg(F.max(F.struct("count", "leader")).getField("leader").alias("leader"))
-    tried = checkpointed(likeliest.select(F.least("member", "leader").alias("a"), F.greatest("member", "leader").alias("b")).distinct())
+    x, y, meet = entries.alias("x"), leaders.alias("y"), F.col("x.ngram") == F.col("y.ngram")
+    led = x.join(y, meet & (F.col("x.set_id") != F.col("y.set_id")) & may_be_similar(percent))
+    meetings = led.groupBy(F.col("x.set_id").alias("member"), F.col("y.set_id").alias("leader")).agg(F.count(F.lit(1)).alias("count"), F.max("y.common").alias("common"))
+    likeliest = meetings.groupBy("member").agg(F.max(F.struct("count", "common", "leader")).getField("leader").alias("leader"))
+    tried = checkpointed(likeliest.select(F.col("leader").alias("a"), F.col("member").alias("b")))
     links = checkpointed(verified(tried, texts, n, percent, firsts))
 
     groups = component_roots(links).select(F.col("id").alias("set_id"), "root")
-    grouped = entries.join(groups, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    grouped = entries.drop("common").join(groups, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     mixed = grouped.groupBy("ngram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("ngram")
     rest = checkpointed(grouped.join(mixed, "ngram", "left_semi"))
     x, y = rest.alias("x"), rest.alias("y")
     apart = (F.col("x.set_id") < F.col("y.set_id")) & (F.col("x.root") != F.col("y.root"))
-    second = x.join(y, meet & apart & may_be_similar(percent)).select(*pair).distinct()
-    more = verified(checkpointed(second.join(tried, ["a", "b"], "left_anti")), texts, n, percent, firsts)
+    second = x.join(y, meet & apart & may_be_similar(percent)).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
+    known = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    more = verified(checkpointed(second.join(known, ["a", "b"], "left_anti")), texts, n, percent, firsts)
     return sets, checkpointed(links.union(more))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 import numpy as np
@@ -74,3 +75,25 @@ def test_spread_counts_what_comes_after_each_prefix_ngram():
     for i in range(len(prefix)):
         after = np.bincount((ngrams[i + 1 :] >> np.uint64(61)).astype(int), minlength=8)
         assert list(spread[i : i + 1].view(np.uint8)) == list(after)
+
+
+def test_a_large_family_of_near_copies_is_compared_in_proportion_to_its_size(spark, monkeypatch):
+    # Made-up text, and copies with two words changed: each is similar to the first text, but not to most other copies.
+    base = prose(1, 150).split()
+    changes = [(at, word) for at in range(5, 145, 10) for word in ("changed", "altered")]
+    texts = []
+    for (i, x), (j, y) in itertools.combinations(changes, 2):
+        if i != j:
+            texts.append(" ".join([*base[:i], x, *base[i + 1 : j], y, *base[j + 1 :]]))
+    docs = list(enumerate([*texts, " ".join(base)]))
+    compared, verified = [], similar_texts.verified
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(similar_texts, "verified", counted)
+    frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
+    got = sorted((tuple(r) for r in similar_texts.similar_documents(frame, 4, 85).collect()), key=str)
+    assert got == plain_components(docs, 4, 85)
+    assert sum(compared) < 2 * len(docs), compared
